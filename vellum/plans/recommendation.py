@@ -293,3 +293,18 @@ def compare_rated_and_recommended(spark: SparkSession, source: str) -> DataFrame
     return both.select(
         "user_id", "kind", F.row_number().over(w).cast("int").alias("position"), "movie_id", "title", "value"
     )
+
+
+# ---------------------------------------------------------------- incremental ingestion
+
+
+def upsert_rating_batches(spark: SparkSession, source: str) -> DataFrame:
+    """Merge every not-yet-merged daily load batch into the stored current-ratings table.
+
+    The table and its manifest of merged batches live under the job folder, so a rerun
+    (or a restart after a stop) resumes at the first unmerged batch.
+    """
+    from vellum.streaming.ratings import merge_rating_batches
+
+    table = f"{job_dir(spark, 'upsert_rating_batches', source)}/table"
+    return merge_rating_batches(events(spark, source), table)
