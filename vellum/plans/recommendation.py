@@ -119,6 +119,11 @@ def top_rated_titles(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- stand-in factors from genres
 
 
+def genre_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """``id, features``: every catalog movie's 0/1 genre flags as a double vector."""
+    return cat.movie_genre_vectors(_catalog(spark, source), _genres(spark, source)).withColumnRenamed("movie_id", "id")
+
+
 def taste_factors(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """(user factors, movie factors) built from genre flags and ratings.
 
@@ -126,7 +131,7 @@ def taste_factors(spark: SparkSession, source: str) -> tuple[DataFrame, DataFram
     clean ratings of catalog movies of ``(rating - 3) * movie vector`` (zeros when the
     user rated no catalog movie).
     """
-    movies = cat.movie_genre_vectors(_catalog(spark, source), _genres(spark, source)).withColumnRenamed("movie_id", "id")
+    movies = genre_vectors(spark, source)
     width = max([i for i, _ in cat.dictionary_entries(_genres(spark, source))], default=-1) + 1
     cl = clean(spark, source)
     mv = broadcast_if_small(movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf")), BROADCAST_ROWS)
@@ -190,14 +195,14 @@ def _movie_vector(movies: DataFrame, movie_id: int) -> list[float] | None:
 
 def cosine_to_probe(spark: SparkSession, source: str) -> DataFrame:
     """Cosine of every catalog movie's genre vector with movie 3's."""
-    _, movies = taste_factors(spark, source)
+    movies = genre_vectors(spark, source)
     probe = _movie_vector(movies, COSINE_PROBE)
     return rec.cosine_to(movies, probe).select(F.col("id").alias("movie_id"), "cosine")
 
 
 def similar_movies(spark: SparkSession, source: str) -> DataFrame:
     """The ten movies closest by cosine to movies 3 and 7, each probe excluded."""
-    _, movies = taste_factors(spark, source)
+    movies = genre_vectors(spark, source)
     probes = {}
     for pid in PROBE_MOVIES:
         vec = _movie_vector(movies, pid)
@@ -214,7 +219,7 @@ def approx_similar_movies(spark: SparkSession, source: str) -> DataFrame:
     Vectors are normalised to unit length so the dot product is the cosine, then scored
     in bounded blocks (no pair is ever written as a row).
     """
-    _, movies = taste_factors(spark, source)
+    movies = genre_vectors(spark, source)
     unit = rec.normalized(movies)
     top = rec.top_k_by_dot(unit, unit, TOP_K, exclude_self=True)
     return top.select(F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("neighbor_id"), F.col("score").alias("cosine"))
