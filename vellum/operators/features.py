@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 # One-hot blocks wider than this are not a category feature; refuse to inline them.
 MAX_CATEGORIES = 100_000
+# Vectors wider than this are scaled by Spark's vector scaler instead of inlined constants.
+WIDE = 64
 
 
 def clamp_negative(features: Column) -> Column:
@@ -95,14 +98,33 @@ def fit_scaler(df: DataFrame, col: str = "features", with_mean: bool = True, wit
     return Scaler(mean=s["mean"], std=std, with_mean=with_mean, with_std=with_std)
 
 
+def _wide_scale(df: DataFrame, col: str, with_std: bool) -> DataFrame:
+    """Spark's vector scaler: the fitted means stay inside the model, not in the query plan."""
+    vec = "_scale_in"
+    model = StandardScaler(inputCol=vec, outputCol="_scale_out", withMean=True, withStd=with_std).fit(
+        df.select(array_to_vector(F.col(col)).alias(vec))
+    )
+    scaled = model.transform(df.withColumn(vec, array_to_vector(F.col(col))))
+    return scaled.withColumn(col, vector_to_array(F.col("_scale_out"))).drop(vec, "_scale_out")
+
+
+def _width(df: DataFrame, col: str) -> int:
+    row = df.select(F.size(col).alias("w")).where(F.col("w") >= 0).first()
+    return 0 if row is None else int(row["w"])
+
+
 def standardize(df: DataFrame, col: str = "features") -> DataFrame:
     """Zero mean, unit sample standard deviation per dimension; constant columns become 0.0."""
+    if _width(df, col) > WIDE:
+        return _wide_scale(df, col, with_std=True)
     scaler = fit_scaler(df, col)
     return df.withColumn(col, scaler.transform(F.col(col)))
 
 
 def center(df: DataFrame, col: str = "features") -> DataFrame:
     """Subtract the per-dimension mean, without scaling."""
+    if _width(df, col) > WIDE:
+        return _wide_scale(df, col, with_std=False)
     scaler = fit_scaler(df, col, with_std=False)
     return df.withColumn(col, scaler.transform(F.col(col)))
 

@@ -98,7 +98,7 @@ def fit_als(
         coldStartStrategy="drop",
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        checkpointInterval=5,
+        checkpointInterval=10,
     )
     model = als.fit(data.select(F.col("u").cast("int"), F.col("i").cast("int"), "r"))
     users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
@@ -139,37 +139,34 @@ def squared_error_summary(predicted: DataFrame, rating: str = "rating", pred: st
 
 def _top_k_block(k: int, decimals: int):
     def score_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": np.array([], dtype=np.int64), "cid": np.array([], dtype=np.int64), "score": []})
         if left.empty or right.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "score": []})
+            return empty
+        order = np.argsort(right["cid"].to_numpy(dtype=np.int64), kind="stable")
+        cid = right["cid"].to_numpy(dtype=np.int64)[order]
+        c = np.stack(right["cf"].to_numpy()).astype(np.float64)[order]
         q = np.stack(left["f"].to_numpy()).astype(np.float64)
-        c = np.stack(right["cf"].to_numpy()).astype(np.float64)
-        cid = right["cid"].to_numpy(dtype=np.int64)
+        qids = left["id"].to_numpy(dtype=np.int64)
         scores = q @ c.T
-        rounded = np.round(scores, decimals)
+        work = np.round(scores, decimals)
+        valid = ~np.isnan(work)
+        if "skip" in left.columns:
+            valid &= qids[:, None] != cid[None, :]
+        work = np.where(valid, work, -np.inf)
         kk = min(k, c.shape[0])
-        out_q, out_c, out_s = [], [], []
-        qids = left["id"].to_numpy(dtype=np.int64)
-        skip_self = "skip" in left.columns
-        for r in range(q.shape[0]):
-            row = rounded[r]
-            valid = ~np.isnan(row)
-            if skip_self:
-                valid &= cid != qids[r]
-            idx = np.nonzero(valid)[0]
-            if idx.size == 0:
-                continue
-            if idx.size > kk:
-                part = idx[np.argpartition(-row[idx], kk - 1)[:kk]]
-                cut = row[part].min()
-                idx = idx[row[idx] >= cut]
-            order = np.lexsort((cid[idx], -row[idx]))[:kk]
-            chosen = idx[order]
-            out_q.append(np.full(chosen.size, qids[r]))
-            out_c.append(cid[chosen])
-            out_s.append(scores[r, chosen])
-        if not out_q:
-            return pd.DataFrame({"qid": [], "cid": [], "score": []})
-        return pd.DataFrame({"qid": np.concatenate(out_q), "cid": np.concatenate(out_c), "score": np.concatenate(out_s)})
+        # k-th best rounded score per row; every entry at least that good is a candidate
+        # (more than k only when scores tie at the boundary).
+        kth = -np.partition(-work, kk - 1, axis=1)[:, kk - 1]
+        rows, cols = np.nonzero(valid & (work >= kth[:, None]))
+        if rows.size == 0:
+            return empty
+        # Order candidates by row, then rounded score descending, then id (columns are in id order).
+        srt = np.lexsort((cols, -work[rows, cols], rows))
+        rows, cols = rows[srt], cols[srt]
+        first = np.searchsorted(rows, rows, side="left")
+        keep = (np.arange(rows.size) - first) < kk
+        rows, cols = rows[keep], cols[keep]
+        return pd.DataFrame({"qid": qids[rows], "cid": cid[cols], "score": scores[rows, cols]})
 
     return score_blocks
 

@@ -41,6 +41,15 @@ def clean(spark: SparkSession, source: str) -> DataFrame:
     return rt.clean_ratings(events(spark, source))
 
 
+def stored_clean(spark: SparkSession, source: str, job: str) -> DataFrame:
+    """Clean ratings written once into ``job``'s folder and read back.
+
+    Jobs that use the clean ratings more than once (factors and the pairs they score)
+    read the stored table instead of aggregating all events twice.
+    """
+    return write_table(clean(spark, source), f"{job_dir(spark, job, source)}/clean")
+
+
 def _catalog(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "movie_catalog")
 
@@ -124,7 +133,7 @@ def genre_vectors(spark: SparkSession, source: str) -> DataFrame:
     return cat.movie_genre_vectors(_catalog(spark, source), _genres(spark, source)).withColumnRenamed("movie_id", "id")
 
 
-def taste_factors(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(user factors, movie factors) built from genre flags and ratings.
 
     A movie's vector is its 0/1 genre flags.  A user's vector is the mean over the user's
@@ -133,7 +142,7 @@ def taste_factors(spark: SparkSession, source: str) -> tuple[DataFrame, DataFram
     """
     movies = genre_vectors(spark, source)
     width = max([i for i, _ in cat.dictionary_entries(_genres(spark, source))], default=-1) + 1
-    cl = clean(spark, source)
+    cl = clean(spark, source) if cl is None else cl
     mv = broadcast_if_small(movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf")), BROADCAST_ROWS)
     joined = cl.select("user_id", "movie_id", "rating").join(mv, "movie_id", "left")
     centered = F.col("rating") - 3.0
@@ -154,8 +163,9 @@ def genre_taste_factors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_ratings_given_factors(spark: SparkSession, source: str) -> DataFrame:
-    users, movies = taste_factors(spark, source)
-    pairs = clean(spark, source).select("user_id", "movie_id", "rating")
+    cl = stored_clean(spark, source, "predict_ratings_given_factors")
+    users, movies = taste_factors(spark, source, cl)
+    pairs = cl.select("user_id", "movie_id", "rating")
     return rec.predict_pairs(pairs, users, movies).select("user_id", "movie_id", "rating", "predicted")
 
 
@@ -175,14 +185,16 @@ def recommend_top_k_given_factors(spark: SparkSession, source: str) -> DataFrame
 
 
 def average_precision_at_k(spark: SparkSession, source: str) -> DataFrame:
-    recs = recommend_top_k_given_factors(spark, source)
-    cl = clean(spark, source)
+    cl = stored_clean(spark, source, "average_precision_at_k")
+    users, movies = taste_factors(spark, source, cl)
+    recs = _recommend(users, movies)
     return rec.average_precision_at_k(recs, cl.select("user_id", "movie_id"), cl.select("user_id"), TOP_K)
 
 
 def recommendation_hits(spark: SparkSession, source: str) -> DataFrame:
-    recs = recommend_top_k_given_factors(spark, source)
-    cl = clean(spark, source)
+    cl = stored_clean(spark, source, "recommendation_hits")
+    users, movies = taste_factors(spark, source, cl)
+    recs = _recommend(users, movies)
     return recs.join(cl.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rank", "rating"
     )
