@@ -70,3 +70,25 @@ def test_catalog_short_and_empty_flags(spark):
     genres = spark.createDataFrame([("x", 0), ("y", 1), ("z", 2), ("", None)], "genre string, genre_index int")
     rows = {r["movie_id"]: (r["title"], r["genres"]) for r in decoded_catalog(cat, genres).collect()}
     assert rows == {1: (" T ", ["x"]), 2: ("U", [])}
+
+
+def test_approx_similar_movies_quality(spark, odd):
+    import numpy as np
+
+    vecs = {r["id"]: np.array(r["features"]) for r in R.genre_vectors(spark, odd).collect()}
+    ids = sorted(i for i, v in vecs.items() if np.linalg.norm(v) > 0)
+    unit = {i: vecs[i] / np.linalg.norm(vecs[i]) for i in ids}
+    got = {}
+    for r in R.approx_similar_movies(spark, odd).collect():
+        got.setdefault(r["movie_id"], []).append(r)
+    assert set(got) == set(ids)
+    good = 0
+    for i in ids:
+        rows = sorted(got[i], key=lambda r: r["rank"])
+        for r in rows:
+            assert r["neighbor_id"] != i
+            assert abs(r["cosine"] - float(unit[i] @ unit[r["neighbor_id"]])) <= 1e-9
+        exact = sorted((float(unit[i] @ unit[j]) for j in ids if j != i), reverse=True)[:10]
+        if len(rows) == min(10, len(ids) - 1) and np.mean([r["cosine"] for r in rows]) >= np.mean(exact) - 0.05:
+            good += 1
+    assert good >= 0.95 * len(ids)

@@ -209,6 +209,40 @@ def top_k_by_dot(
     )
 
 
+def top_k_collapsed(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, decimals: int = SCORE_DECIMALS, exclude_self: bool = False
+) -> DataFrame:
+    """Exact :func:`top_k_by_dot` that scores each distinct candidate vector once.
+
+    Candidates sharing one vector share every score, and ties go to the lower id, so only
+    the ``k + 1`` lowest ids of each distinct vector can ever be chosen; those are kept by
+    a per-vector ranking whose limit is applied inside each partition before the shuffle,
+    so a vector held by a large share of all candidates costs no more than any other.
+    Queries are then ranked against distinct vectors (represented by their lowest id; the
+    j lowest tied ids always lie in the j tied vectors of lowest representative), and each
+    query meets at most ``(k + 1)^2`` concrete candidates.  Returns ``qid, rank, cid, score``.
+    """
+    keep = k + 1
+    c = candidates.select("id", to_double("features").alias("features"))
+    by_vector = Window.partitionBy("features").orderBy("id")
+    members = (
+        c.withColumn("r", F.row_number().over(by_vector))
+        .where(F.col("r") <= keep)
+        .withColumn("vid", F.min("id").over(Window.partitionBy("features")))
+    )
+    distinct = members.where(F.col("r") == 1).select(F.col("vid").alias("id"), "features")
+    top_vectors = top_k_by_dot(queries, distinct, keep, decimals)
+    pairs = top_vectors.select("qid", F.col("cid").alias("vid"), "score").join(members.select("vid", "id"), "vid")
+    if exclude_self:
+        pairs = pairs.where(F.col("qid") != F.col("id"))
+    w = Window.partitionBy("qid").orderBy(F.desc(F.round("score", decimals)), F.asc("id"))
+    return (
+        pairs.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("qid", F.col("rank").cast("int").alias("rank"), F.col("id").alias("cid"), "score")
+    )
+
+
 # ---------------------------------------------------------------- ranking metrics
 
 

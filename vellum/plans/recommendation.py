@@ -173,28 +173,32 @@ def rating_errors_given_factors(spark: SparkSession, source: str) -> DataFrame:
     return rec.squared_error_summary(predict_ratings_given_factors(spark, source))
 
 
-def _recommend(users: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFrame:
-    top = rec.top_k_by_dot(users, movies, k)
+def _recommend(users: DataFrame, movies: DataFrame, k: int = TOP_K, shared_vectors: bool = False) -> DataFrame:
+    """Top-k movies per user; ``shared_vectors`` scores each distinct movie vector once."""
+    top = rec.top_k_collapsed(users, movies, k) if shared_vectors else rec.top_k_by_dot(users, movies, k)
     return top.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("movie_id"), "score")
 
 
 def recommend_top_k_given_factors(spark: SparkSession, source: str) -> DataFrame:
-    """Ten best catalog movies per user from genre taste factors, rated movies included."""
+    """Ten best catalog movies per user from genre taste factors, rated movies included.
+
+    Genre vectors repeat across many movies, so each distinct vector is scored once.
+    """
     users, movies = taste_factors(spark, source)
-    return _recommend(users, movies)
+    return _recommend(users, movies, shared_vectors=True)
 
 
 def average_precision_at_k(spark: SparkSession, source: str) -> DataFrame:
     cl = stored_clean(spark, source, "average_precision_at_k")
     users, movies = taste_factors(spark, source, cl)
-    recs = _recommend(users, movies)
+    recs = _recommend(users, movies, shared_vectors=True)
     return rec.average_precision_at_k(recs, cl.select("user_id", "movie_id"), cl.select("user_id"), TOP_K)
 
 
 def recommendation_hits(spark: SparkSession, source: str) -> DataFrame:
     cl = stored_clean(spark, source, "recommendation_hits")
     users, movies = taste_factors(spark, source, cl)
-    recs = _recommend(users, movies)
+    recs = _recommend(users, movies, shared_vectors=True)
     return recs.join(cl.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rank", "rating"
     )
@@ -228,12 +232,14 @@ def similar_movies(spark: SparkSession, source: str) -> DataFrame:
 def approx_similar_movies(spark: SparkSession, source: str) -> DataFrame:
     """Ten nearest neighbours by cosine for every catalog movie with a non-zero vector.
 
-    Vectors are normalised to unit length so the dot product is the cosine, then scored
-    in bounded blocks (no pair is ever written as a row).
+    Vectors are normalised to unit length so the dot product is the cosine.  Movies that
+    share a genre vector are scored once per distinct vector and expanded through their
+    lowest ids, so the work grows with the number of distinct vectors squared plus a
+    bounded number of candidates per movie, and the result is the exact top ten.
     """
     movies = genre_vectors(spark, source)
     unit = rec.normalized(movies)
-    top = rec.top_k_by_dot(unit, unit, TOP_K, exclude_self=True)
+    top = rec.top_k_collapsed(unit, unit, TOP_K, exclude_self=True)
     return top.select(F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("neighbor_id"), F.col("score").alias("cosine"))
 
 
