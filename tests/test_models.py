@@ -103,3 +103,27 @@ def test_reduce_face_images_shapes(spark, sf0001):
     assert row["n_images"] == decoded and row["n_files"] == row["n_images"] + row["n_rejected"]
     assert row["n_cols"] == 2500 and row["projection_rows"] == row["u_rows"] == decoded
     assert 1 <= row["n_components"] <= 10
+
+
+def test_classifier_holdout_metrics(spark, sf001):
+    from vellum.operators.split import hash_split
+
+    rows = {r["model"]: r for r in C.classifier_holdout_metrics(spark, sf001).collect()}
+    n_test = hash_split(C.records(spark, sf001), "url_id").where("split = 'test'").count()
+    assert set(rows) == {"lr", "svm", "nb", "dt"}
+    for r in rows.values():
+        assert r["n_test"] == n_test
+        assert all(0.0 <= r[c] <= 1.0 for c in ("accuracy", "area_under_pr", "area_under_roc"))
+
+
+def test_holdout_average_precision_excludes_training_movies(spark, sf0001):
+    from vellum.session import job_dir
+
+    result = R.holdout_average_precision(spark, sf0001).collect()
+    assert result and all(0.0 <= r["ap"] <= 1.0 and r["n_heldout"] >= 1 for r in result)
+    out = job_dir(spark, "holdout_average_precision", sf0001)
+    split = spark.read.parquet(f"{out}/split")
+    recs = spark.read.parquet(f"{out}/recommendations")
+    train = split.where("split = 'train'").select("user_id", "movie_id")
+    assert recs.join(train, ["user_id", "movie_id"]).count() == 0
+    assert recs.groupBy("user_id").count().where("count > 10").count() == 0

@@ -139,7 +139,9 @@ def squared_error_summary(predicted: DataFrame, rating: str = "rating", pred: st
 
 def _top_k_block(k: int, decimals: int):
     def score_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": np.array([], dtype=np.int64), "cid": np.array([], dtype=np.int64), "score": []})
+        empty = pd.DataFrame(
+            {"qid": np.array([], dtype=np.int64), "cid": np.array([], dtype=np.int64), "score": [], "lim": np.array([], dtype=np.int32)}
+        )
         if left.empty or right.empty:
             return empty
         order = np.argsort(right["cid"].to_numpy(dtype=np.int64), kind="stable")
@@ -153,10 +155,20 @@ def _top_k_block(k: int, decimals: int):
         if "skip" in left.columns:
             valid &= qids[:, None] != cid[None, :]
         work = np.where(valid, work, -np.inf)
-        kk = min(k, c.shape[0])
-        # k-th best rounded score per row; every entry at least that good is a candidate
-        # (more than k only when scores tie at the boundary).
-        kth = -np.partition(-work, kk - 1, axis=1)[:, kk - 1]
+        m, n = work.shape
+        if "extra" in left.columns:
+            # Per-query limit: k plus the number of candidates the caller will drop later.
+            wanted = k + left["extra"].to_numpy(dtype=np.int64)
+        else:
+            wanted = np.full(m, k, dtype=np.int64)
+        limits = np.minimum(wanted, n)
+        top = int(limits.max())
+        # Best `top` rounded scores per row, in descending order; each row's threshold is
+        # its own limit-th value, and every entry at least that good is a candidate
+        # (more than the limit only when scores tie at the boundary).
+        part = np.take_along_axis(work, np.argpartition(-work, top - 1, axis=1)[:, :top], axis=1)
+        part = -np.sort(-part, axis=1)
+        kth = part[np.arange(m), limits - 1]
         rows, cols = np.nonzero(valid & (work >= kth[:, None]))
         if rows.size == 0:
             return empty
@@ -164,22 +176,31 @@ def _top_k_block(k: int, decimals: int):
         srt = np.lexsort((cols, -work[rows, cols], rows))
         rows, cols = rows[srt], cols[srt]
         first = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(rows.size) - first) < kk
+        keep = (np.arange(rows.size) - first) < limits[rows]
         rows, cols = rows[keep], cols[keep]
-        return pd.DataFrame({"qid": qids[rows], "cid": cid[cols], "score": scores[rows, cols]})
+        return pd.DataFrame(
+            {"qid": qids[rows], "cid": cid[cols], "score": scores[rows, cols], "lim": wanted[rows].astype(np.int32)}
+        )
 
     return score_blocks
 
 
 def top_k_by_dot(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, decimals: int = SCORE_DECIMALS, exclude_self: bool = False
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    decimals: int = SCORE_DECIMALS,
+    exclude_self: bool = False,
+    extra: str | None = None,
 ) -> DataFrame:
     """For every query vector, the ``k`` candidates of highest dot product.
 
     Inputs are ``id, features`` tables.  Order: score rounded to ``decimals`` descending,
     then candidate id ascending.  Returns ``qid, rank, cid, score`` (score unrounded).
     With ``exclude_self`` a candidate never pairs with the query of the same id.
-    Rows whose score is NaN are skipped.
+    With ``extra`` (an integer column of ``queries``) each query keeps ``k + extra``
+    candidates, so a caller can drop up to ``extra`` of them afterwards and still hold an
+    exact top ``k``.  Rows whose score is NaN are skipped.
     """
     nq = queries.count()
     nc = candidates.count()
@@ -187,7 +208,8 @@ def top_k_by_dot(
         return queries.sparkSession.createDataFrame([], "qid bigint, rank int, cid bigint, score double")
     qb = max(1, math.ceil(nq / BLOCK_ROWS))
     cb = max(1, math.ceil(nc / BLOCK_ROWS))
-    q = queries.select("id", to_double("features").alias("f")).withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
+    q_cols = ["id", to_double("features").alias("f")] + ([F.col(extra).cast("long").alias("extra")] if extra else [])
+    q = queries.select(*q_cols).withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
     c = candidates.select(F.col("id").alias("cid"), to_double("features").alias("cf")).withColumn(
         "cb", F.pmod(F.xxhash64("cid"), F.lit(cb))
     )
@@ -199,12 +221,12 @@ def top_k_by_dot(
     partial = (
         q.groupBy("qb", "cb")
         .cogroup(c.groupBy("qb", "cb"))
-        .applyInPandas(_top_k_block(k, decimals), "qid bigint, cid bigint, score double")
+        .applyInPandas(_top_k_block(k, decimals), "qid bigint, cid bigint, score double, lim int")
     )
     w = Window.partitionBy("qid").orderBy(F.desc(F.round("score", decimals)), F.asc("cid"))
+    ranked = partial.withColumn("rank", F.row_number().over(w))
     return (
-        partial.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        (ranked.where(F.col("rank") <= F.col("lim")) if extra else ranked.where(F.col("rank") <= k))
         .select("qid", F.col("rank").cast("int").alias("rank"), "cid", "score")
     )
 

@@ -329,3 +329,35 @@ def compare_classifiers(spark: SparkSession, source: str) -> DataFrame:
         "dt": F.col("prediction"),
     }
     return _evaluate(scored, models).select("model", "accuracy", "area_under_pr", "area_under_roc")
+
+
+# ---------------------------------------------------------------- held-out evaluation
+
+
+def classifier_holdout_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """The four models trained on 60 % of the records and scored on the other 40 %.
+
+    Records are split by a hash of ``123:<url_id>``, so every crawl of one page lands on
+    the same side and no page is both trained on and scored.  Returns ``model, n_test,
+    accuracy, area_under_pr, area_under_roc`` over the held-out records.
+    """
+    from vellum.operators.split import hash_split
+
+    recs = stored_records(spark, source, "classifier_holdout_metrics")
+    split = hash_split(recs, "url_id", seed=123, train_fraction=0.6)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    clamped = feat.clamp_negative(F.col("features"))
+    w_lr, w_svm = train_linear(train, [LOGISTIC, SVM])
+    nb = fit_naive_bayes(train.withColumn("features", clamped))
+    tree = fit_tree(train, "entropy", 5)
+    scored = predict_tree(tree, test.withColumn("clamped", clamped))
+    models = {
+        "lr": predict_class(F.col("features"), w_lr),
+        "svm": predict_class(F.col("features"), w_svm),
+        "nb": nb.predict(F.col("clamped")),
+        "dt": F.col("prediction"),
+    }
+    metrics = _evaluate(scored, models)
+    n_test = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return metrics.select("model", n_test.alias("n_test"), "accuracy", "area_under_pr", "area_under_roc")

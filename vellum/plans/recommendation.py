@@ -331,3 +331,51 @@ def upsert_rating_batches(spark: SparkSession, source: str) -> DataFrame:
 
     table = f"{job_dir(spark, 'upsert_rating_batches', source)}/table"
     return merge_rating_batches(events(spark, source), table)
+
+
+# ---------------------------------------------------------------- held-out evaluation
+
+
+def holdout_average_precision(spark: SparkSession, source: str) -> DataFrame:
+    """AP@10 of explicit-ALS recommendations measured on held-out ratings.
+
+    Clean ratings are split 60/40 by a hash of ``123:<user_id>:<movie_id>``.  Factors are
+    trained on the training side; every user with trained factors and at least one
+    held-out rating gets the ten best catalog movies it did not rate in training (exactly:
+    each user over-fetches as many extra candidates as it has training ratings, and those
+    are removed by an anti join), and AP@10 is computed against the held-out movies.
+    Writes the per-user table and the mean; returns ``user_id, n_heldout, ap``.
+    """
+    from pyspark.sql import Window
+
+    out = job_dir(spark, "holdout_average_precision", source)
+    cl = stored_clean(spark, source, "holdout_average_precision")
+    keyed = cl.withColumn("pair", F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
+    split = write_table(hash_split(keyed, "pair", seed=123, train_fraction=0.6).drop("pair"), f"{out}/split")
+    train = split.where(F.col("split") == "train").select("user_id", "movie_id", "rating")
+    test = split.where(F.col("split") == "test").select("user_id", "movie_id")
+    users, movies = rec.fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG, seed=ALS_SEED)
+    users = write_table(users, f"{out}/user_factors")
+    movies = write_table(movies, f"{out}/movie_factors")
+    in_catalog = movies.join(titles(spark, source).select(F.col("movie_id").alias("id")), "id", "left_semi")
+    held = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_heldout"))
+    seen = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
+    queries = (
+        users.join(held.select(F.col("user_id").alias("id")), "id", "left_semi")
+        .join(seen.withColumnRenamed("user_id", "id"), "id", "left")
+        .fillna(0, ["n_seen"])
+    )
+    raw = rec.top_k_by_dot(queries, in_catalog, TOP_K, extra="n_seen").select(
+        F.col("qid").alias("user_id"), F.col("cid").alias("movie_id"), "score"
+    )
+    unseen = raw.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.desc(F.round("score", rec.SCORE_DECIMALS)), F.asc("movie_id"))
+    recs = write_table(
+        unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= TOP_K),
+        f"{out}/recommendations",
+    )
+    scored_users = held.join(queries.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    ap = rec.average_precision_at_k(recs, test, scored_users, TOP_K).join(scored_users, "user_id")
+    result = write_table(ap.select("user_id", "n_heldout", "ap"), f"{out}/ap_per_user")
+    write_table(result.agg(F.count(F.lit(1)).alias("n_users"), F.avg("ap").alias("mean_ap")), f"{out}/mean_ap")
+    return result
