@@ -23,7 +23,7 @@ KEY = ["source_file", "line_no"]
         (C.column_summary, S.COLUMN_SUMMARY_SQL, ["dim"]),
     ],
 )
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_check_sql(spark, request, which, job, sql, key):
     source = request.getfixturevalue(which)
     assert_same_rows(job(spark, source), source, sql, key)
 

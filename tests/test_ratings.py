@@ -32,7 +32,7 @@ UM = ["user_id", "movie_id"]
         (K.cluster_cost_given_centers, KS.CLUSTER_COST_GIVEN_CENTERS_SQL, ["n"]),
     ],
 )
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_check_sql(spark, request, which, job, sql, key):
     source = request.getfixturevalue(which)
     assert_same_rows(job(spark, source), source, sql, key)
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact page-record jobs of :mod:`vellum.plans.classification`.
+"""Check SQL (DuckDB dialect) for the exact page-record jobs of :mod:`vellum.plans.classification`.
 
 Each statement reads the raw ``page_lines`` table by name and computes, from first
 principles, what the matching job returns; tests run both and compare the rows.

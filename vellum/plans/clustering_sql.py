@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the given-centers jobs of :mod:`vellum.plans.clustering`.
+"""Check SQL (DuckDB dialect) for the given-centers jobs of :mod:`vellum.plans.clustering`.
 
 Centers are the genre vectors of the five smallest catalog movie ids, numbered 0 to 4.
 """

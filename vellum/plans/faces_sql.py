@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the file listing of :mod:`vellum.plans.faces`."""
+"""Check SQL (DuckDB dialect) for the file listing of :mod:`vellum.plans.faces`."""
 
 SCAN_FACE_FILES_SQL = """
 SELECT file_path,

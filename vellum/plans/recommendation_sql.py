@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact jobs of :mod:`vellum.plans.recommendation`.
+"""Check SQL (DuckDB dialect) for the exact jobs of :mod:`vellum.plans.recommendation`.
 
 Statements read ``user_ratings``, ``movie_catalog`` and ``genre_codes`` by name and compute
 what the matching job returns, with every pair scored in full; tests compare both.
