@@ -117,11 +117,11 @@ def test_classifier_holdout_metrics(spark, sf001):
 
 
 def test_holdout_average_precision_excludes_training_movies(spark, sf0001):
-    from vellum.session import job_dir
+    from vellum.session import latest_run
 
     result = R.holdout_average_precision(spark, sf0001).collect()
     assert result and all(0.0 <= r["ap"] <= 1.0 and r["n_heldout"] >= 1 for r in result)
-    out = job_dir(spark, "holdout_average_precision", sf0001)
+    out = latest_run(spark, "holdout_average_precision", sf0001)
     split = spark.read.parquet(f"{out}/split")
     recs = spark.read.parquet(f"{out}/recommendations")
     train = split.where("split = 'train'").select("user_id", "movie_id")

@@ -73,11 +73,11 @@ def test_split_keeps_inner_empty_fields_and_quotes(spark):
 
 
 def test_parse_writes_records_and_quarantine_idempotently(spark, odd):
-    from vellum.session import job_dir
+    from vellum.session import latest_run
 
     first = C.parse_page_records(spark, odd).collect()
     second = C.parse_page_records(spark, odd).collect()
     assert sorted(first) == sorted(second)
-    quarantine = spark.read.parquet(f"{job_dir(spark, 'parse_page_records', odd)}/quarantine")
+    quarantine = spark.read.parquet(f"{latest_run(spark, 'parse_page_records', odd)}/quarantine")
     assert quarantine.count() > 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0

@@ -23,7 +23,7 @@ def _landing_parts(spark, events, parts):
 
 def _write_part(events, landing, loads, name):
     part = events.where(F.col("loaded_at").isin(loads))
-    part.coalesce(1).write.mode("overwrite").parquet(f"{landing}/{name}")
+    part.coalesce(1).write.parquet(f"{landing}/{name}")
 
 
 def test_latest_ratings_stream_survives_restarts(spark, events):
@@ -60,9 +60,9 @@ def test_merge_batches_resumes_without_duplicates(spark, events):
     table = f"{base}/steps"
     st.merge_rating_batches(events, table, batches_per_commit=40, max_commits=2)
     # An interrupted commit: a table version written without its manifest entry.
-    events.limit(3).select("user_id", "movie_id", "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at")).write.mode(
-        "overwrite"
-    ).parquet(f"{table}/versions/v=3")
+    events.limit(3).select("user_id", "movie_id", "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at")).write.parquet(
+        f"{table}/versions/v=3/attempt=interrupted"
+    )
     st.merge_rating_batches(events, table, batches_per_commit=40, max_commits=3)
     final = st.merge_rating_batches(events, table, batches_per_commit=500)
     rows = final.collect()

@@ -45,15 +45,15 @@ def _cached(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def stored_records(spark: SparkSession, source: str, job: str) -> DataFrame:
-    """Typed records parsed once, written into ``job``'s folder and read back.
+def stored_records(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Typed records parsed once, written to ``<out>/records`` and read back.
 
     Jobs that pass over the records many times (gradient steps, several models) read
     these typed columns instead of re-parsing the raw text lines on every pass.
     """
     classified = _cached(pages.classify_lines(_lines(spark, source)))
     try:
-        return write_table(pages.records_from(classified), f"{job_dir(spark, job, source)}/records")
+        return write_table(pages.records_from(classified), f"{out}/records")
     finally:
         classified.unpersist()
 
@@ -108,12 +108,12 @@ def _with_category_block(recs: DataFrame) -> DataFrame:
 
 
 def one_hot_features(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "one_hot_features")
+    recs = stored_records(spark, source, job_dir(spark, "one_hot_features", source))
     return _with_category_block(recs).select("source_file", "line_no", "label", "features")
 
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "standardize_features")
+    recs = stored_records(spark, source, job_dir(spark, "standardize_features", source))
     return _standardized(recs).select("source_file", "line_no", "label", "features")
 
 
@@ -126,24 +126,25 @@ def column_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def logistic_sgd(spark: SparkSession, source: str) -> DataFrame:
     """Weights of logistic regression after ten full-batch gradient steps on raw features."""
-    (w,) = train_linear(stored_records(spark, source, "logistic_sgd"), [LOGISTIC])
+    (w,) = train_linear(stored_records(spark, source, job_dir(spark, "logistic_sgd", source)), [LOGISTIC])
     return weights_table(spark, w)
 
 
 def linear_svm_sgd(spark: SparkSession, source: str) -> DataFrame:
     """Weights of a hinge-loss SVM after ten gradient steps with an L2 penalty of 0.01."""
-    (w,) = train_linear(stored_records(spark, source, "linear_svm_sgd"), [SVM])
+    (w,) = train_linear(stored_records(spark, source, job_dir(spark, "linear_svm_sgd", source)), [SVM])
     return weights_table(spark, w)
 
 
 def naive_bayes_fit(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "naive_bayes_fit").withColumn("features", feat.clamp_negative(F.col("features")))
+    recs = stored_records(spark, source, job_dir(spark, "naive_bayes_fit", source))
+    recs = recs.withColumn("features", feat.clamp_negative(F.col("features")))
     return fit_naive_bayes(recs).table(spark)
 
 
 def regularized_logistic(spark: SparkSession, source: str) -> DataFrame:
     """Weights of L2 and L1 penalised logistic regression on standardized records, per strength."""
-    recs = _standardized(stored_records(spark, source, "regularized_logistic"))
+    recs = _standardized(stored_records(spark, source, job_dir(spark, "regularized_logistic", source)))
     specs = [LinearSpec("logistic", 1.0, 10, pen, lam) for pen in ("l2", "l1") for lam in REG_PARAMS]
     weights = train_linear(recs, specs)
     rows = [(s.penalty, float(s.reg), j, float(v)) for s, w in zip(specs, weights) for j, v in enumerate(w)]
@@ -151,7 +152,7 @@ def regularized_logistic(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_labels(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "predict_labels")
+    recs = stored_records(spark, source, job_dir(spark, "predict_labels", source))
     (w,) = train_linear(recs, [LOGISTIC])
     m = margin(F.col("features"), w)
     return recs.select(
@@ -168,7 +169,7 @@ def _evaluate(recs: DataFrame, models: dict) -> DataFrame:
 
 
 def classifier_accuracy(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "classifier_accuracy")
+    recs = stored_records(spark, source, job_dir(spark, "classifier_accuracy", source))
     w_lr, w_svm = train_linear(recs, [LOGISTIC, SVM])
     clamped = feat.clamp_negative(F.col("features"))
     nb = fit_naive_bayes(recs.withColumn("features", clamped))
@@ -181,7 +182,7 @@ def classifier_accuracy(spark: SparkSession, source: str) -> DataFrame:
 
 
 def class_auc_metrics(spark: SparkSession, source: str) -> DataFrame:
-    recs = stored_records(spark, source, "class_auc_metrics")
+    recs = stored_records(spark, source, job_dir(spark, "class_auc_metrics", source))
     (w,) = train_linear(recs, [LOGISTIC])
     return _evaluate(recs, {"lr": predict_class(F.col("features"), w)}).select(
         "model", "accuracy", "area_under_pr", "area_under_roc"
@@ -190,7 +191,7 @@ def class_auc_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_score_auc(spark: SparkSession, source: str) -> DataFrame:
     """ROC area of continuous logistic scores on standardized records, from a quantile sketch."""
-    recs = _standardized(stored_records(spark, source, "approx_score_auc"))
+    recs = _standardized(stored_records(spark, source, job_dir(spark, "approx_score_auc", source)))
     (w,) = train_linear(recs, [LOGISTIC])
     scored = recs.select(score(F.col("features"), w).alias("score"), "label")
     return approx_auc(scored)
@@ -209,7 +210,7 @@ def _keyed_curves(spark, recs, key_name, key_type, keys, weights) -> DataFrame:
 
 def scaling_effect(spark: SparkSession, source: str) -> DataFrame:
     """Logistic regression on raw against standardized features, each scored on its own input."""
-    raw = stored_records(spark, source, "scaling_effect")
+    raw = stored_records(spark, source, job_dir(spark, "scaling_effect", source))
     std = _standardized(raw)
     (w_raw,) = train_linear(raw, [LOGISTIC])
     (w_std,) = train_linear(std, [LOGISTIC])
@@ -220,7 +221,7 @@ def scaling_effect(spark: SparkSession, source: str) -> DataFrame:
 
 def category_feature_effect(spark: SparkSession, source: str) -> DataFrame:
     """What the standardized one-hot category block adds to logistic regression on standardized features."""
-    raw = stored_records(spark, source, "category_feature_effect")
+    raw = stored_records(spark, source, job_dir(spark, "category_feature_effect", source))
     std = _standardized(raw)
     hot = feat.standardize(_with_category_block(raw))
     (w_std,) = train_linear(std, [LOGISTIC])
@@ -231,21 +232,21 @@ def category_feature_effect(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sweep_iterations(spark: SparkSession, source: str) -> DataFrame:
-    recs = _standardized(stored_records(spark, source, "sweep_iterations"))
+    recs = _standardized(stored_records(spark, source, job_dir(spark, "sweep_iterations", source)))
     specs = [LinearSpec("logistic", 1.0, it) for it in ITERATION_COUNTS]
     weights = train_linear(recs, specs)
     return _keyed_curves(spark, recs, "iterations", "int", ITERATION_COUNTS, weights)
 
 
 def sweep_step_size(spark: SparkSession, source: str) -> DataFrame:
-    recs = _standardized(stored_records(spark, source, "sweep_step_size"))
+    recs = _standardized(stored_records(spark, source, job_dir(spark, "sweep_step_size", source)))
     specs = [LinearSpec("logistic", step, 10) for step in STEP_SIZES]
     weights = train_linear(recs, specs)
     return _keyed_curves(spark, recs, "step_size", "double", STEP_SIZES, weights)
 
 
 def _sweep_penalty(spark: SparkSession, source: str, penalty: str) -> DataFrame:
-    recs = _standardized(stored_records(spark, source, f"sweep_{penalty}"))
+    recs = _standardized(stored_records(spark, source, job_dir(spark, f"sweep_{penalty}", source)))
     specs = [LinearSpec("logistic", 1.0, 10, penalty, lam) for lam in REG_PARAMS]
     weights = train_linear(recs, specs)
     return _keyed_curves(spark, recs, "reg_param", "double", REG_PARAMS, weights)
@@ -280,9 +281,10 @@ def metric_report(spark: SparkSession, source: str) -> DataFrame:
 
 def decision_tree_fit(spark: SparkSession, source: str) -> DataFrame:
     """Entropy tree of depth 5 on raw features; writes the model and returns per-record predictions."""
-    recs = stored_records(spark, source, "decision_tree_fit")
+    out = job_dir(spark, "decision_tree_fit", source)
+    recs = stored_records(spark, source, out)
     model = fit_tree(recs, "entropy", 5)
-    model.write().overwrite().save(f"{job_dir(spark, 'decision_tree_fit', source)}/model")
+    model.write().save(f"{out}/model")
     return predict_tree(model, recs).select("source_file", "line_no", "label", "prediction")
 
 
@@ -291,7 +293,8 @@ def tree_depth_sweep(spark: SparkSession, source: str) -> DataFrame:
 
     Also writes one report line per tree to ``<job>/report``.
     """
-    recs = stored_records(spark, source, "tree_depth_sweep")
+    out = job_dir(spark, "tree_depth_sweep", source)
+    recs = stored_records(spark, source, out)
     grid = [(imp, depth) for imp in ("entropy", "gini") for depth in TREE_DEPTHS]
     models = fit_trees(recs, grid)
     scored = recs
@@ -305,18 +308,18 @@ def tree_depth_sweep(spark: SparkSession, source: str) -> DataFrame:
     result = metrics.join(F.broadcast(lookup), "model").select(
         "impurity", "depth", "accuracy", "area_under_pr", "area_under_roc"
     )
-    stored = write_table(result, f"{job_dir(spark, 'tree_depth_sweep', source)}/metrics")
+    stored = write_table(result, f"{out}/metrics")
     param = F.concat(F.col("impurity"), F.lit(", depth "), F.col("depth").cast("string"))
     write_table(
         stored.select("impurity", "depth", report_line(param, F.col("area_under_pr"), F.col("area_under_roc")).alias("line")),
-        f"{job_dir(spark, 'tree_depth_sweep', source)}/report",
+        f"{out}/report",
     )
     return stored
 
 
 def compare_classifiers(spark: SparkSession, source: str) -> DataFrame:
     """Logistic regression, linear SVM, naive Bayes and a depth-5 entropy tree, compared on their training data."""
-    recs = stored_records(spark, source, "compare_classifiers")
+    recs = stored_records(spark, source, job_dir(spark, "compare_classifiers", source))
     clamped = feat.clamp_negative(F.col("features"))
     w_lr, w_svm = train_linear(recs, [LOGISTIC, SVM])
     nb = fit_naive_bayes(recs.withColumn("features", clamped))
@@ -343,7 +346,7 @@ def classifier_holdout_metrics(spark: SparkSession, source: str) -> DataFrame:
     """
     from vellum.operators.split import hash_split
 
-    recs = stored_records(spark, source, "classifier_holdout_metrics")
+    recs = stored_records(spark, source, job_dir(spark, "classifier_holdout_metrics", source))
     split = hash_split(recs, "url_id", seed=123, train_fraction=0.6)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")

@@ -40,16 +40,15 @@ def scan_face_files(spark: SparkSession, source: str) -> DataFrame:
 def decode_face_images(spark: SparkSession, source: str) -> DataFrame:
     """Shapes of every decodable image; writes the rejected files (``file_path, size_bytes``)."""
     files = _files(spark, source)
-    decoded = write_table(img.decode_images(files).select("file_path", "height", "width", "channels"),
-                          f"{job_dir(spark, 'decode_face_images', source)}/decoded")
+    out = job_dir(spark, "decode_face_images", source)
+    decoded = write_table(img.decode_images(files).select("file_path", "height", "width", "channels"), f"{out}/decoded")
     rejected = img.undecodable(decoded).join(files.select("file_path", "size_bytes"), "file_path")
-    write_table(rejected.select("file_path", "size_bytes"), f"{job_dir(spark, 'decode_face_images', source)}/rejected")
+    write_table(rejected.select("file_path", "size_bytes"), f"{out}/rejected")
     return img.decodable(decoded)
 
 
-def _pixel_vectors(spark: SparkSession, source: str, job: str) -> DataFrame:
-    """Decode once, write ``file_path, features`` of decodable images and the rejected list."""
-    out = job_dir(spark, job, source)
+def _pixel_vectors(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Decode once, write ``file_path, features`` of decodable images and the rejected list under ``out``."""
     files = _files(spark, source)
     decoded = write_table(img.decode_images(files, vector_size=VECTOR_SIZE), f"{out}/decoded")
     rejected = img.undecodable(decoded).join(files.select("file_path", "size_bytes"), "file_path")
@@ -61,7 +60,7 @@ def _pixel_vectors(spark: SparkSession, source: str, job: str) -> DataFrame:
 
 def face_pixel_vectors(spark: SparkSession, source: str) -> DataFrame:
     """50x50 gray vectors (2,500 doubles, row-major) of every decodable image, written as a table."""
-    return _pixel_vectors(spark, source, "face_pixel_vectors")
+    return _pixel_vectors(spark, source, job_dir(spark, "face_pixel_vectors", source))
 
 
 def write_face_thumbnails(spark: SparkSession, source: str) -> DataFrame:
@@ -104,7 +103,7 @@ def reduce_face_images(spark: SparkSession, source: str) -> DataFrame:
     right vectors, and left vectors; returns one row describing what was written.
     """
     out = job_dir(spark, "reduce_face_images", source)
-    vectors = _pixel_vectors(spark, source, "reduce_face_images")
+    vectors = _pixel_vectors(spark, source, out)
     centered = write_table(feat.center(vectors), f"{out}/centered")
     comps = dec.principal_components(centered, N_COMPONENTS)
     write_table(comps.table(spark), f"{out}/components")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import recommend as rec
 from vellum.operators.split import hash_split
-from vellum.session import broadcast_if_small, job_dir, read_table, write_table
+from vellum.session import broadcast_if_small, job_dir, job_root, read_table, write_table
 from vellum.sources import catalog as cat
 from vellum.sources import ratings as rt
 
@@ -41,13 +41,13 @@ def clean(spark: SparkSession, source: str) -> DataFrame:
     return rt.clean_ratings(events(spark, source))
 
 
-def stored_clean(spark: SparkSession, source: str, job: str) -> DataFrame:
-    """Clean ratings written once into ``job``'s folder and read back.
+def stored_clean(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Clean ratings written once to ``<out>/clean`` and read back.
 
     Jobs that use the clean ratings more than once (factors and the pairs they score)
     read the stored table instead of aggregating all events twice.
     """
-    return write_table(clean(spark, source), f"{job_dir(spark, job, source)}/clean")
+    return write_table(clean(spark, source), f"{out}/clean")
 
 
 def _catalog(spark: SparkSession, source: str) -> DataFrame:
@@ -163,7 +163,7 @@ def genre_taste_factors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_ratings_given_factors(spark: SparkSession, source: str) -> DataFrame:
-    cl = stored_clean(spark, source, "predict_ratings_given_factors")
+    cl = stored_clean(spark, source, job_dir(spark, "predict_ratings_given_factors", source))
     users, movies = taste_factors(spark, source, cl)
     pairs = cl.select("user_id", "movie_id", "rating")
     return rec.predict_pairs(pairs, users, movies).select("user_id", "movie_id", "rating", "predicted")
@@ -189,14 +189,14 @@ def recommend_top_k_given_factors(spark: SparkSession, source: str) -> DataFrame
 
 
 def average_precision_at_k(spark: SparkSession, source: str) -> DataFrame:
-    cl = stored_clean(spark, source, "average_precision_at_k")
+    cl = stored_clean(spark, source, job_dir(spark, "average_precision_at_k", source))
     users, movies = taste_factors(spark, source, cl)
     recs = _recommend(users, movies, shared_vectors=True)
     return rec.average_precision_at_k(recs, cl.select("user_id", "movie_id"), cl.select("user_id"), TOP_K)
 
 
 def recommendation_hits(spark: SparkSession, source: str) -> DataFrame:
-    cl = stored_clean(spark, source, "recommendation_hits")
+    cl = stored_clean(spark, source, job_dir(spark, "recommendation_hits", source))
     users, movies = taste_factors(spark, source, cl)
     recs = _recommend(users, movies, shared_vectors=True)
     return recs.join(cl.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"]).select(
@@ -329,7 +329,7 @@ def upsert_rating_batches(spark: SparkSession, source: str) -> DataFrame:
     """
     from vellum.streaming.ratings import merge_rating_batches
 
-    table = f"{job_dir(spark, 'upsert_rating_batches', source)}/table"
+    table = f"{job_root(spark, 'upsert_rating_batches', source)}/table"
     return merge_rating_batches(events(spark, source), table)
 
 
@@ -349,7 +349,7 @@ def holdout_average_precision(spark: SparkSession, source: str) -> DataFrame:
     from pyspark.sql import Window
 
     out = job_dir(spark, "holdout_average_precision", source)
-    cl = stored_clean(spark, source, "holdout_average_precision")
+    cl = stored_clean(spark, source, out)
     keyed = cl.withColumn("pair", F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
     split = write_table(hash_split(keyed, "pair", seed=123, train_fraction=0.6).drop("pair"), f"{out}/split")
     train = split.where(F.col("split") == "train").select("user_id", "movie_id", "rating")

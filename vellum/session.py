@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +34,36 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def job_root(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of one job over one input folder (holds its runs, or a resumable table)."""
+    tag = hashlib.md5(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/vellum/{job}/{tag}"
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output folder of one job over one input folder.
+    """A fresh folder for one run of a job: ``<job_root>/run-<time>-<id>``.
 
-    The same job over the same input always writes to the same place, so a rerun
-    overwrites its own earlier output and yields the same tables.
+    Runs never write into each other's folders and nothing is deleted; a rerun over the
+    same input writes the same tables into its own folder.  Names sort by start time.
     """
-    tag = hashlib.md5(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/vellum/{job}/{tag}"
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{job_root(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, job: str, source: str) -> str | None:
+    """Folder of the most recent run of ``job`` over ``source`` (None when it never ran)."""
+    names = [n for n in list_dir(spark, job_root(spark, job, source)) if n.startswith("run-")]
+    return f"{job_root(spark, job, source)}/{max(names)}" if names else None
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop file system ([] when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -48,12 +72,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet (replacing an earlier run) and return it read back.
+    """Write ``df`` as parquet into a new folder and return it read back.
 
-    Reading the written files back cuts the lineage: later stages start from stored
-    data instead of recomputing the whole plan after a lost executor.
+    The folder must not exist yet (run folders are fresh), so no earlier output is ever
+    replaced.  Reading the written files back cuts the lineage: later stages start from
+    stored data instead of recomputing the whole plan after a lost executor.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -4,13 +4,15 @@ Three jobs keep "the latest valid rating per (user, movie)" as events arrive:
 
 * :func:`start_latest_ratings` - Structured Streaming aggregation whose state (one small
   struct per key) lives in the checkpoint; every micro-batch writes the keys it changed
-  into its own ``batch_id`` folder, so a replayed batch overwrites itself.
+  into a new attempt folder under its ``batch_id``; a batch replayed after a restart
+  writes the same rows again, and readers keep one attempt per batch.
 * :func:`start_movie_rating_stats` - per-key state in ``applyInPandasWithState`` turns
   every change of a key's latest rating into a delta (+1 rating or a changed value) for
   its movie; per-movie deltas are summed inside each micro-batch and at read time, so a
   movie holding a large share of events is summed in parallel.
 * :func:`merge_rating_batches` - a plain batch job that merges daily load batches into a
-  stored table, recording merged batches in a manifest and resuming after a stop.
+  stored table, recording merged batches in a manifest and resuming after a stop;
+  table versions are written once into new folders and never replaced.
 
 "Latest" means the latest ``rated_at``; equal times go to the higher rating, so exact
 duplicates and late arrivals never change the outcome and nothing is dropped for lateness.
@@ -19,6 +21,7 @@ duplicates and late arrivals never change the outcome and nothing is dropped for
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from vellum.session import list_dir
 from vellum.sources.ratings import KEY, is_valid, latest_rating
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,14 +56,15 @@ def start_latest_ratings(events: DataFrame, checkpoint_dir: str, output_dir: str
     """Maintain the latest valid rating per (user, movie) from a stream of events.
 
     Each micro-batch writes the keys whose latest rating changed to
-    ``<output_dir>/changes/batch_id=<n>`` (overwritten when a batch is replayed after a
-    restart).  :func:`latest_ratings_table` folds the changes into the result table.
+    ``<output_dir>/changes/batch_id=<n>/attempt=<id>``; a batch replayed after a restart
+    adds an identical attempt.  :func:`latest_ratings_table` folds the changes into the
+    result table (repeated changes are harmless to a maximum).
     """
     latest = events.where(is_valid()).groupBy(*KEY).agg(latest_rating().alias("best"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*KEY, "best.rating", "best.rated_at").write.mode("overwrite").parquet(
-            f"{output_dir}/changes/batch_id={batch_id}"
+        batch.select(*KEY, "best.rating", "best.rated_at").write.mode("errorifexists").parquet(
+            _attempt_dir(f"{output_dir}/changes", batch_id)
         )
 
     writer = (
@@ -73,7 +78,7 @@ def start_latest_ratings(events: DataFrame, checkpoint_dir: str, output_dir: str
 
 def latest_ratings_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """``user_id, movie_id, rating, rated_at``: the newest change of every key (equals the stream's state)."""
-    changes = spark.read.parquet(f"{output_dir}/changes")
+    changes = spark.read.parquet(f"{output_dir}/changes").drop("batch_id", "attempt")
     best = changes.groupBy(*KEY).agg(latest_rating().alias("best"))
     return best.select(*KEY, "best.rating", "best.rated_at")
 
@@ -110,7 +115,8 @@ def start_movie_rating_stats(events: DataFrame, checkpoint_dir: str, output_dir:
     """Per-movie count and mean of the latest valid rating of every (user, movie).
 
     Each micro-batch sums its deltas per movie and writes them to
-    ``<output_dir>/deltas/batch_id=<n>``; :func:`movie_rating_stats_table` adds them up.
+    ``<output_dir>/deltas/batch_id=<n>/attempt=<id>``; :func:`movie_rating_stats_table`
+    adds up one attempt per batch, so a replayed batch is never counted twice.
     """
     valid = events.where(is_valid()).select(*KEY, F.unix_micros("rated_at").alias("rated_at_us"), "rating")
     deltas = valid.groupBy(*KEY).applyInPandasWithState(
@@ -119,7 +125,7 @@ def start_movie_rating_stats(events: DataFrame, checkpoint_dir: str, output_dir:
 
     def write_deltas(batch: DataFrame, batch_id: int) -> None:
         per_movie = batch.groupBy("movie_id").agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-        per_movie.write.mode("overwrite").parquet(f"{output_dir}/deltas/batch_id={batch_id}")
+        per_movie.write.mode("errorifexists").parquet(_attempt_dir(f"{output_dir}/deltas", batch_id))
 
     writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write_deltas)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -128,13 +134,23 @@ def start_movie_rating_stats(events: DataFrame, checkpoint_dir: str, output_dir:
 
 def movie_rating_stats_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """``movie_id, n_ratings, mean_rating`` from all written deltas."""
-    deltas = spark.read.parquet(f"{output_dir}/deltas")
+    deltas = _one_attempt_per_batch(spark.read.parquet(f"{output_dir}/deltas"))
     totals = deltas.groupBy("movie_id").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
     return totals.where(F.col("n") > 0).select(
         "movie_id", F.col("n").cast("bigint").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating")
     )
 
 
+def _attempt_dir(base: str, batch_id: int) -> str:
+    return f"{base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Rows of one attempt (the smallest name) of every batch; replayed attempts hold the same rows."""
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -158,24 +174,21 @@ def _best_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> tuple[int, set]:
-    """Highest committed version and the set of batches (loaded_at values) it contains."""
+def _latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None, set]:
+    """Highest committed version, the folder holding it, and the batches merged so far."""
     manifest_dir = f"{table_dir}/manifest"
-    if not _exists(spark, manifest_dir):
-        return 0, set()
+    if not list_dir(spark, manifest_dir):
+        return 0, None, set()
     manifest = spark.read.parquet(manifest_dir)
     top = manifest.agg(F.max("version")).first()[0]
     if top is None:
-        return 0, set()
-    merged = manifest.where(F.col("version") <= top).select("loaded_at").distinct().collect()
-    return int(top), {r["loaded_at"] for r in merged}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+        return 0, None, set()
+    # One manifest attempt per version (the first), in case a version was recorded twice.
+    firsts = manifest.groupBy("version").agg(F.min("attempt").alias("attempt"))
+    kept = manifest.join(firsts, ["version", "attempt"], "left_semi")
+    merged = {r["loaded_at"] for r in kept.select("loaded_at").distinct().collect()}
+    folder = kept.where(F.col("version") == top).select("data_dir").first()["data_dir"]
+    return int(top), folder, merged
 
 
 def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit: int | None = None,
@@ -184,16 +197,18 @@ def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit:
 
     Invalid events are skipped.  A stored row is replaced only by a later ``rated_at``, or
     an equal one with a higher rating; equal rows keep the earliest ``last_loaded_at``.
-    Every commit writes a new table version and then a manifest file naming the batches
-    it merged; a version without a manifest is an interrupted commit and is redone.  A
-    restart therefore resumes at the first unmerged batch, and no key appears twice.
-    Because the replacement rule is a total order, merging several consecutive batches in
-    one commit gives exactly the table that merging them one by one would.
+    Every commit writes the new table version into a fresh attempt folder and then a
+    manifest entry naming that folder and the batches it merged.  A version without a
+    manifest entry is an interrupted commit: it is ignored and written again in a new
+    folder, so nothing is ever overwritten or deleted.  A restart therefore resumes at the
+    first unmerged batch, and no key appears twice.  Because the replacement rule is a
+    total order, merging several consecutive batches in one commit gives exactly the
+    table that merging them one by one would.
 
     Returns the table after the last commit.
     """
     spark = events.sparkSession
-    version, merged = _latest_version(spark, table_dir)
+    version, folder, merged = _latest_version(spark, table_dir)
     valid = events.where(is_valid()).select(*KEY, "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at"))
     pending = sorted(
         r["loaded_at"] for r in events.select("loaded_at").distinct().collect() if r["loaded_at"] not in merged
@@ -204,15 +219,16 @@ def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit:
         chunk, pending = pending[:step], pending[step:]
         lo, hi = chunk[0], chunk[-1]
         incoming = valid.where(F.col("last_loaded_at").between(lo, hi))
-        current = spark.read.parquet(f"{table_dir}/versions/v={version}") if version else None
-        rows = incoming if current is None else current.unionByName(incoming)
+        rows = incoming if folder is None else spark.read.parquet(folder).unionByName(incoming)
         nxt = version + 1
-        _best_of(rows).write.mode("overwrite").parquet(f"{table_dir}/versions/v={nxt}")
-        spark.createDataFrame([(b,) for b in chunk], "loaded_at timestamp").write.mode(
-            "overwrite"
-        ).parquet(f"{table_dir}/manifest/version={nxt}")
-        version = nxt
+        attempt = uuid.uuid4().hex
+        data_dir = f"{table_dir}/versions/v={nxt}/attempt={attempt}"
+        _best_of(rows).write.mode("errorifexists").parquet(data_dir)
+        spark.createDataFrame([(b, data_dir) for b in chunk], "loaded_at timestamp, data_dir string").write.mode(
+            "errorifexists"
+        ).parquet(f"{table_dir}/manifest/version={nxt}/attempt={attempt}")
+        version, folder = nxt, data_dir
         commits += 1
-    if not version:
+    if folder is None:
         return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp, last_loaded_at timestamp")
-    return spark.read.parquet(f"{table_dir}/versions/v={version}")
+    return spark.read.parquet(folder)
