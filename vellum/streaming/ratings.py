@@ -24,6 +24,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -96,8 +97,10 @@ def _key_delta(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) ->
     for pdf in groups:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["rated_at_us", "rating"], ascending=[False, False]).iloc[0]
-        cand = (int(top["rated_at_us"]), float(top["rating"]))
+        times = pdf["rated_at_us"].to_numpy()
+        ratings = pdf["rating"].to_numpy()
+        i = np.lexsort((ratings, times))[-1]
+        cand = (int(times[i]), float(ratings[i]))
         if best is None or cand > best:
             best = cand
     if best is None:
