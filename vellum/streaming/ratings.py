@@ -144,6 +144,13 @@ def movie_rating_stats_table(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def store_result(table: DataFrame, output_dir: str) -> DataFrame:
+    """Write a folded result table to a new ``<output_dir>/result/<id>`` folder and return it read back."""
+    path = f"{output_dir}/result/{uuid.uuid4().hex}"
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _attempt_dir(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
