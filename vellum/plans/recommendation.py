@@ -25,8 +25,9 @@ ALS_RANK = 50
 ALS_ITERATIONS = 10
 ALS_REG = 0.01
 ALS_SEED = 42
-# Catalog-side tables joined to every rating are broadcast only below this many rows.
-BROADCAST_ROWS = 2_000_000
+# Movie genre vectors joined to every rating are broadcast only below this many rows
+# (about 200 bytes each, so at most some 40 MB); larger catalogs are shuffled instead.
+BROADCAST_ROWS = 200_000
 
 
 # ---------------------------------------------------------------- inputs
