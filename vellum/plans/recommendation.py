@@ -100,15 +100,19 @@ def approx_distinct_raters(spark: SparkSession, source: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
-    """Users of the clean ratings split 60/40 by a hash of ``123:<user_id>``."""
-    users = clean(spark, source).select("user_id").distinct()
+    """Users of the clean ratings split 60/40 by a hash of ``123:<user_id>``.
+
+    The users of the clean table are exactly the users with a valid event, so the split
+    reads them straight from the events (one distinct, no per-pair aggregation).
+    """
+    users = rt.valid_events(events(spark, source)).select("user_id").distinct()
     return hash_split(users, "user_id", seed=123, train_fraction=0.6)
 
 
 def ratings_of_users(spark: SparkSession, source: str) -> DataFrame:
     """Clean ratings of users 1 and 7, with titles."""
     users = spark.createDataFrame([(u,) for u in PROBE_USERS], "user_id bigint")
-    return rt.ratings_of_users(clean(spark, source), titles(spark, source), users)
+    return rt.ratings_of_users(events(spark, source), titles(spark, source), users)
 
 
 def _top_rated(cl: DataFrame, ttl: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -69,13 +69,18 @@ def clean_ratings(events: DataFrame) -> DataFrame:
     )
 
 
-def ratings_of_users(clean: DataFrame, titles: DataFrame, users: DataFrame) -> DataFrame:
+def ratings_of_users(events: DataFrame, titles: DataFrame, users: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
     """Clean ratings of the users listed in ``users`` (column ``user_id``), with titles.
 
-    ``users`` is a table, so any number of users can be asked for; it is joined as a
-    semi join, and titles come from a left join (null when the movie is unknown).
+    ``users`` is a table, so any number of users can be asked for.  Events are narrowed to
+    those users before the per-pair aggregation (broadcast when the list is proven small),
+    so asking about a few users never aggregates everyone's events.  Titles come from a
+    left join (null when the movie is unknown).
     """
-    picked = clean.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    wanted = users.select("user_id").distinct()
+    if wanted.limit(max_broadcast + 1).count() <= max_broadcast:
+        wanted = F.broadcast(wanted)
+    picked = clean_ratings(events.join(wanted, "user_id", "left_semi"))
     return picked.join(titles.select("movie_id", "title"), "movie_id", "left").select(
         "user_id", "movie_id", "rating", "title"
     )
