@@ -1,8 +1,9 @@
 """Feature preparation over ``array<double>`` feature columns.
 
 Statistics are computed in one distributed pass (``Summarizer`` aggregates with map-side
-partial aggregation), collected as a model-sized vector and applied back as a constant
-expression, so applying a scaler is a narrow projection with no join or shuffle.
+partial aggregation) and applied as a narrow projection with no join or shuffle: narrow
+vectors through constant arithmetic, wide ones (such as 2,500-pixel images) through
+Spark's vector scaler, which keeps the fitted means out of the query plan.
 """
 
 from __future__ import annotations
