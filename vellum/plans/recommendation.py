@@ -187,23 +187,29 @@ def _recommend(users: DataFrame, movies: DataFrame, k: int = TOP_K, shared_vecto
 def recommend_top_k_given_factors(spark: SparkSession, source: str) -> DataFrame:
     """Ten best catalog movies per user from genre taste factors, rated movies included.
 
-    Genre vectors repeat across many movies, so each distinct vector is scored once.
+    Genre vectors repeat across many movies, so each distinct vector is scored once.  The
+    user factors (an aggregation over all ratings) are stored once, so sizing the scoring
+    blocks and scoring itself both read the stored table.
     """
+    out = job_dir(spark, "recommend_top_k_given_factors", source)
     users, movies = taste_factors(spark, source)
+    users = write_table(users, f"{out}/user_factors")
     return _recommend(users, movies, shared_vectors=True)
 
 
 def average_precision_at_k(spark: SparkSession, source: str) -> DataFrame:
-    cl = stored_clean(spark, source, job_dir(spark, "average_precision_at_k", source))
+    out = job_dir(spark, "average_precision_at_k", source)
+    cl = stored_clean(spark, source, out)
     users, movies = taste_factors(spark, source, cl)
-    recs = _recommend(users, movies, shared_vectors=True)
+    recs = _recommend(write_table(users, f"{out}/user_factors"), movies, shared_vectors=True)
     return rec.average_precision_at_k(recs, cl.select("user_id", "movie_id"), cl.select("user_id"), TOP_K)
 
 
 def recommendation_hits(spark: SparkSession, source: str) -> DataFrame:
-    cl = stored_clean(spark, source, job_dir(spark, "recommendation_hits", source))
+    out = job_dir(spark, "recommendation_hits", source)
+    cl = stored_clean(spark, source, out)
     users, movies = taste_factors(spark, source, cl)
-    recs = _recommend(users, movies, shared_vectors=True)
+    recs = _recommend(write_table(users, f"{out}/user_factors"), movies, shared_vectors=True)
     return recs.join(cl.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"]).select(
         "user_id", "movie_id", "rank", "rating"
     )
