@@ -64,9 +64,11 @@ def classify_lines(page_lines: DataFrame) -> DataFrame:
     """
     trimmed = trim_control(F.col("line"))
     fields = strip_quotes(split_fields(trimmed))
+    # The split fields come out of a generator, so every later use (validation, filters,
+    # typed columns) reads them instead of re-running the trim and split per use.
     return (
         page_lines.where(F.length(trimmed) > 0)
-        .select("source_file", "line_no", "line", fields.alias("fields"))
+        .select("source_file", "line_no", "line", F.explode(F.array(fields)).alias("fields"))
         .withColumn("reason", F.when(F.get(F.col("fields"), 0) == "url", F.lit("header")).otherwise(_reject_reason(F.col("fields"))))
     )
 
