@@ -23,13 +23,13 @@ def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Keeps every other column of ``lines`` and adds ``fields`` and ``n_fields``.
     """
-    trimmed = trim_control(F.col(line_col))
-    fields = split_fields(trimmed)
+    # The trimmed line comes out of a generator, so the filter and the split share one trim.
+    trimmed = lines.withColumn("_trimmed", F.explode(F.array(trim_control(F.col(line_col)))))
     return (
-        lines.where(F.length(trimmed) > 0)
-        .withColumn("fields", fields)
+        trimmed.where(F.length("_trimmed") > 0)
+        .withColumn("fields", split_fields(F.col("_trimmed")))
         .withColumn("n_fields", F.size("fields"))
-        .drop(line_col)
+        .drop(line_col, "_trimmed")
     )
 
 
