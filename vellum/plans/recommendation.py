@@ -8,7 +8,7 @@ trained model; the ALS jobs train real factors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import recommend as rec
@@ -16,6 +16,7 @@ from vellum.operators.split import hash_split
 from vellum.session import broadcast_if_small, job_dir, job_root, read_table, write_table
 from vellum.sources import catalog as cat
 from vellum.sources import ratings as rt
+from vellum.streaming.ratings import merge_rating_batches
 
 PROBE_USERS = [1, 7]
 PROBE_MOVIES = [3, 7]
@@ -116,8 +117,6 @@ def ratings_of_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _top_rated(cl: DataFrame, ttl: DataFrame, k: int = TOP_K) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.asc("movie_id"))
     top = cl.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(ttl, "movie_id", "left").select(
@@ -309,8 +308,6 @@ def recommend_for_user(spark: SparkSession, source: str) -> DataFrame:
 
 def compare_rated_and_recommended(spark: SparkSession, source: str) -> DataFrame:
     """For users 1 and 7: titles of their ten top-rated and ten recommended movies, by title."""
-    from pyspark.sql import Window
-
     cl, users, movies = trained_factors(spark, source)
     ttl = titles(spark, source)
     probe_users = spark.createDataFrame([(u,) for u in PROBE_USERS], "user_id bigint")
@@ -338,8 +335,6 @@ def upsert_rating_batches(spark: SparkSession, source: str) -> DataFrame:
     The table and its manifest of merged batches live under the job folder, so a rerun
     (or a restart after a stop) resumes at the first unmerged batch.
     """
-    from vellum.streaming.ratings import merge_rating_batches
-
     table = f"{job_root(spark, 'upsert_rating_batches', source)}/table"
     return merge_rating_batches(events(spark, source), table)
 
@@ -357,8 +352,6 @@ def holdout_average_precision(spark: SparkSession, source: str) -> DataFrame:
     are removed by an anti join), and AP@10 is computed against the held-out movies.
     Writes the per-user table and the mean; returns ``user_id, n_heldout, ap``.
     """
-    from pyspark.sql import Window
-
     out = job_dir(spark, "holdout_average_precision", source)
     cl = stored_clean(spark, source, out)
     keyed = cl.withColumn("pair", F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
