@@ -216,8 +216,9 @@ def top_k_by_dot(
     if exclude_self:
         q = q.withColumn("skip", F.lit(True))
     # Each query block meets every candidate block: replicate the blocks' keys, not pairs of rows.
-    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1))))
-    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    # Both sides need keys of one type: int and bigint hash to different partitions.
+    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
+    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
     partial = (
         q.groupBy("qb", "cb")
         .cogroup(c.groupBy("qb", "cb"))
