@@ -65,4 +65,6 @@ def test_columns_over_null_and_repeated_rows(spark, pieces, words):
     ).collect()
     assert [(r.n.n_tokens, r.back) for r in rows] == [(0, ""), (0, ""), (2, "one</w> two</w>"), (2, "one</w> two</w>"), (1, "three</w>")]
     assert [r.n.fitting_chars for r in rows] == [0, 0, 3, 3, 5]
+    trips = df.select(tokens.round_trip(F.col("text"), words).alias("t"), tokens.encode(F.col("text"), words).alias("ids")).collect()
+    assert [(x.t.decoded, x.t.ids) for x in trips] == [(r.back, x.ids) for r, x in zip(rows, trips)]
     assert df.limit(0).select(tokens.encode(F.col("text"), words)).count() == 0

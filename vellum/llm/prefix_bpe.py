@@ -24,24 +24,31 @@ import numpy as np
 import regex
 import sentencepiece
 
-#: Entries that a store of words or token pairs holds before it starts afresh.
-STORE_ENTRIES = 300_000
+#: Entries that each of a store's two generations holds.
+STORE_ENTRIES = 250_000
 #: Words longer than this are encoded each time instead of being stored.
 STORED_WORD_CHARS = 64
 NEVER = float("inf")
 
 
 class Store(dict):
-    """A bounded store that computes what it lacks."""
+    """A bounded store that computes what it lacks.
 
-    def __init__(self, compute: Callable, storable: Callable = lambda key: True):
+    When it is full its entries become the older generation, from which those still in use
+    come back, and the generation before is forgotten.
+    """
+
+    def __init__(self, compute: Callable):
         super().__init__()
-        self.compute, self.storable = compute, storable
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if self.storable(key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(key) <= STORED_WORD_CHARS:
             if len(self) >= STORE_ENTRIES:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -84,9 +91,9 @@ class PrefixTokens:
 
         A position where no longer token fits ends in its single symbol.
         """
-        last = ["", *text]
+        last, compatible = ["", *text], self.compatible
         for end, token in self.automaton.iter(text):
-            if self.compatible[last[end + 1 - len(token)], token]:
+            if compatible[last[end + 1 - len(token)], token]:
                 last[end + 1] = token
         return last
 
@@ -111,14 +118,14 @@ class PieceCounter:
         self.known = scores.keys()
         self.byte_fallback = any(self.model.is_byte(i) for i in ids)
         self.tokens = PrefixTokens(scores, lambda a, b: -scores[a + b] if a + b in scores else NEVER)
-        self.words = Store(lambda word: self.prefix_counts(word)[-1], lambda word: len(word) <= STORED_WORD_CHARS)
+        self.words = Store(lambda word: self.prefix_counts(word)[-1])
 
     def prefix_counts(self, word: str) -> list[int]:
         """Item i is the number of tokens of ``word[:i]``, for a normalised word."""
-        counts = [0]
+        counts, known = [0], self.known
         for end, token in enumerate(self.tokens.last_tokens(word)[1:], 1):
-            known = token in self.known or not self.byte_fallback
-            counts.append(counts[end - len(token)] + (1 if known else len(token.encode())))
+            one = token in known or not self.byte_fallback
+            counts.append(counts[end - len(token)] + (1 if one else len(token.encode())))
         return counts
 
     def split(self, text: str) -> list[str]:
@@ -180,7 +187,7 @@ class WordEncoder:
         self.names = {i: token for token, i in (model["vocab"] | added).items()}
         self.added = added
         self.special = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-        self.words = Store(self._word, lambda word: len(word) <= STORED_WORD_CHARS)
+        self.words, self.pieces = Store(self._word), Store(self._piece)
 
     def _symbols(self, token: str) -> str:
         if not token.endswith(self.suffix):
@@ -190,17 +197,20 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word without white space, as little-endian 32-bit integers."""
-        ids: list[int] = []
-        for part in self.special.split(word) if self.special else [word]:
-            if part in self.added:
-                ids.append(self.added[part])
-                continue
-            # Lower case is taken character by character, so a final capital sigma is like any other.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in self.pattern.findall(plain):
-                symbols = "".join(self.bytes[b] for b in piece.encode())
-                ids += [self.ids[t] for t in self.tokens.encode(symbols[:-1] + self.ends[symbols[-1]])]
-        return np.array(ids, dtype="<u4").tobytes()
+        if self.special and self.special.search(word):
+            parts = self.special.split(word)
+            return b"".join(np.uint32(self.added[x]).tobytes() if x in self.added else self._plain(x) for x in parts)
+        return self._plain(word)
+
+    def _plain(self, word: str) -> bytes:
+        # Lower case is taken character by character, so a final capital sigma is like any other.
+        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(plain)))
+
+    def _piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() and piece.isprintable() else "".join(self.bytes[b] for b in piece.encode())
+        tokens = self.tokens.encode(symbols[:-1] + self.ends[symbols[-1]])
+        return np.array([self.ids[t] for t in tokens], dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         words = WORD.findall(text) if SEPARATORS.search(text) else text.split()

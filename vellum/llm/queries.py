@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import tokens
+from vellum.llm import simhash, tokens
 from vellum.session import read_table
 
 #: Tokens that fit in a training window.
@@ -38,11 +38,20 @@ def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document's token ids and the text decoded from them, as digests."""
-    model = tokenizer_file("word_bpe_49k.json")
-    encoded = read_table(spark, source, "documents").select("doc_id", tokens.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokens.decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+    trip = tokens.round_trip(F.col("text"), tokenizer_file("word_bpe_49k.json"))
+    return (
+        read_table(spark, source, "documents")
+        .select("doc_id", trip.alias("trip"))
+        .select(
+            "doc_id",
+            (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("trip.ids", 256).alias("ids_sha256"),
+            F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"),
+        )
     )
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of near-duplicate documents by SimHash of three-word shingles, within two bits."""
+    groups = simhash.near_duplicates(read_table(spark, source, "documents"), "doc_id", "text", shingle_words=3, max_bits=2)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

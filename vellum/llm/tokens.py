@@ -57,3 +57,16 @@ def decode(ids: Column, model_file: str) -> Column:
             yield pd.Series([encoder.decode(x) if x else "" for x in batch], dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column, model_file: str) -> Column:
+    """:func:`encode` and :func:`decode` in one pass of one worker: a struct of ``ids`` and ``decoded``."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(model_file)
+        for texts in batches:
+            ids = [encoder.encode(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
+
+    return both(text)
