@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import simhash, tokens
-from vellum.session import read_table
+from vellum.llm import mixing, quality, simhash, tokens, warc
+from vellum.llm.line_dedup import drop_repeated_lines
+from vellum.session import checkpoint, job_dir, read_table
 
 #: Tokens that fit in a training window.
 WINDOW_TOKENS = 4096
@@ -55,3 +56,58 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of three-word shingles, within two bits."""
     groups = simhash.near_duplicates(read_table(spark, source, "documents"), "doc_id", "text", shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """What stays of every document once the lines that ten or more documents share are gone."""
+    kept = drop_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"), "doc_id", "text", min_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Write all pages as web archives, equal payloads once, and list the captures found in them."""
+    archives = job_dir(spark, "page_archives", source)
+    warc.write_captures(read_table(spark, source, "pages"), archives, "page_id", "url", "html")
+    return warc.read_captures(spark, archives).select(
+        F.col("metadata")["page"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        F.substring_index(F.col("response.fields")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        F.col("response.kind").alias("record_type"),
+        F.col("metadata")["revisits"].cast("long").alias("refers_to"),
+    )
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Measurements and failed quality rules of every document, and whether it is kept."""
+    rows = quality.ledger(read_table(spark, source, "documents").select("doc_id", "text"), "text")
+    return rows.select(
+        "doc_id",
+        *(c for c in quality.MEASURES),
+        "failures",
+        (~quality.passes("base")).alias("base_failed"),
+        quality.passes("v1").alias("kept"),
+    )
+
+
+#: Weights of the mixture; nodes that are not named weigh 1 among their siblings.
+MIXTURE = {("tables",): 0.1, ("prose", "en"): 3.0}
+WORDS = "[^ \\t-\\r]+"
+
+
+def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """A training mixture of half the corpus's words, balanced by domain, language and source.
+
+    Documents with cells between bars are the domain ``tables``, all others ``prose``.
+    Small sources may be read up to four times.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, source, "documents").select(
+        "doc_id",
+        F.when(F.contains(text, F.lit(" | ")), "tables").otherwise("prose").alias("domain"),
+        "lang",
+        "source",
+        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"),
+    )
+    documents = checkpoint(documents)
+    budget = (documents.agg(F.sum("n_words")).first()[0] or 0) // 2
+    return mixing.mix(documents, "doc_id", F.col("n_words"), ["domain", "lang", "source"], MIXTURE, budget, max_epochs=4, seed=7)
