@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.session import checkpoint
+from vellum.session import broadcast_if_small, checkpoint
 
 WHITE = b" \t\n\v\f\r"
 #: Bits set for a line in each filter, and filter bits for each line of the corpus.
@@ -27,6 +27,8 @@ HASHES, BITS_PER_LINE = 4, 16
 #: A filter takes at most 2**30 bits (128 MB); beyond 67 million lines it suspects more lines.
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 30
 SLICE_BYTES = 1 << 18
+#: Repeated lines go to all tasks up to this many (about 30 MB), and are joined by a shuffle beyond.
+BROADCAST_LINES = 500_000
 #: Filters of this many tasks are merged at a time.
 FAN_IN = 64
 
@@ -124,6 +126,7 @@ def drop_repeated_lines(
 
     seen = checkpoint(rows.select("key", "id", F.explode(suspects("text")).alias("line")))
     repeated = seen.groupBy("line").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") >= min_documents)
+    repeated = broadcast_if_small(checkpoint(repeated), BROADCAST_LINES)
     stays = F.coalesce(F.col("id") == F.col("first"), F.lit(False)) & F.lit(keep_first)
     dropped = seen.join(repeated, "line").groupBy("key").agg(
         F.collect_set(F.when(~stays, F.col("line"))).alias("every"), F.collect_set(F.when(stays, F.col("line"))).alias("later")

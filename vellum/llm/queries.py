@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import mixing, quality, simhash, tokens, warc
+from vellum.llm import language_model, mixing, neighbors, quality, simhash, tokens, warc
 from vellum.llm.line_dedup import drop_repeated_lines
+from vellum.llm.personal_data import KINDS, find_personal_data
 from vellum.session import checkpoint, job_dir, read_table
 
 #: Tokens that fit in a training window.
@@ -111,3 +112,23 @@ def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
     documents = checkpoint(documents)
     budget = (documents.agg(F.sum("n_words")).first()[0] or 0) // 2
     return mixing.mix(documents, "doc_id", F.col("n_words"), ["domain", "lang", "source"], MIXTURE, budget, max_epochs=4, seed=7)
+
+
+def document_language_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is under a word-pair model of all other documents."""
+    return language_model.score_documents(read_table(spark, source, "documents"), "doc_id", "text")
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed patterns' finds, and all spans."""
+    found = find_personal_data(read_table(spark, source, "documents"), "doc_id", "text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    counts = [F.size(F.filter("fixed", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("fixed")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = read_table(spark, source, "embeddings")
+    found = neighbors.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), "vec_id", "embedding", k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
