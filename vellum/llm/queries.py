@@ -123,8 +123,8 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Personal data in every document: counts of the fixed patterns' finds, and all spans."""
     found = find_personal_data(read_table(spark, source, "documents"), "doc_id", "text")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("fixed", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("fixed")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    count = lambda kind: F.size(F.filter("fixed", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("fixed")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
