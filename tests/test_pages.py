@@ -81,3 +81,12 @@ def test_parse_writes_records_and_quarantine_idempotently(spark, odd):
     quarantine = spark.read.parquet(f"{latest_run(spark, 'parse_page_records', odd)}/quarantine")
     assert quarantine.count() > 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_line_ends_inside_features_and_overflow_go_to_quarantine(spark):
+    """Numbers made up for the test: two with line ends, one too large for a double."""
+    bad = ["0.5\r", "0.5\u0085", "1e999", "-1e999"]
+    lines = [_record(FEATURES)] + [_record([x] + FEATURES[1:]) for x in bad]
+    classified = pages.classify_lines(_lines(spark, lines))
+    assert [r["line_no"] for r in pages.records_from(classified).collect()] == [1]
+    assert sorted(r["line_no"] for r in pages.rejects_from(classified).collect()) == [2, 3, 4, 5]

@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -45,7 +46,10 @@ def test_movie_stats_stream_survives_restarts(spark, events):
     landing, ckpt, out = f"{base}/landing", f"{base}/ckpt", f"{base}/out"
     for i, loads in enumerate(_landing_parts(spark, events, 2)):
         _write_part(events, landing, loads, f"part={i}")
-        st.run_to_end(st.start_movie_rating_stats(st.event_stream(spark, landing), ckpt, out))
+        st.run_to_end(st.start_latest_ratings(st.event_stream(spark, landing), ckpt, out))
+    # An attempt at the first batch that was cut off after a few rows changes nothing.
+    first = spark.read.parquet(f"{out}/changes/batch_id=0").drop("attempt")
+    first.limit(3).write.parquet(f"{out}/changes/batch_id=0/attempt=0")
     got = {r["movie_id"]: (r["n_ratings"], r["mean_rating"]) for r in st.movie_rating_stats_table(spark, out).collect()}
     expect = clean_ratings(events).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"))
     exp = {r["movie_id"]: (r["n"], r["m"]) for r in expect.collect()}
@@ -63,6 +67,8 @@ def test_merge_batches_resumes_without_duplicates(spark, events):
     events.limit(3).select("user_id", "movie_id", "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at")).write.parquet(
         f"{table}/versions/v=3/attempt=interrupted"
     )
+    # A manifest that was cut off before it held anything.
+    os.makedirs(f"{table}/manifest/version=3/attempt=interrupted/_temporary")
     st.merge_rating_batches(events, table, batches_per_commit=40, max_commits=3)
     final = st.merge_rating_batches(events, table, batches_per_commit=500)
     rows = final.collect()

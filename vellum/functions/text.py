@@ -7,14 +7,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, since $ also matches before a last line terminator.
+
 # Characters U+0000 to U+0020: what a classic JVM String.trim removes from both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A decimal number with optional sign, fraction and exponent (no NaN, no infinity, no hex).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer with optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def trim_control(col: Column) -> Column:
@@ -25,7 +27,7 @@ def trim_control(col: Column) -> Column:
 def split_fields(trimmed: Column, sep: str = "\t") -> Column:
     """Split a line on ``sep`` and drop trailing empty fields; inner empty fields stay."""
     esc = re.escape(sep)
-    return F.split(F.regexp_replace(trimmed, f"({esc})+$", ""), esc, -1)
+    return F.split(F.regexp_replace(trimmed, f"({esc})+\\z", ""), esc, -1)
 
 
 def strip_quotes(fields: Column) -> Column:

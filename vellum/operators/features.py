@@ -158,5 +158,5 @@ def one_hot_append(features: Column, category: Column, mapping: dict[str, int])
     if k == 0:
         return features
     index = F.try_element_at(F.create_map(*[x for c, i in mapping.items() for x in (F.lit(c), F.lit(i))]), category)
-    block = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(i == index, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.concat(features, block)
+    block = F.concat(F.array_repeat(F.lit(0.0), index), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), F.lit(k - 1) - index))
+    return F.concat(features, F.coalesce(block, F.array_repeat(F.lit(0.0), k)))

@@ -21,6 +21,9 @@ from vellum.functions.vectors import cosine, dot, norm, to_double
 from vellum.session import checkpoint, shared_dir
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+# Ratings in a block of the factorization: at least the first number where a block for each
+# core would have fewer, at most about the second.
+SMALL_BLOCK, LARGE_BLOCK = 20_000, 5_000_000
 BLOCK_ROWS = 4096  # rows per user or item block in blocked scoring
 SCORE_DECIMALS = 9  # scores are compared after rounding to this many decimals
 
@@ -67,7 +70,7 @@ def fit_als(
     """Alternating least squares; returns (user factors, item factors) as ``id bigint, features array<float>``.
 
     Ids outside the 32-bit range are first mapped to dense integers and mapped back.
-    Block counts follow the cluster's parallelism, and intermediate factors are
+    Block counts follow the number of ratings, and intermediate factors are
     checkpointed into the shared folder so long runs survive lost executors.
     """
     spark = ratings.sparkSession
@@ -84,7 +87,8 @@ def fit_als(
             data.join(user_map, "u").drop("u").withColumnRenamed("idx", "u")
             .join(item_map, "i").drop("i").withColumnRenamed("idx", "i")
         )
-    blocks = max(2, min(spark.sparkContext.defaultParallelism, 200))
+    n = data.count()
+    blocks = max(2, min(spark.sparkContext.defaultParallelism, n // SMALL_BLOCK), n // LARGE_BLOCK)
     als = ALS(
         rank=rank,
         maxIter=iterations,

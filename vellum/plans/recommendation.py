@@ -70,9 +70,8 @@ def titles(spark: SparkSession, source: str) -> DataFrame:
 def clean_ratings(spark: SparkSession, source: str) -> DataFrame:
     """Validate rating events, write the clean table and a quarantine of invalid events.
 
-    Tables: ``<job>/clean`` (``user_id, movie_id, rating, rated_at, n_events``) and
-    ``<job>/quarantine`` (the invalid events with a ``reason``).  Both are overwritten,
-    so a rerun gives the same tables.
+    Tables: ``<run>/clean`` (``user_id, movie_id, rating, rated_at, n_events``) and
+    ``<run>/quarantine`` (the invalid events with a ``reason``).  Every run has a new folder.
     """
     out = job_dir(spark, "clean_ratings", source)
     ev = events(spark, source)
@@ -259,9 +258,9 @@ def approx_similar_movies(spark: SparkSession, source: str) -> DataFrame:
 def trained_factors(spark: SparkSession, source: str, reg: float = ALS_REG, implicit: bool = False,
                     job: str = "als_explicit_factors") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train ALS on the clean ratings and write both factor tables; returns (clean, users, movies)."""
-    cl = clean_ratings(spark, source)
-    users, movies = rec.fit_als(cl, ALS_RANK, ALS_ITERATIONS, reg, implicit=implicit, seed=ALS_SEED)
     out = job_dir(spark, job, source)
+    cl = stored_clean(spark, source, out)
+    users, movies = rec.fit_als(cl, ALS_RANK, ALS_ITERATIONS, reg, implicit=implicit, seed=ALS_SEED)
     users = write_table(users, f"{out}/user_factors")
     movies = write_table(movies, f"{out}/movie_factors")
     return cl, users, movies
@@ -279,6 +278,17 @@ def als_implicit_factors(spark: SparkSession, source: str) -> DataFrame:
     return rec.factor_table(users, movies)
 
 
+def similar_movies_from_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Ten nearest other movies of every rated movie, by cosine of factors trained on the ratings.
+
+    Movies whose factors are all zero take no part.
+    """
+    _, _, movies = trained_factors(spark, source, job="similar_movies_from_ratings")
+    unit = rec.normalized(movies)
+    top = rec.top_k_by_dot(unit, unit, TOP_K, exclude_self=True)
+    return top.select(F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("neighbor_id"), F.col("score").alias("cosine"))
+
+
 def als_training_error(spark: SparkSession, source: str) -> DataFrame:
     """Mean squared error of trained explicit factors over every clean pair they were trained on."""
     cl, users, movies = trained_factors(spark, source)

@@ -36,7 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of one job over one input folder (holds its runs, or a resumable table)."""
-    tag = hashlib.md5(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.md5(place.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/vellum/{job}/{tag}"
 
 

@@ -40,19 +40,20 @@ def unquote(split: DataFrame) -> DataFrame:
 
 def _feature_values(fields: Column) -> Column:
     raw = F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
-    return F.transform(raw, lambda x: F.when(x == "?", F.lit(0.0)).otherwise(x.cast("double")))
+    return F.transform(raw, lambda x: F.when(x == "?", F.lit(0.0)).otherwise(x.try_cast("double")))
 
 
 def _reject_reason(fields: Column) -> Column:
     """Why a split, unquoted line is not a valid record; null when it is valid."""
     features = F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
-    bad_feature = F.exists(features, lambda x: ~((x == "?") | x.rlike(DECIMAL_PATTERN)))
+    finite = lambda x: x.rlike(DECIMAL_PATTERN) & F.coalesce(F.abs(x.try_cast("double")) < float("inf"), F.lit(False))
+    bad_feature = F.exists(features, lambda x: ~((x == "?") | finite(x)))
     url_id = F.get(fields, 1)
     return (
         F.when(F.size(fields) != N_FIELDS, F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.size(fields)))
         .when(~url_id.rlike(INTEGER_PATTERN) | url_id.try_cast("bigint").isNull(), F.lit("url id is not an integer"))
         .when(~F.get(fields, N_FIELDS - 1).isin("0", "1"), F.lit("label is not 0 or 1"))
-        .when(bad_feature, F.lit("feature is neither ? nor a number"))
+        .when(bad_feature, F.lit("feature is neither ? nor a finite number"))
     )
 
 

@@ -1,15 +1,12 @@
 """Restartable ingestion of rating events: streaming state and batch-by-batch upserts.
 
-Three jobs keep "the latest valid rating per (user, movie)" as events arrive:
+These jobs keep "the latest valid rating per (user, movie)" as events arrive:
 
 * :func:`start_latest_ratings` - Structured Streaming aggregation whose state (one small
   struct per key) lives in the checkpoint; every micro-batch writes the keys it changed
   into a new attempt folder under its ``batch_id``; a batch replayed after a restart
-  writes the same rows again, and readers keep one attempt per batch.
-* :func:`start_movie_rating_stats` - per-key state in ``applyInPandasWithState`` turns
-  every change of a key's latest rating into a delta (+1 rating or a changed value) for
-  its movie; per-movie deltas are summed inside each micro-batch and at read time, so a
-  movie holding a large share of events is summed in parallel.
+  writes its rows again, which changes no maximum, even if the first attempt was cut off.
+* :func:`movie_rating_stats_table` - per-movie counts and means over what that stream wrote.
 * :func:`merge_rating_batches` - a plain batch job that merges daily load batches into a
   stored table, recording merged batches in a manifest and resuming after a stop;
   table versions are written once into new folders and never replaced.
@@ -20,27 +17,19 @@ duplicates and late arrivals never change the outcome and nothing is dropped for
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vellum.session import list_dir
 from vellum.sources.ratings import KEY, is_valid, latest_rating
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
 
 
-def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Rating events arriving as parquet files in ``landing_dir`` (oldest files first)."""
     return (
         spark.readStream.schema(EVENT_SCHEMA)
@@ -87,61 +76,14 @@ def latest_ratings_table(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-movie statistics
 
 
-DELTA_SCHEMA = "movie_id bigint, d_n long, d_sum double"
-STATE_SCHEMA = "rated_at_us long, rating double"
-
-
-def _key_delta(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's new events into its latest rating; emit the change to its movie's totals."""
-    best = None
-    for pdf in groups:
-        if pdf.empty:
-            continue
-        times = pdf["rated_at_us"].to_numpy()
-        ratings = pdf["rating"].to_numpy()
-        i = np.lexsort((ratings, times))[-1]
-        cand = (int(times[i]), float(ratings[i]))
-        if best is None or cand > best:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old) >= best:
-        return
-    state.update(best)
-    d_n = 0 if old is not None else 1
-    d_sum = best[1] - (old[1] if old is not None else 0.0)
-    yield pd.DataFrame({"movie_id": [key[1]], "d_n": [d_n], "d_sum": [d_sum]})
-
-
-def start_movie_rating_stats(events: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Per-movie count and mean of the latest valid rating of every (user, movie).
-
-    Each micro-batch sums its deltas per movie and writes them to
-    ``<output_dir>/deltas/batch_id=<n>/attempt=<id>``; :func:`movie_rating_stats_table`
-    adds up one attempt per batch, so a replayed batch is never counted twice.
-    """
-    valid = events.where(is_valid()).select(*KEY, F.unix_micros("rated_at").alias("rated_at_us"), "rating")
-    deltas = valid.groupBy(*KEY).applyInPandasWithState(
-        _key_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        per_movie = batch.groupBy("movie_id").agg(F.sum("d_n").alias("d_n"), F.sum("d_sum").alias("d_sum"))
-        per_movie.write.mode("errorifexists").parquet(_attempt_dir(f"{output_dir}/deltas", batch_id))
-
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write_deltas)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def movie_rating_stats_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``movie_id, n_ratings, mean_rating`` from all written deltas."""
-    deltas = _one_attempt_per_batch(spark.read.parquet(f"{output_dir}/deltas"))
-    totals = deltas.groupBy("movie_id").agg(F.sum("d_n").alias("n"), F.sum("d_sum").alias("s"))
-    return totals.where(F.col("n") > 0).select(
-        "movie_id", F.col("n").cast("bigint").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating")
-    )
+    """``movie_id, n_ratings, mean_rating`` over the latest ratings that the stream has written.
+
+    Counts and sums are combined before the shuffle, so a movie with a large share of the
+    ratings costs no more than any other.
+    """
+    latest = latest_ratings_table(spark, output_dir)
+    return latest.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
 
 
 def store_result(table: DataFrame, output_dir: str) -> DataFrame:
@@ -155,12 +97,6 @@ def _attempt_dir(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
-def _one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Rows of one attempt (the smallest name) of every batch; replayed attempts hold the same rows."""
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi")
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -187,9 +123,12 @@ def _best_of(rows: DataFrame) -> DataFrame:
 def _latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None, set]:
     """Highest committed version, the folder holding it, and the batches merged so far."""
     manifest_dir = f"{table_dir}/manifest"
-    if not list_dir(spark, manifest_dir):
+    attempts = [f"{manifest_dir}/{v}/{a}" for v in list_dir(spark, manifest_dir) for a in list_dir(spark, f"{manifest_dir}/{v}")]
+    # A manifest without its success marker was cut off while it was written.
+    complete = [path for path in attempts if "_SUCCESS" in list_dir(spark, path)]
+    if not complete:
         return 0, None, set()
-    manifest = spark.read.parquet(manifest_dir)
+    manifest = spark.read.option("basePath", manifest_dir).parquet(*complete)
     top = manifest.agg(F.max("version")).first()[0]
     if top is None:
         return 0, None, set()
