@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from vellum.llm import language_model
 
 
@@ -24,13 +26,24 @@ def plain_scores(texts):
     return out
 
 
-def test_scores_match_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{}, {"block_words": 40, "range_words": 100}])
+def test_scores_match_brute_force(spark, sizes):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["The", "the", "cat", "sat", "on", "É", "mat\n", "rare" + str(rng.randrange(50))], k=rng.randrange(25))) for _ in range(120)]
     texts += [None, "", " \n", texts[3], "lonely", "the " * 3000]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS doc", "2 AS words")
-    got = {r.doc_id: r for r in language_model.score_documents(df, "doc_id", "text").collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(df, "doc_id", "text", **sizes).collect()}
     for i, (n, backed, score) in enumerate(plain_scores(texts)):
         assert (got[i].n_words, got[i].n_backoff) == (n, backed), i
         assert got[i].mean_log_score == score or abs(got[i].mean_log_score - score) < 1e-9
     assert language_model.score_documents(df.limit(0), "doc_id", "text").count() == 0
+
+
+def test_rows_without_words_or_ids(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (None, ""), (None, " \n")], "doc_id long, text string")
+    got = language_model.score_documents(df, "doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, got))) == ["(1, 0, 0, None)"] * 2 + ["(None, 0, 0, None)"] * 2
+    twice = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b")], "doc_id long, text string")
+    scores = language_model.score_documents(twice, "doc_id", "text").collect()
+    # Alike texts score alike; "a" is two of four words elsewhere, and "b" always follows it.
+    assert [(r.n_words, r.n_backoff, round(r.mean_log_score, 9)) for r in scores] == [(2, 1, round(math.log(0.4 * 2 / 4) / 2, 9))] * 3

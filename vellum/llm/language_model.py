@@ -1,20 +1,34 @@
-"""Stupid-backoff language-model scores of documents, computed as joins.
+"""Stupid-backoff language-model scores of documents, computed as joins of count tables.
 
-The corpus's words and word pairs are counted in two tables, partitioned by the hash of what
-they count.  Every document's own words and pairs are joined to these tables and their log
-scores summed.  A document does not vouch for itself: its own occurrences are taken off the
-counts, so pairs that no other document has fall back to the word alone.
+Words and word pairs are known by 64-bit hashes.  Documents are gathered into blocks of
+bounded size, and a block counts each of its n-grams once, however many of its documents
+share it.  These counts are dealt out by hash range; every range adds up its n-grams over all
+blocks and hands the totals back to the blocks, which sum the log scores of their documents.
+So an n-gram crosses the network once for each block and not once for each occurrence.
+
+A document does not vouch for itself: its own occurrences are taken off the counts, so pairs
+that no other document has fall back to the word alone.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.session import checkpoint
+from vellum.session import shared_dir, write_table
 
 #: Factor of the score for a step down from a pair to the word alone.
 BACKOFF = 0.4
+#: Words after which a block is full, and words of the corpus for each hash range.
+BLOCK_WORDS, RANGE_WORDS = 2_000_000, 500_000
+
+BLOCK = "block string, n_words long, ids array<string>, sizes array<int>, vocabulary binary, codes binary"
 
 
 def _words(text: Column) -> Column:
@@ -23,36 +37,116 @@ def _words(text: Column) -> Column:
     return F.when(F.coalesce(plain, F.lit("")) == "", F.array().cast("array<bigint>")).otherwise(F.transform(F.split(plain, r"[ \t-\r]+"), lambda w: F.xxhash64(w)))
 
 
-def score_documents(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
+    """Blocks of documents; their words are positions in the block's sorted vocabulary."""
+    ids, words, held, n = [], [], 0, 0
+
+    def block() -> pd.DataFrame:
+        vocabulary, codes = np.unique(np.concatenate(words).astype(np.int64).view(np.uint64), return_inverse=True)
+        name = f"{TaskContext.get().partitionId()}-{n}"
+        row = (name, held, ids, [len(w) for w in words], vocabulary.tobytes(), codes.astype(np.int32).tobytes())
+        return pd.DataFrame([row], columns=["block", "n_words", "ids", "sizes", "vocabulary", "codes"])
+
+    for batch in batches:
+        for key, hashes in zip(batch["id"], batch["words"]):
+            ids.append(key)
+            words.append(hashes)
+            held += len(hashes)
+            if held >= block_words:
+                yield block()
+                ids, words, held, n = [], [], 0, n + 1
+    if ids:
+        yield block()
+
+
+class Block:
+    """The n-grams of a stored block: ``keys`` are the hashes of its words and pairs, sorted."""
+
+    def __init__(self, row):
+        sizes = np.array(row.sizes, dtype=np.int64)
+        vocabulary = np.frombuffer(row.vocabulary, dtype=np.uint64)
+        codes = np.frombuffer(row.codes, dtype=np.int32)
+        self.ids, self.sizes = row.ids, sizes
+        self.document = np.repeat(np.arange(len(sizes)), sizes)
+        #: Positions of words that follow another word of their document.
+        self.second = np.flatnonzero(self.document[1:] == self.document[:-1]) + 1
+        words = vocabulary[codes]
+        pairs = words[self.second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[self.second]
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        self.keys, places, self.counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
+        self.word, self.pair = places[: len(words)], places[len(words) :]
+
+    def elsewhere(self, totals: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """For each n-gram of a document, how often all other documents have it."""
+        _, which, own = np.unique(documents * len(totals) + places, return_inverse=True, return_counts=True)
+        return totals[places] - own[which]
+
+    def scores(self, totals: np.ndarray, corpus_words: int) -> pd.DataFrame:
+        """Words, backed-off words and summed log scores of every document."""
+        word = self.elsewhere(totals, self.word, self.document)
+        pair = np.zeros_like(word)
+        pair[self.second] = self.elsewhere(totals, self.pair, self.document[self.second])
+        others = np.maximum(corpus_words - self.sizes, 1)[self.document]
+        share = BACKOFF * np.maximum(word, 1) / others
+        known = np.flatnonzero(pair)
+        share[known] = pair[known] / word[known - 1]
+        total = lambda weights: np.bincount(self.document, weights, minlength=len(self.sizes))
+        return pd.DataFrame({"id": self.ids, "n_words": self.sizes, "n_backoff": total(pair == 0).astype(np.int64), "score": total(np.log(share))})
+
+
+def _deal(ranges: int):
+    """Counts of each block's n-grams, one row for each hash range that it touches."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        width = -(-(2**64) // ranges)
+        edges = np.array([i * width for i in range(1, ranges)], dtype=np.uint64)
+        for batch in batches:
+            for row in batch.itertuples():
+                block = Block(row)
+                cuts = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
+                rows = [(i, row.block, block.keys[a:b].tobytes(), block.counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pd.DataFrame(rows, columns=["range", "block", "keys", "counts"])
+
+    return deal
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals over all blocks of a range's n-grams, in the order in which each block sent them."""
+    keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64)
+    counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.int64)
+    _, places = np.unique(keys, return_inverse=True)
+    totals = np.bincount(places, counts).astype(np.int64)[places]
+    ends = np.cumsum(rows["keys"].map(len) // 8)
+    parts = [part.tobytes() for part in np.split(totals, ends[:-1])]
+    return pd.DataFrame({"range": rows["range"], "block": rows["block"], "totals": parts})
+
+
+def _score(corpus_words: int):
+    def score(blocks: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(totals.sort_values("range")["totals"]), dtype=np.int64)
+        return pd.concat([Block(row).scores(found, corpus_words) for row in blocks.itertuples()])
+
+    return score
+
+
+def score_documents(df: DataFrame, id_column: str, text_column: str, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS) -> DataFrame:
     """Mean log score of each row's words under a word-pair model of all other rows.
 
     A word after another scores its share among the words that follow the latter elsewhere,
     or ``BACKOFF`` times its share of all words elsewhere if the pair occurs nowhere else;
     a row's first word scores as the latter.  A word found nowhere else counts as found once.
     Returns the id, ``n_words``, ``n_backoff`` (words without a pair elsewhere) and
-    ``mean_log_score``, null for a row without words.  Rows of equal id and text share a
-    key and so one score, each still counting as a document.
+    ``mean_log_score``, null for a row without words, such as one of null or empty text.
+    Repeated rows, and rows whose id is null, are each a document of their own.
+    ``block_words`` and ``range_words`` bound what a task holds; they do not change scores.
     """
-    documents = checkpoint(df.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("doc"), _words(F.col(text_column)).alias("words")))
-    previous = lambda i: F.when(i > 0, F.get(F.col("words"), i - 1))
-    steps = F.transform("words", lambda w, i: F.struct(previous(i).alias("before"), w.alias("word")))
-    pairs = documents.select("doc", F.explode(steps).alias("step")).groupBy("doc", "step.before", "step.word").agg(F.count("*").alias("own"))
-    pairs = checkpoint(pairs)
-
-    pair_counts = pairs.where("before IS NOT NULL").groupBy("before", "word").agg(F.sum("own").alias("pairs"))
-    words = pairs.groupBy("doc", "word").agg(F.sum("own").alias("own_words"))
-    word_counts = words.groupBy("word").agg(F.sum("own_words").alias("words"))
-    total = word_counts.agg(F.sum("words")).first()[0] or 0
-    sizes = documents.select("doc", F.size("words").alias("size"))
-
-    # Counts without the document's own share; only pairs seen elsewhere need the word before.
-    known = pairs.join(pair_counts, ["before", "word"], "left").withColumn("elsewhere", F.coalesce(F.col("pairs") - F.col("own"), F.lit(0)))
-    unigrams = words.join(word_counts, "word").select("doc", "word", (F.col("words") - F.col("own_words")).alias("rest"))
-    seen = known.where("elsewhere > 0").join(unigrams.select("doc", F.col("word").alias("before"), "rest"), ["doc", "before"])
-    seen = seen.select("doc", "own", F.log(F.col("elsewhere") / F.greatest("rest", "elsewhere")).alias("score"), F.lit(0).alias("backoff"))
-    unseen = known.where("elsewhere = 0").join(unigrams, ["doc", "word"]).join(sizes, "doc")
-    share = F.greatest("rest", F.lit(1)) / F.greatest(F.lit(total) - F.col("size"), F.lit(1))
-    unseen = unseen.select("doc", "own", F.log(F.lit(BACKOFF) * share).alias("score"), F.lit(1).alias("backoff"))
-    scores = seen.union(unseen).groupBy("doc").agg(F.sum(F.col("own") * F.col("score")).alias("score"), F.sum(F.col("own") * F.col("backoff")).alias("n_backoff"))
-    out = documents.select("id", "doc", F.size("words").cast("long").alias("n_words")).join(scores, "doc", "left")
-    return out.select(F.col("id").alias(id_column), "n_words", F.coalesce("n_backoff", F.lit(0)).cast("long").alias("n_backoff"), F.try_divide("score", "n_words").alias("mean_log_score"))
+    spark = df.sparkSession
+    documents = df.select(F.col(id_column).cast("string").alias("id"), _words(F.col(text_column)).alias("words"))
+    blocks = write_table(documents.mapInPandas(lambda rows: _gather(rows, block_words), BLOCK), f"{shared_dir(spark)}/vellum/language_model/{uuid.uuid4().hex}")
+    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    ranges = 1 + corpus_words // range_words
+
+    counts = blocks.mapInPandas(_deal(ranges), "range long, block string, keys binary, counts binary")
+    totals = counts.groupBy("range").applyInPandas(_add_up, "range long, block string, totals binary")
+    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(_score(corpus_words), "id string, n_words long, n_backoff long, score double")
+    return scores.select(F.col("id").cast(df.schema[id_column].dataType).alias(id_column), "n_words", "n_backoff", F.try_divide("score", "n_words").alias("mean_log_score"))
