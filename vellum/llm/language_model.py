@@ -26,7 +26,7 @@ from vellum.session import shared_dir, write_table
 #: Factor of the score for a step down from a pair to the word alone.
 BACKOFF = 0.4
 #: Words after which a block is full, and words of the corpus for each hash range.
-BLOCK_WORDS, RANGE_WORDS = 2_000_000, 500_000
+BLOCK_WORDS, RANGE_WORDS = 500_000, 500_000
 
 BLOCK = "block string, n_words long, ids array<string>, sizes array<int>, vocabulary binary, codes binary"
 
@@ -37,6 +37,16 @@ def _words(text: Column) -> Column:
     return F.when(F.coalesce(plain, F.lit("")) == "", F.array().cast("array<bigint>")).otherwise(F.transform(F.split(plain, r"[ \t-\r]+"), lambda w: F.xxhash64(w)))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: high bytes are alike, so they compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
     """Blocks of documents; their words are positions in the block's sorted vocabulary."""
     ids, words, held, n = [], [], 0, 0
@@ -44,7 +54,7 @@ def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.Da
     def block() -> pd.DataFrame:
         vocabulary, codes = np.unique(np.concatenate(words).astype(np.int64).view(np.uint64), return_inverse=True)
         name = f"{TaskContext.get().partitionId()}-{n}"
-        row = (name, held, ids, [len(w) for w in words], vocabulary.tobytes(), codes.astype(np.int32).tobytes())
+        row = (name, held, ids, [len(w) for w in words], _pack(vocabulary), _pack(codes.astype(np.int32)))
         return pd.DataFrame([row], columns=["block", "n_words", "ids", "sizes", "vocabulary", "codes"])
 
     for batch in batches:
@@ -64,8 +74,8 @@ class Block:
 
     def __init__(self, row):
         sizes = np.array(row.sizes, dtype=np.int64)
-        vocabulary = np.frombuffer(row.vocabulary, dtype=np.uint64)
-        codes = np.frombuffer(row.codes, dtype=np.int32)
+        vocabulary = _unpack(row.vocabulary, np.uint64)
+        codes = _unpack(row.codes, np.int32)
         self.ids, self.sizes = row.ids, sizes
         self.document = np.repeat(np.arange(len(sizes)), sizes)
         #: Positions of words that follow another word of their document.
@@ -104,7 +114,7 @@ def _deal(ranges: int):
             for row in batch.itertuples():
                 block = Block(row)
                 cuts = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
-                rows = [(i, row.block, block.keys[a:b].tobytes(), block.counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                rows = [(i, row.block, _pack(block.keys[a:b]), _pack(block.counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pd.DataFrame(rows, columns=["range", "block", "keys", "counts"])
 
     return deal
@@ -112,18 +122,19 @@ def _deal(ranges: int):
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals over all blocks of a range's n-grams, in the order in which each block sent them."""
-    keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint64)
-    counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.int64)
+    keys = np.concatenate([_unpack(x, np.uint64) for x in rows["keys"]])
+    counts = np.concatenate([_unpack(x, np.int64) for x in rows["counts"]])
     _, places = np.unique(keys, return_inverse=True)
     totals = np.bincount(places, counts).astype(np.int64)[places]
     ends = np.cumsum(rows["keys"].map(len) // 8)
-    parts = [part.tobytes() for part in np.split(totals, ends[:-1])]
+    parts = [_pack(part) for part in np.split(totals, ends[:-1])]
     return pd.DataFrame({"range": rows["range"], "block": rows["block"], "totals": parts})
 
 
 def _score(corpus_words: int):
     def score(blocks: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        found = np.frombuffer(b"".join(totals.sort_values("range")["totals"]), dtype=np.int64)
+        parts = [_unpack(x, np.int64) for x in totals.sort_values("range")["totals"]]
+        found = np.concatenate([np.zeros(0, dtype=np.int64), *parts])
         return pd.concat([Block(row).scores(found, corpus_words) for row in blocks.itertuples()])
 
     return score
