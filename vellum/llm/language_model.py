@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +39,23 @@ def _words(text: Column) -> Column:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: high bytes are alike, so they compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Compressed: all first bytes, then all second bytes and so on, as high bytes are alike."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.DataFrame]:
-    """Blocks of documents; their words are positions in the block's sorted vocabulary."""
+    """Blocks of documents; their words are positions in the block's vocabulary, frequent words first."""
     ids, words, held, n = [], [], 0, 0
 
     def block() -> pd.DataFrame:
-        vocabulary, codes = np.unique(np.concatenate(words).astype(np.int64).view(np.uint64), return_inverse=True)
+        vocabulary, codes, counts = np.unique(np.concatenate(words).astype(np.int64).view(np.uint64), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        vocabulary, codes = vocabulary[order], np.argsort(order)[codes]
         name = f"{TaskContext.get().partitionId()}-{n}"
         row = (name, held, ids, [len(w) for w in words], _pack(vocabulary), _pack(codes.astype(np.int32)))
         return pd.DataFrame([row], columns=["block", "n_words", "ids", "sizes", "vocabulary", "codes"])
@@ -122,11 +125,11 @@ def _deal(ranges: int):
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Totals over all blocks of a range's n-grams, in the order in which each block sent them."""
-    keys = np.concatenate([_unpack(x, np.uint64) for x in rows["keys"]])
+    keys = [_unpack(x, np.uint64) for x in rows["keys"]]
     counts = np.concatenate([_unpack(x, np.int64) for x in rows["counts"]])
-    _, places = np.unique(keys, return_inverse=True)
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, counts).astype(np.int64)[places]
-    ends = np.cumsum(rows["keys"].map(len) // 8)
+    ends = np.cumsum([len(x) for x in keys])
     parts = [_pack(part) for part in np.split(totals, ends[:-1])]
     return pd.DataFrame({"range": rows["range"], "block": rows["block"], "totals": parts})
 
