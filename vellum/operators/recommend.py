@@ -1,15 +1,17 @@
 """Collaborative filtering: factor models, scoring, top-k recommendation and ranking metrics.
 
 Factor tables have columns ``id bigint, features array<double|float>``.  Scoring all
-catalog items for every user is done in blocks: users and items are hashed into blocks
-of bounded size, every (user block, item block) pair is scored with one matrix product
-inside a task, and only the best ``k`` items per user and block leave the task.  No
-user-item pair is ever materialised as a row, and no block grows with the data.
+catalog items for every user is done in blocks of bounded size, with one matrix product for
+each pair of blocks, and only the best ``k`` items per user and block leave the task.  An
+item table whose measured size allows it is sent to all tasks, which score the users where
+they lie; beyond that size, users and items are hashed into blocks that meet in a shuffle.
+No user-item pair is ever materialised as a row, and no block grows with the data.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # core would have fewer, at most about the second.
 SMALL_BLOCK, LARGE_BLOCK = 20_000, 5_000_000
 BLOCK_ROWS = 4096  # rows per user or item block in blocked scoring
+SHARED_VALUES = 20_000_000  # numbers in a candidate table that every task may hold (160 MB)
+QUERY_ROWS = 1024  # queries that a task scores at a time against a block it holds
 SCORE_DECIMALS = 9  # scores are compared after rounding to this many decimals
 
 
@@ -140,6 +144,8 @@ def squared_error_summary(predicted: DataFrame, rating: str = "rating", pred: st
 
 # ---------------------------------------------------------------- blocked top-k
 
+TOP_K_SCHEMA = "qid bigint, cid bigint, score double, lim int"
+
 
 def _top_k_block(k: int, decimals: int):
     def score_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -189,6 +195,21 @@ def _top_k_block(k: int, decimals: int):
     return score_blocks
 
 
+def _top_k_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals: int) -> DataFrame:
+    """Best candidates of each query and block, for a candidate table that all tasks can hold."""
+    held = candidates.toArrow().to_pandas()
+    shared = queries.sparkSession.sparkContext.broadcast([held.iloc[i : i + BLOCK_ROWS] for i in range(0, len(held), BLOCK_ROWS)])
+    score = _top_k_block(k, decimals)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERY_ROWS):
+                for block in shared.value:
+                    yield score(None, batch.iloc[start : start + QUERY_ROWS], block)
+
+    return queries.mapInPandas(run, TOP_K_SCHEMA)
+
+
 def top_k_by_dot(
     queries: DataFrame,
     candidates: DataFrame,
@@ -206,28 +227,12 @@ def top_k_by_dot(
     candidates, so a caller can drop up to ``extra`` of them afterwards and still hold an
     exact top ``k``.  Rows whose score is NaN are skipped.
     """
-    nq = queries.count()
-    nc = candidates.count()
-    if nq == 0 or nc == 0:
-        return queries.sparkSession.createDataFrame([], "qid bigint, rank int, cid bigint, score double")
-    qb = max(1, math.ceil(nq / BLOCK_ROWS))
-    cb = max(1, math.ceil(nc / BLOCK_ROWS))
-    q_cols = ["id", to_double("features").alias("f")] + ([F.col(extra).cast("long").alias("extra")] if extra else [])
-    q = queries.select(*q_cols).withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
-    c = candidates.select(F.col("id").alias("cid"), to_double("features").alias("cf")).withColumn(
-        "cb", F.pmod(F.xxhash64("cid"), F.lit(cb))
-    )
+    q = queries.select("id", to_double("features").alias("f"), *([F.col(extra).cast("long").alias("extra")] if extra else []))
     if exclude_self:
         q = q.withColumn("skip", F.lit(True))
-    # Each query block meets every candidate block: replicate the blocks' keys, not pairs of rows.
-    # Both sides need keys of one type: int and bigint hash to different partitions.
-    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
-    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
-    partial = (
-        q.groupBy("qb", "cb")
-        .cogroup(c.groupBy("qb", "cb"))
-        .applyInPandas(_top_k_block(k, decimals), "qid bigint, cid bigint, score double, lim int")
-    )
+    c = candidates.select(F.col("id").alias("cid"), to_double("features").alias("cf"))
+    nc, values = c.agg(F.count("*"), F.coalesce(F.sum(F.size("cf")), F.lit(0))).first()
+    partial = _top_k_in_place(q, c, k, decimals) if values <= SHARED_VALUES else _top_k_shuffled(q, c, nc, k, decimals)
     w = Window.partitionBy("qid").orderBy(F.desc(F.round("score", decimals)), F.asc("cid"))
     ranked = partial.withColumn("rank", F.row_number().over(w))
     return (
@@ -236,6 +241,19 @@ def top_k_by_dot(
     )
 
 
+def _top_k_shuffled(q: DataFrame, c: DataFrame, nc: int, k: int, decimals: int) -> DataFrame:
+    """Best candidates of each query and block, for a candidate table of any size."""
+    qb = max(1, math.ceil(q.count() / BLOCK_ROWS))
+    cb = max(1, math.ceil(nc / BLOCK_ROWS))
+    q = q.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
+    c = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
+    # Each query block meets every candidate block: replicate the blocks' keys, not pairs of rows.
+    # Both sides need keys of one type: int and bigint hash to different partitions.
+    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
+    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
+    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_top_k_block(k, decimals), TOP_K_SCHEMA)
+
+
 def top_k_collapsed(
     queries: DataFrame, candidates: DataFrame, k: int = 10, decimals: int = SCORE_DECIMALS, exclude_self: bool = False
 ) -> DataFrame:
