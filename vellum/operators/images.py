@@ -48,16 +48,13 @@ def _unfilter_row(kind: int, row: np.ndarray, prev: np.ndarray, bpp: int) -> np.
         return (np.cumsum(per, axis=0) % 256).astype(np.uint8).reshape(-1)
     if kind == 2:  # Up
         return ((row.astype(np.int64) + prev) % 256).astype(np.uint8)
-    out = row.astype(np.int64).copy()
-    up = prev.astype(np.int64)
-    for i in range(out.size):
-        left = out[i - bpp] if i >= bpp else 0
-        if kind == 3:  # Average
-            out[i] = (out[i] + ((left + up[i]) >> 1)) % 256
-        else:  # Paeth
-            ul = up[i - bpp] if i >= bpp else 0
-            out[i] = (out[i] + _paeth(left, up[i], ul)) % 256
-    return out.astype(np.uint8)
+    # Each byte depends on the one before it; plain integers are faster here than array items.
+    out, up = row.tolist(), prev.tolist()
+    for i, above in enumerate(up):
+        left, corner = (out[i - bpp], up[i - bpp]) if i >= bpp else (0, 0)
+        guess = (left + above) >> 1 if kind == 3 else _paeth(left, above, corner)  # Average, or Paeth
+        out[i] = (out[i] + guess) & 255
+    return np.array(out, dtype=np.uint8)
 
 
 def decode_png(data: bytes) -> np.ndarray | None:
