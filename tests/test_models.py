@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from test_linear import numpy_descent
 from vellum.plans import classification as C
 from vellum.plans import clustering as K
 from vellum.plans import faces as FA
@@ -127,3 +128,88 @@ def test_holdout_average_precision_excludes_training_movies(spark, sf0001):
     train = split.where("split = 'train'").select("user_id", "movie_id")
     assert recs.join(train, ["user_id", "movie_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+
+
+def test_score_curve_areas_beside_class_areas(spark, sf0001):
+    rows = {(r["model"], r["features"]): r for r in C.score_curve_areas(spark, sf0001).collect()}
+    assert set(rows) == {("lr", "raw"), ("lr", "standardized"), ("svm", "raw"), ("svm", "standardized"), ("dt", "raw")}
+    tree, lr = rows["dt", "raw"], rows["lr", "raw"]
+    assert tree["score_area_under_roc"] >= tree["area_under_roc"]
+    single = C.class_auc_metrics(spark, sf0001).first()
+    assert lr["area_under_pr"] == pytest.approx(single["area_under_pr"], rel=1e-12)
+    approx = C.approx_score_auc(spark, sf0001).first()["area_under_roc"]
+    assert rows["lr", "standardized"]["score_area_under_roc"] == pytest.approx(approx, abs=0.005)
+
+
+def test_unlabeled_pages_are_scored_like_labeled_ones(spark, tmp_path):
+    def line(url_id, category, x, label):
+        # Made-up page records.
+        return "\t".join(f'"{v}"' for v in ["http://a", url_id, "{}", category, x, *["?"] * 20, 1, label])
+
+    labeled = [(i, "ab"[i % 2], (i % 5) - 1.5, int(i % 5 > 2)) for i in range(40)]
+    unlabeled = [(100, "a", 9.0, "?"), (100, "a", 9.0, "?"), (101, "new", -9.0, "?")]
+    lines = [("f", i, line(*r)) for i, r in enumerate(labeled + unlabeled)] + [("f", 99, line(7, "a", "x", "?"))]
+    spark.createDataFrame(lines, "source_file string, line_no bigint, line string").write.parquet(f"{tmp_path}/page_lines.parquet")
+    got = {r["line_no"]: r for r in C.classify_unlabeled_pages(spark, str(tmp_path)).collect()}
+
+    x = np.zeros((43, 24))
+    for i, (_, category, value, _) in enumerate(labeled + unlabeled):
+        x[i, 0], x[i, 21] = value, 1.0
+        if category in "ab":
+            x[i, 22 + "ab".index(category)] = 1.0
+    y = np.array([r[3] for r in labeled], dtype=float)
+    std = x[:40].std(axis=0, ddof=1)
+    z = (x - x[:40].mean(axis=0)) * np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
+    w = numpy_descent(z[:40], y, C.LOGISTIC)
+    assert set(got) == {40, 41, 42}
+    for i in got:
+        assert got[i]["score"] == pytest.approx(1 / (1 + math.exp(-z[i] @ w)), rel=1e-9)
+        assert got[i]["prediction"] == float(z[i] @ w > 0)
+    assert [got[i]["url_id"] for i in (40, 41, 42)] == [100, 100, 101]
+
+
+def test_tuned_rating_model(spark, sf0001):
+    from vellum.session import latest_run
+
+    rows = R.tune_rating_model(spark, sf0001).collect()
+    assert {(r["rank"], r["reg_param"]) for r in rows} == {(k, g) for k in (10, 50) for g in (0.01, 0.1, 1.0)}
+    (best,) = [r for r in rows if r["best"]]
+    assert best["mse"] == min(r["mse"] for r in rows)
+    split = R.split_pairs(R.clean(spark, sf0001)).toPandas()
+    train, test = split[split["split"] == "train"], split[split["split"] == "test"]
+    scored = test[test["user_id"].isin(train["user_id"]) & test["movie_id"].isin(train["movie_id"])]
+    plain = ((scored["rating"] - train["rating"].mean()) ** 2).mean()
+    for r in rows:
+        assert (r["n_train"], r["n_scored"]) == (len(train), len(scored))
+        assert r["mean_mse"] == pytest.approx(plain, rel=1e-9)
+    users = spark.read.parquet(f"{latest_run(spark, 'tune_rating_model', sf0001)}/user_factors")
+    assert users.count() == split["user_id"].nunique() and len(users.first()["features"]) == best["rank"]
+
+
+def test_user_genre_clusters_cover_all_users_and_ratings(spark, sf0001):
+    got = K.user_genre_clusters(spark, sf0001).toPandas()
+    users, movies = R.taste_factors(spark, sf0001)
+    taste = np.stack(users.toPandas()["features"]).sum(axis=0)
+    flags = R.clean(spark, sf0001).join(movies.withColumnRenamed("id", "movie_id"), "movie_id").toPandas()["features"]
+    watched = np.stack(flags).sum(axis=0)
+    genres = {r["genre"]: r["genre_index"] for r in R.read_genre_codes(spark, sf0001).collect()}
+    assert set(got["genre"]) == set(genres)
+    for genre, rows in got.groupby("genre"):
+        assert rows["n_users"].sum() == users.count()
+        assert (rows["share"].fillna(0) * rows["n_ratings"]).sum() == pytest.approx(watched[genres[genre]], rel=1e-9)
+        assert (rows["n_users"] * rows["mean_taste"]).sum() == pytest.approx(taste[genres[genre]], rel=1e-9, abs=1e-9)
+
+
+def test_face_matches_are_the_nearest_other_pictures(spark, sf0001):
+    got = {r["file_path"]: r for r in FA.match_faces(spark, sf0001).collect()}
+    at = {r["file_path"]: np.array(r["projection"]) for r in FA.face_projection(spark, sf0001).collect()}
+    files = {r["file_path"]: r for r in spark.read.parquet(f"{sf0001}/face_files.parquet").collect()}
+    person = {r["file_path"]: r["person"] for r in FA.scan_face_files(spark, sf0001).collect()}
+    assert set(got) == set(at)
+    for path, r in got.items():
+        others = [p for p in at if files[p]["content"] != files[path]["content"]]
+        assert r["match_path"] in others
+        assert r["distance"] == pytest.approx(np.linalg.norm(at[path] - at[r["match_path"]]), rel=1e-6, abs=1e-6)
+        assert r["distance"] <= min(np.linalg.norm(at[path] - at[p]) for p in others) * (1 + 1e-6) + 1e-6
+        assert (r["person"], r["match_person"]) == (person[path], person[r["match_path"]])
+        assert r["same_person"] == (r["person"] == r["match_person"])

@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.session import checkpoint
+
 
 def _counts(pred: Column, label: Column) -> list[Column]:
     return [
@@ -101,3 +103,51 @@ def approx_auc(scored: DataFrame, score: str = "score", label: str = "label", bi
             F.sum(F.col("p") * (F.col("below") + F.col("q") / 2.0)), F.sum("p").cast("double") * F.sum("q")
         ).alias("area_under_roc"),
     )
+
+
+def score_curves(scored: DataFrame, models: dict[str, Column], label: str = "label") -> DataFrame:
+    """Exact areas under the curves of continuous scores: ``model, score_area_under_pr, score_area_under_roc``.
+
+    The ROC area is the chance that a random positive outscores a random negative, ties
+    counting half.  The PR area lies under straight lines between the points of predicting 1
+    from each distinct score upwards, starting at recall 0 with the precision of the first.
+    With label 1 alone both are 1.0, with label 0 alone both are 0.0.
+
+    Labels are counted for each distinct score, and the counts are summed from the highest
+    score down: ranges of scores are summed in parallel, each from the total of those above.
+    """
+    rows = F.array(*[F.struct(F.lit(m).alias("model"), s.cast("double").alias("score")) for m, s in models.items()])
+    per_score = (
+        scored.select(F.inline(rows), F.col(label).alias("y"))
+        .groupBy("model", "score")
+        .agg(F.count(F.when(F.col("y") == 1.0, 1)).alias("p"), F.count(F.when(F.col("y") != 1.0, 1)).alias("q"))
+    )
+    # The range of a row must not change when a task runs again, hence the checkpoint.
+    ranged = checkpoint(per_score.repartitionByRange("model", F.desc("score")).withColumn("part", F.spark_partition_id()))
+    # One row for each model and range of scores.
+    above = Window.partitionBy("model").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("model")
+    totals = ranged.groupBy("model", "part").agg(F.sum("p").alias("sp"), F.sum("q").alias("sq")).select(
+        "model", "part",
+        *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("sp", "sq")],
+        F.sum("sp").over(whole).alias("pos"), F.sum("sq").over(whole).alias("neg"),
+    )
+    before = Window.partitionBy("model", "part").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    tp, fp = (F.col(f"s{c}_above") + F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("p", "q"))
+    steps = ranged.join(F.broadcast(totals), ["model", "part"]).withColumns({"tp": tp, "fp": fp})
+    precision = (F.col("tp") + F.col("p")) / (F.col("tp") + F.col("p") + F.col("fp") + F.col("q"))
+    last = F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")), precision)
+    areas = steps.groupBy("model").agg(
+        F.first("pos").alias("pos"), F.first("neg").alias("neg"),
+        F.sum(F.col("p") * (precision + last) / 2.0).alias("pr"),
+        F.sum(F.col("q") * (F.col("tp") + F.col("p") / 2.0)).alias("roc"),
+    )
+
+    def area(value: Column) -> Column:
+        return F.when(F.col("neg") == 0, F.lit(1.0)).when(F.col("pos") == 0, F.lit(0.0)).otherwise(value)
+
+    return areas.select(
+        "model",
+        area(F.try_divide(F.col("pr"), F.col("pos"))).alias("score_area_under_pr"),
+        area(F.try_divide(F.col("roc"), F.col("pos").cast("double") * F.col("neg"))).alias("score_area_under_roc"),
+    )

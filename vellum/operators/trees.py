@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,14 @@ def fit_trees(df: DataFrame, grid: list[tuple[str, int]], max_bins: int = 32, se
 
 
 def predict_tree(model: DecisionTreeClassificationModel, df: DataFrame, features: str = "features",
-                 label: str = "label") -> DataFrame:
-    """``df`` plus a 0/1 ``prediction`` column."""
+                 label: str = "label", share: str | None = None) -> DataFrame:
+    """``df`` plus a 0/1 ``prediction`` column.
+
+    ``share`` names a further column for the fraction of label 1 among the training records
+    in the leaf of the row.
+    """
     out = model.transform(as_ml_input(df, features, label))
+    if share:
+        # A tree trained on label 0 alone knows no second class.
+        out = out.withColumn(share, F.coalesce(F.get(vector_to_array("_prob"), 1), F.lit(0.0)))
     return out.drop("_vec", "_label", "_raw", "_prob")

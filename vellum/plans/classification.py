@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vellum.operators import features as feat
 from vellum.operators.bayes import fit_naive_bayes
 from vellum.operators.linear import LinearSpec, margin, predict_class, score, train_linear, weights_table
-from vellum.operators.metrics import approx_auc, class_metrics
+from vellum.operators.metrics import approx_auc, class_metrics, score_curves
 from vellum.operators.split import hash_split
 from vellum.operators.trees import fit_tree, fit_trees, predict_tree
 from vellum.session import job_dir, read_table, write_table
@@ -80,7 +80,7 @@ def parse_page_records(spark: SparkSession, source: str) -> DataFrame:
     """Validate every line, write typed records and a quarantine of bad lines; return the records.
 
     Tables: ``<job>/records`` and ``<job>/quarantine`` (``source_file, line_no, line,
-    reason``).  Both are overwritten, so a rerun over the same files gives the same tables.
+    reason``).  Every run has a new folder, with the same tables for the same files.
     """
     out = job_dir(spark, "parse_page_records", source)
     classified = _cached(pages.classify_lines(_lines(spark, source)))
@@ -335,6 +335,51 @@ def compare_classifiers(spark: SparkSession, source: str) -> DataFrame:
     return _evaluate(scored, models).select("model", "accuracy", "area_under_pr", "area_under_roc")
 
 
+def score_curve_areas(spark: SparkSession, source: str) -> DataFrame:
+    """How well the models rank the records they were trained on.
+
+    Logistic regression and SVM on raw and on standardized features, and a depth-5 entropy
+    tree: curve areas of the continuous scores (``w . x``, or the share of label 1 in the
+    leaf) beside those of the 0/1 classes.
+    """
+    raw = stored_records(spark, source, job_dir(spark, "score_curve_areas", source))
+    recs = feat.standardize(raw.withColumn("scaled", F.col("features")), "scaled")
+    scored = predict_tree(fit_tree(raw, "entropy", 5), recs, share="share")
+    scores, classes = {"dt raw": F.col("share")}, {"dt raw": F.col("prediction")}
+    for kind, col in (("raw", "features"), ("standardized", "scaled")):
+        for name, w in zip(("lr", "svm"), train_linear(recs, [LOGISTIC, SVM], features=col)):
+            scores[f"{name} {kind}"] = margin(F.col(col), w)
+            classes[f"{name} {kind}"] = predict_class(F.col(col), w)
+    parts = F.split("model", " ")
+    return _evaluate(scored, classes).join(F.broadcast(score_curves(scored, scores)), "model", "left").select(
+        parts[0].alias("model"), parts[1].alias("features"),
+        "score_area_under_pr", "score_area_under_roc", "area_under_pr", "area_under_roc",
+    )
+
+
+def classify_unlabeled_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Train on the labeled records and predict the class of every page whose label is unknown.
+
+    The model is logistic regression on the features and the category block, standardized.
+    Categories, means and deviations come from the labeled records alone, so unlabeled lines
+    do not influence each other.  Returns ``source_file, line_no, url_id, score, prediction``.
+    """
+    out = job_dir(spark, "classify_unlabeled_pages", source)
+    labeled = stored_records(spark, source, out)
+    mapping = feat.category_map(feat.category_numbering(labeled))
+    hot = feat.one_hot_append(F.col("features"), F.col("category"), mapping)
+    training = labeled.select(hot.alias("features"), "label")
+    scaler = feat.fit_scaler(training)
+    (w,) = train_linear(training.withColumn("features", scaler.transform(F.col("features"))), [LOGISTIC])
+    unlabeled = pages.parse_unlabeled(_lines(spark, source)).withColumn("features", hot)
+    scaled = unlabeled.withColumn("features", scaler.transform(F.col("features")))
+    result = scaled.select(
+        "source_file", "line_no", "url_id",
+        score(F.col("features"), w).alias("score"), predict_class(F.col("features"), w).alias("prediction"),
+    )
+    return write_table(result, f"{out}/predictions")
+
+
 # ---------------------------------------------------------------- held-out evaluation
 
 

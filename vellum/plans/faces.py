@@ -8,12 +8,14 @@ the stored vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.functions.vectors import dot, sq_distance
 from vellum.operators import decompose as dec
 from vellum.operators import features as feat
 from vellum.operators import images as img
+from vellum.operators.recommend import top_k_by_dot
 from vellum.session import job_dir, read_table, write_table
 
 VECTOR_SIZE = 50
@@ -25,12 +27,18 @@ def _files(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "face_files")
 
 
+def _person(path: str) -> Column:
+    """The folder that holds the file."""
+    parts = F.split(path, "/")
+    return F.when(F.size(parts) >= 2, F.element_at(parts, -2))
+
+
 def scan_face_files(spark: SparkSession, source: str) -> DataFrame:
     """Every file with its person folder, file name and size; nothing is decoded."""
     parts = F.split(F.col("file_path"), "/")
     return _files(spark, source).select(
         "file_path",
-        F.when(F.size(parts) >= 2, F.element_at(parts, -2)).alias("person"),
+        _person("file_path").alias("person"),
         F.element_at(parts, -1).alias("file_name"),
         "size_bytes",
         F.element_at(parts, -1).endswith(".png").alias("is_png"),
@@ -117,3 +125,34 @@ def reduce_face_images(spark: SparkSession, source: str) -> DataFrame:
         [row],
         "n_files bigint, n_images bigint, n_rejected bigint, n_cols int, n_components int, projection_rows bigint, u_rows bigint",
     )
+
+
+def match_faces(spark: SparkSession, source: str) -> DataFrame:
+    """For every picture the nearest different picture by principal components, and whether it shows the same person.
+
+    Files with equal content share one row in the search, so a picture never matches its
+    copy.  The nearest ``c`` of ``p`` has the largest ``p . c - |c|^2 / 2``, which makes the
+    search a top-1 by dot product over bounded blocks; it compares all distinct pictures.
+    Without another picture the match is null.
+    """
+    out = job_dir(spark, "match_faces", source)
+    centered = write_table(feat.center(_pixel_vectors(spark, source, out)), f"{out}/centered")
+    positions = dec.project(centered, dec.principal_components(centered, N_COMPONENTS), "file_path")
+    digests = _files(spark, source).select("file_path", F.sha2("content", 256).alias("digest"))
+    files = write_table(positions.join(digests, "file_path"), f"{out}/positions")
+    pictures = files.groupBy("digest").agg(F.min("file_path").alias("path"), F.min_by("projection", "file_path").alias("at"))
+    pictures = write_table(pictures.withColumn("id", F.monotonically_increasing_id()), f"{out}/pictures")
+
+    queries = pictures.select("id", F.concat("at", F.array(F.lit(1.0))).alias("features"))
+    candidates = pictures.select("id", F.concat("at", F.array(dot("at", "at") / -2.0)).alias("features"))
+    nearest = top_k_by_dot(queries, candidates, k=1, exclude_self=True).select(F.col("qid").alias("id"), F.col("cid").alias("match_id"))
+    other = pictures.select(F.col("id").alias("match_id"), F.col("path").alias("match_path"), F.col("at").alias("match_at"))
+    matched = pictures.join(nearest, "id").join(other, "match_id").select(
+        "digest", "match_path", F.sqrt(sq_distance(F.col("at"), F.col("match_at"))).alias("distance")
+    )
+    person, match_person = _person("file_path"), _person("match_path")
+    result = files.join(matched, "digest", "left").select(
+        "file_path", person.alias("person"), "match_path", match_person.alias("match_person"), "distance",
+        F.when(F.col("match_path").isNotNull(), person.eqNullSafe(match_person)).alias("same_person"),
+    )
+    return write_table(result, f"{out}/matches")

@@ -26,6 +26,8 @@ ALS_RANK = 50
 ALS_ITERATIONS = 10
 ALS_REG = 0.01
 ALS_SEED = 42
+TUNED_RANKS = [10, 50]
+TUNED_REGS = [0.01, 0.1, 1.0]
 # Movie genre vectors joined to every rating are broadcast only below this many rows
 # (about 200 bytes each, so at most some 40 MB); larger catalogs are shuffled instead.
 BROADCAST_ROWS = 200_000
@@ -56,7 +58,7 @@ def _catalog(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "movie_catalog")
 
 
-def _genres(spark: SparkSession, source: str) -> DataFrame:
+def genre_codes(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "genre_codes")
 
 
@@ -80,12 +82,12 @@ def clean_ratings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_genre_codes(spark: SparkSession, source: str) -> DataFrame:
-    return cat.genre_dictionary(_genres(spark, source))
+    return cat.genre_dictionary(genre_codes(spark, source))
 
 
 def load_movie_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Decode genre flags into ordered names and write one row per movie."""
-    decoded = cat.decoded_catalog(_catalog(spark, source), _genres(spark, source))
+    decoded = cat.decoded_catalog(_catalog(spark, source), genre_codes(spark, source))
     return write_table(decoded, f"{job_dir(spark, 'load_movie_catalog', source)}/catalog")
 
 
@@ -133,7 +135,7 @@ def top_rated_titles(spark: SparkSession, source: str) -> DataFrame:
 
 def genre_vectors(spark: SparkSession, source: str) -> DataFrame:
     """``id, features``: every catalog movie's 0/1 genre flags as a double vector."""
-    return cat.movie_genre_vectors(_catalog(spark, source), _genres(spark, source)).withColumnRenamed("movie_id", "id")
+    return cat.movie_genre_vectors(_catalog(spark, source), genre_codes(spark, source)).withColumnRenamed("movie_id", "id")
 
 
 def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +146,7 @@ def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None)
     user rated no catalog movie).
     """
     movies = genre_vectors(spark, source)
-    width = max([i for i, _ in cat.dictionary_entries(_genres(spark, source))], default=-1) + 1
+    width = max([i for i, _ in cat.dictionary_entries(genre_codes(spark, source))], default=-1) + 1
     cl = clean(spark, source) if cl is None else cl
     mv = broadcast_if_small(movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf")), BROADCAST_ROWS)
     joined = cl.select("user_id", "movie_id", "rating").join(mv, "movie_id", "left")
@@ -352,6 +354,47 @@ def upsert_rating_batches(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- held-out evaluation
 
 
+def split_pairs(ratings: DataFrame) -> DataFrame:
+    """Ratings plus ``split``: 60 % train, 40 % test, by a hash of ``123:<user_id>:<movie_id>``."""
+    keyed = ratings.withColumn("pair", F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
+    return hash_split(keyed, "pair", seed=123, train_fraction=0.6).drop("pair")
+
+
+def tune_rating_model(spark: SparkSession, source: str) -> DataFrame:
+    """Compare ranks and regularization strengths by error on held-out ratings, then train the best on all.
+
+    Factors are trained on 60 % of the clean ratings; held-out pairs count where user and
+    movie occur in training.  ``mean_mse`` is the error of predicting the mean training
+    rating for the same pairs.  Writes the factors of the best setting, trained on all ratings.
+    """
+    out = job_dir(spark, "tune_rating_model", source)
+    cl = stored_clean(spark, source, out)
+    split = write_table(split_pairs(cl), f"{out}/split")
+    train = split.where("split = 'train'").select("user_id", "movie_id", "rating")
+    test = split.where("split = 'test'").select("user_id", "movie_id", "rating")
+    n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+
+    results = []
+    for rank, reg in [(rank, reg) for rank in TUNED_RANKS for reg in TUNED_REGS]:
+        errors = (0, None, None)
+        if n_train:
+            users, movies = rec.fit_als(train, rank, ALS_ITERATIONS, reg, seed=ALS_SEED)
+            error, plain = F.pow(F.col("rating") - F.col("predicted"), 2), F.pow(F.col("rating") - F.lit(mean), 2)
+            errors = tuple(rec.predict_pairs(test, users, movies).agg(F.count("*"), F.avg(error), F.avg(plain)).first())
+        results.append((rank, reg, n_train, *errors))
+
+    measured = [(mse, rank, reg) for rank, reg, _, _, mse, _ in results if mse is not None]
+    best = min(measured)[1:] if measured else None
+    if best:
+        users, movies = rec.fit_als(cl, best[0], ALS_ITERATIONS, best[1], seed=ALS_SEED)
+        write_table(users, f"{out}/user_factors")
+        write_table(movies, f"{out}/movie_factors")
+    return spark.createDataFrame(
+        [(*r, r[:2] == best) for r in results],
+        "rank int, reg_param double, n_train bigint, n_scored bigint, mse double, mean_mse double, best boolean",
+    )
+
+
 def holdout_average_precision(spark: SparkSession, source: str) -> DataFrame:
     """AP@10 of explicit-ALS recommendations measured on held-out ratings.
 
@@ -364,8 +407,7 @@ def holdout_average_precision(spark: SparkSession, source: str) -> DataFrame:
     """
     out = job_dir(spark, "holdout_average_precision", source)
     cl = stored_clean(spark, source, out)
-    keyed = cl.withColumn("pair", F.concat_ws(":", F.col("user_id").cast("string"), F.col("movie_id").cast("string")))
-    split = write_table(hash_split(keyed, "pair", seed=123, train_fraction=0.6).drop("pair"), f"{out}/split")
+    split = write_table(split_pairs(cl), f"{out}/split")
     train = split.where(F.col("split") == "train").select("user_id", "movie_id", "rating")
     test = split.where(F.col("split") == "test").select("user_id", "movie_id")
     users, movies = rec.fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG, seed=ALS_SEED)

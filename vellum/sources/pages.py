@@ -16,6 +16,8 @@ from vellum.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, split_fields
 N_FIELDS = 27
 N_FEATURES = 22
 FIRST_FEATURE = 4  # zero-based position of the first numeric feature
+LABELS = ("0", "1")
+UNKNOWN = "?"
 
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -43,7 +45,7 @@ def _feature_values(fields: Column) -> Column:
     return F.transform(raw, lambda x: F.when(x == "?", F.lit(0.0)).otherwise(x.try_cast("double")))
 
 
-def _reject_reason(fields: Column) -> Column:
+def _reject_reason(fields: Column, labels: tuple[str, ...]) -> Column:
     """Why a split, unquoted line is not a valid record; null when it is valid."""
     features = F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
     finite = lambda x: x.rlike(DECIMAL_PATTERN) & F.coalesce(F.abs(x.try_cast("double")) < float("inf"), F.lit(False))
@@ -52,12 +54,12 @@ def _reject_reason(fields: Column) -> Column:
     return (
         F.when(F.size(fields) != N_FIELDS, F.format_string("expected %d fields, found %d", F.lit(N_FIELDS), F.size(fields)))
         .when(~url_id.rlike(INTEGER_PATTERN) | url_id.try_cast("bigint").isNull(), F.lit("url id is not an integer"))
-        .when(~F.get(fields, N_FIELDS - 1).isin("0", "1"), F.lit("label is not 0 or 1"))
+        .when(~F.get(fields, N_FIELDS - 1).isin(*labels), F.lit("label is not " + " or ".join(labels)))
         .when(bad_feature, F.lit("feature is neither ? nor a finite number"))
     )
 
 
-def classify_lines(page_lines: DataFrame) -> DataFrame:
+def classify_lines(page_lines: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
     """Split and unquote every non-empty line and tag it as header, record or reject.
 
     Output columns: ``source_file, line_no, line, fields, reason`` where ``reason`` is
@@ -70,7 +72,7 @@ def classify_lines(page_lines: DataFrame) -> DataFrame:
     return (
         page_lines.where(F.length(trimmed) > 0)
         .select("source_file", "line_no", "line", F.explode(F.array(fields)).alias("fields"))
-        .withColumn("reason", F.when(F.get(F.col("fields"), 0) == "url", F.lit("header")).otherwise(_reject_reason(F.col("fields"))))
+        .withColumn("reason", F.when(F.get(F.col("fields"), 0) == "url", F.lit("header")).otherwise(_reject_reason(F.col("fields"), labels)))
     )
 
 
@@ -83,7 +85,7 @@ def records_from(classified: DataFrame) -> DataFrame:
         fields[1].cast("bigint").alias("url_id"),
         fields[3].alias("category"),
         _feature_values(fields).alias("features"),
-        fields[N_FIELDS - 1].cast("double").alias("label"),
+        fields[N_FIELDS - 1].try_cast("double").alias("label"),
     )
 
 
@@ -97,3 +99,8 @@ def rejects_from(classified: DataFrame) -> DataFrame:
 def parse_records(page_lines: DataFrame) -> DataFrame:
     """Typed records of the valid lines only (no tables written)."""
     return records_from(classify_lines(page_lines))
+
+
+def parse_unlabeled(page_lines: DataFrame) -> DataFrame:
+    """Lines that are valid records but for an unknown label, typed alike; their ``label`` is null."""
+    return records_from(classify_lines(page_lines, labels=(UNKNOWN,)))

@@ -27,6 +27,9 @@ from vellum.session import list_dir
 from vellum.sources.ratings import KEY, is_valid, latest_rating
 
 EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
+CURRENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, last_loaded_at timestamp"
+MANIFEST_SCHEMA = "loaded_at timestamp, data_dir string, whole boolean, version int, attempt string"
+COMPACT_EVERY = 20  # folders that a reader of the upserted table has to fold at most
 
 
 def event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
@@ -120,64 +123,71 @@ def _best_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str | None, set]:
-    """Highest committed version, the folder holding it, and the batches merged so far."""
+def _committed(spark: SparkSession, table_dir: str) -> tuple[int, list[str], set]:
+    """Highest committed version, the folders that make up the table, and the batches merged so far."""
     manifest_dir = f"{table_dir}/manifest"
     attempts = [f"{manifest_dir}/{v}/{a}" for v in list_dir(spark, manifest_dir) for a in list_dir(spark, f"{manifest_dir}/{v}")]
     # A manifest without its success marker was cut off while it was written.
     complete = [path for path in attempts if "_SUCCESS" in list_dir(spark, path)]
     if not complete:
-        return 0, None, set()
-    manifest = spark.read.option("basePath", manifest_dir).parquet(*complete)
-    top = manifest.agg(F.max("version")).first()[0]
-    if top is None:
-        return 0, None, set()
+        return 0, [], set()
+    manifest = spark.read.schema(MANIFEST_SCHEMA).option("basePath", manifest_dir).parquet(*complete)
     # One manifest attempt per version (the first), in case a version was recorded twice.
-    firsts = manifest.groupBy("version").agg(F.min("attempt").alias("attempt"))
-    kept = manifest.join(firsts, ["version", "attempt"], "left_semi")
-    merged = {r["loaded_at"] for r in kept.select("loaded_at").distinct().collect()}
-    folder = kept.where(F.col("version") == top).select("data_dir").first()["data_dir"]
-    return int(top), folder, merged
-
-
-def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit: int | None = None,
+    entries: dict[int, tuple] = {}
+    merged: dict[int, set] = {}
+    for r in manifest.orderBy("version", "attempt").collect():
+        if entries.setdefault(r["version"], (r["attempt"], r["data_dir"], r["whole"]))[0] == r["attempt"]:
+            merged.setdefault(r["version"], set()).add(r["loaded_at"])
+    folders: list[str] = []
+    for version in sorted(entries):
+        _, folder, whole = entries[version]
+        folders = [folder] if whole else [*folders, folder]
+    return max(entries), folders, set().union(*merged.values())
+
+
+def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit: int = 30,
                          max_commits: int | None = None) -> DataFrame:
     """Merge load batches (one per ``loaded_at``) into the table at ``table_dir``, oldest first.
 
     Invalid events are skipped.  A stored row is replaced only by a later ``rated_at``, or
     an equal one with a higher rating; equal rows keep the earliest ``last_loaded_at``.
-    Every commit writes the new table version into a fresh attempt folder and then a
-    manifest entry naming that folder and the batches it merged.  A version without a
-    manifest entry is an interrupted commit: it is ignored and written again in a new
-    folder, so nothing is ever overwritten or deleted.  A restart therefore resumes at the
-    first unmerged batch, and no key appears twice.  Because the replacement rule is a
-    total order, merging several consecutive batches in one commit gives exactly the
-    table that merging them one by one would.
+
+    A daily run finds one new batch and commits it.  A backlog is merged in commits of at
+    most ``batches_per_commit`` consecutive batches, so a stop costs at most the commit under
+    way; the rule is a total order, so the table is the one that single batches would give.
+    A commit writes only the winning rows of its batches into a new folder, then a manifest
+    entry that names the folder and the batches.  Readers fold the folders by the same rule,
+    and every ``COMPACT_EVERY``-th folder holds the whole table, so that few are read.  A
+    folder without a complete manifest entry is an interrupted commit: it is ignored and its
+    batches are merged again, so no key appears twice and nothing is overwritten.
+
+    A merged batch is closed: events that are added to it later are not read.
 
     Returns the table after the last commit.
     """
     spark = events.sparkSession
-    version, folder, merged = _latest_version(spark, table_dir)
+    version, folders, merged = _committed(spark, table_dir)
     valid = events.where(is_valid()).select(*KEY, "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at"))
     pending = sorted(
         r["loaded_at"] for r in events.select("loaded_at").distinct().collect() if r["loaded_at"] not in merged
     )
-    step = batches_per_commit or max(1, len(pending))
     commits = 0
     while pending and (max_commits is None or commits < max_commits):
-        chunk, pending = pending[:step], pending[step:]
-        lo, hi = chunk[0], chunk[-1]
-        incoming = valid.where(F.col("last_loaded_at").between(lo, hi))
-        rows = incoming if folder is None else spark.read.parquet(folder).unionByName(incoming)
-        nxt = version + 1
-        attempt = uuid.uuid4().hex
-        data_dir = f"{table_dir}/versions/v={nxt}/attempt={attempt}"
+        chunk, pending = pending[:batches_per_commit], pending[batches_per_commit:]
+        rows = valid.where(F.col("last_loaded_at").isin(chunk))
+        whole = len(folders) + 1 >= COMPACT_EVERY
+        if whole:
+            rows = rows.unionByName(_stored(spark, folders))
+        version, attempt = version + 1, uuid.uuid4().hex
+        data_dir = f"{table_dir}/versions/v={version}/attempt={attempt}"
         _best_of(rows).write.mode("errorifexists").parquet(data_dir)
-        spark.createDataFrame([(b, data_dir) for b in chunk], "loaded_at timestamp, data_dir string").write.mode(
-            "errorifexists"
-        ).parquet(f"{table_dir}/manifest/version={nxt}/attempt={attempt}")
-        version, folder = nxt, data_dir
+        entry = spark.createDataFrame([(b, data_dir, whole) for b in chunk], "loaded_at timestamp, data_dir string, whole boolean")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/manifest/version={version}/attempt={attempt}")
+        folders = [data_dir] if whole else [*folders, data_dir]
         commits += 1
-    if folder is None:
-        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp, last_loaded_at timestamp")
-    return spark.read.parquet(folder)
+    return _best_of(_stored(spark, folders))
+
+
+def _stored(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows of the given table folders, not folded."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], CURRENT_SCHEMA)
