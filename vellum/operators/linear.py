@@ -32,12 +32,6 @@ from vellum.functions.vectors import dot, dot_const
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("none", "l2", "l1")
 
-# Below this much work per pass (rows x width x models) the weights travel as one array
-# constant and the gradient is summed as one vector aggregate, which keeps planning cheap;
-# above it weights and sums are unrolled into plain generated arithmetic, whose faster rows
-# repay planning and compiling one expression per dimension.
-UNROLL_MIN_WORK = 200_000_000
-
 
 @dataclass(frozen=True)
 class LinearSpec:
@@ -135,19 +129,14 @@ def train_linear(
             active = [r for r in runs.values() if not r.done and t <= r.limit]
             if not active:
                 break
-            unroll = n * d * len(active) >= UNROLL_MIN_WORK
             coefs = [
-                _coef(r.loss, _margin_expr(F.col("x"), r.w, unroll), F.col("y")).alias(f"c{k}")
+                _coef(r.loss, dot(F.col("x"), F.lit([float(v) for v in r.w])), F.col("y")).alias(f"c{k}")
                 for k, r in enumerate(active)
             ]
             proj = data.select("x", *coefs)
-            if unroll:
-                sums = [F.sum(F.col(f"c{k}") * F.col("x")[j]) for k in range(len(active)) for j in range(d)]
-                totals = list(proj.agg(*sums).first())
-            else:
-                scaled = [_scaled_by(F.col("x"), F.col(f"c{k}")) for k in range(len(active))]
-                stacked = array_to_vector(F.concat(*scaled) if len(scaled) > 1 else scaled[0])
-                totals = list(proj.select(Summarizer.sum(stacked).alias("s")).first()["s"].toArray())
+            # One vector holds the gradients of all models, so a pass has one sum at any width.
+            scaled = [_scaled_by(F.col("x"), F.col(f"c{k}")) for k in range(len(active))]
+            totals = list(proj.select(Summarizer.sum(array_to_vector(F.concat(*scaled))).alias("s")).first()["s"].toArray())
             for k, r in enumerate(active):
                 grad = [(totals[k * d + j] or 0.0) / n for j in range(d)]
                 new = _update(r, grad, t)
@@ -172,12 +161,6 @@ def _scaled_by(x: Column, c: Column) -> Column:
     return F.transform(x, lambda v: v * c)
 
 
-def _margin_expr(x: Column, w: list[float], unroll: bool) -> Column:
-    if unroll:
-        return dot_const(x, w)
-    return dot(x, F.lit([float(v) for v in w]))
-
-
 def margin(features: Column, weights: list[float]) -> Column:
     return dot_const(features, weights)
 

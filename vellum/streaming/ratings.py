@@ -124,7 +124,7 @@ def _best_of(rows: DataFrame) -> DataFrame:
 
 
 def _committed(spark: SparkSession, table_dir: str) -> tuple[int, list[str], set]:
-    """Highest committed version, the folders that make up the table, and the batches merged so far."""
+    """Highest committed version, the folders that make up the table, and the load times (in microseconds) merged so far."""
     manifest_dir = f"{table_dir}/manifest"
     attempts = [f"{manifest_dir}/{v}/{a}" for v in list_dir(spark, manifest_dir) for a in list_dir(spark, f"{manifest_dir}/{v}")]
     # A manifest without its success marker was cut off while it was written.
@@ -135,9 +135,9 @@ def _committed(spark: SparkSession, table_dir: str) -> tuple[int, list[str], set
     # One manifest attempt per version (the first), in case a version was recorded twice.
     entries: dict[int, tuple] = {}
     merged: dict[int, set] = {}
-    for r in manifest.orderBy("version", "attempt").collect():
+    for r in manifest.withColumn("micros", F.unix_micros("loaded_at")).orderBy("version", "attempt").collect():
         if entries.setdefault(r["version"], (r["attempt"], r["data_dir"], r["whole"]))[0] == r["attempt"]:
-            merged.setdefault(r["version"], set()).add(r["loaded_at"])
+            merged.setdefault(r["version"], set()).add(r["micros"])
     folders: list[str] = []
     for version in sorted(entries):
         _, folder, whole = entries[version]
@@ -161,28 +161,30 @@ def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit:
     folder without a complete manifest entry is an interrupted commit: it is ignored and its
     batches are merged again, so no key appears twice and nothing is overwritten.
 
-    A merged batch is closed: events that are added to it later are not read.
+    A merged batch is closed: events that are added to it later are not read.  Events without
+    a load time belong to no batch.
 
     Returns the table after the last commit.
     """
     spark = events.sparkSession
     version, folders, merged = _committed(spark, table_dir)
     valid = events.where(is_valid()).select(*KEY, "rating", "rated_at", F.col("loaded_at").alias("last_loaded_at"))
-    pending = sorted(
-        r["loaded_at"] for r in events.select("loaded_at").distinct().collect() if r["loaded_at"] not in merged
-    )
+    loads = events.where("loaded_at IS NOT NULL").select(F.unix_micros("loaded_at").alias("micros")).distinct()
+    pending = sorted({r["micros"] for r in loads.collect()} - merged)
     commits = 0
     while pending and (max_commits is None or commits < max_commits):
         chunk, pending = pending[:batches_per_commit], pending[batches_per_commit:]
-        rows = valid.where(F.col("last_loaded_at").isin(chunk))
+        # The range reaches the scan; the list leaves out what is merged already.
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (chunk[0], chunk[-1]))
+        rows = valid.where(F.col("last_loaded_at").between(first, last) & F.unix_micros("last_loaded_at").isin(chunk))
         whole = len(folders) + 1 >= COMPACT_EVERY
         if whole:
             rows = rows.unionByName(_stored(spark, folders))
         version, attempt = version + 1, uuid.uuid4().hex
         data_dir = f"{table_dir}/versions/v={version}/attempt={attempt}"
         _best_of(rows).write.mode("errorifexists").parquet(data_dir)
-        entry = spark.createDataFrame([(b, data_dir, whole) for b in chunk], "loaded_at timestamp, data_dir string, whole boolean")
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/manifest/version={version}/attempt={attempt}")
+        entry = spark.range(0, 1, 1, 1).select(F.explode(F.lit(chunk)).alias("micros"), F.lit(data_dir).alias("data_dir"), F.lit(whole).alias("whole"))
+        entry.withColumn("loaded_at", F.timestamp_micros("micros")).drop("micros").write.mode("errorifexists").parquet(f"{table_dir}/manifest/version={version}/attempt={attempt}")
         folders = [data_dir] if whole else [*folders, data_dir]
         commits += 1
     return _best_of(_stored(spark, folders))
