@@ -145,7 +145,7 @@ def _committed(spark: SparkSession, table_dir: str) -> tuple[int, list[str], set
     return max(entries), folders, set().union(*merged.values())
 
 
-def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit: int = 30,
+def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit: int = 100,
                          max_commits: int | None = None) -> DataFrame:
     """Merge load batches (one per ``loaded_at``) into the table at ``table_dir``, oldest first.
 
@@ -153,8 +153,8 @@ def merge_rating_batches(events: DataFrame, table_dir: str, batches_per_commit:
     an equal one with a higher rating; equal rows keep the earliest ``last_loaded_at``.
 
     A daily run finds one new batch and commits it.  A backlog is merged in commits of at
-    most ``batches_per_commit`` consecutive batches, so a stop costs at most the commit under
-    way; the rule is a total order, so the table is the one that single batches would give.
+    most ``batches_per_commit`` consecutive batches: each commit reads the events once, and a
+    stop costs at most the commit under way; the rule is a total order, so the table is the one that single batches would give.
     A commit writes only the winning rows of its batches into a new folder, then a manifest
     entry that names the folder and the batches.  Readers fold the folders by the same rule,
     and every ``COMPACT_EVERY``-th folder holds the whole table, so that few are read.  A
