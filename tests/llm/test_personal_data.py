@@ -59,3 +59,14 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert spans[500] == [("card", 9, 25)] and fixed[500] == []
     assert spans[502] == [] and spans[503] == [] and spans[None] == [("email", 0, 5)]
     assert pd_.find_personal_data(df.limit(0), "doc_id", "text").count() == 0
+
+
+def test_unseen_identifiers_do_not_count_against_their_context(spark):
+    """Made-up phone numbers: most lack the plus sign of the fixed pattern; years stand elsewhere."""
+    rows = [(i, f"phone +1 212 555 {1000 + i} rings") for i in range(20)]
+    rows += [(100 + i, f"phone 1212556{1000 + i} rings") for i in range(80)]
+    rows += [(200 + i, f"built in {1900 + i % 40} {'abcdefgh'[i // 40]}x there") for i in range(200)] + [(400, "phone 1907 rings")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pd_.find_personal_data(df, "doc_id", "text").collect()}
+    assert all(spans[100 + i] == [("phone", 6, 17)] for i in range(80))
+    assert all(spans[i] == [] for i in range(200, 400))

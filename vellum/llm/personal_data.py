@@ -1,10 +1,13 @@
 """Personal data in texts: fixed patterns, and identifiers learned from their surroundings.
 
 Addresses, cards and phone numbers that match a fixed pattern are seeds.  The words beside
-them become contexts, and contexts and identifiers score each other in turn: a context is as
-good as the share of known identifiers among all that it surrounds, and an identifier as good
-as its contexts.  Identifiers that good contexts surround join the known ones, wherever they
-occur.  Only tokens that look like identifiers enter this graph, not the texts.
+them become contexts, and contexts and identifiers score each other in turn.  What a context
+surrounds speaks for it when it is known, and against it when it is known to be something
+else: another kind, or a token that mostly stands in contexts without seeds.  Unknown tokens
+do neither, so a context may reveal any number of them.  An identifier is as good as its
+contexts, and those that good contexts surround join the known ones, wherever they occur.
+Only tokens that look like identifiers enter this graph; plain words only show how often a
+context stands beside none.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ IDENTIFIER = re.compile(r"(?<![0-9A-Za-z.-])[0-9][0-9A-Za-z.-]{6,63}(?![0-9A-Za-
 
 #: A context counts from this many different known identifiers on.
 LEAST_SEEDS = 5
+#: Known identifiers for each plain word that a context must stand beside at least.
+LEAST_SHARE = 0.01
 #: Least score at which an unseen identifier joins the known ones, and rounds of scoring.
 LEAST_SCORE, ROUNDS = 0.9, 3
 
@@ -70,7 +75,8 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 def contexts(text: str, start: int, end: int) -> list[str]:
     """The words before and after a span, in lower case and without punctuation."""
-    before, after = text[max(0, start - 40) : start].split(), text[end : end + 40].split()
+    before = text[max(0, start - 40) : start].rstrip("([{\"' ").split()
+    after = text[end : end + 40].lstrip(")]}\"',.;:!? ").split()
     words = ("<" + before[-1] if before else "", ">" + after[0] if after else "")
     return [w for w in (re.sub(r"[^\w<>]|\d", "", x).lower() for x in words) if len(w) > 1]
 
@@ -96,23 +102,48 @@ def _scan(text: Column) -> Column:
     return scan(text)
 
 
-def learned_identifiers(tokens: DataFrame, least_seeds: int = LEAST_SEEDS) -> DataFrame:
+def _word_counts(text: Column, df: DataFrame) -> DataFrame:
+    """How often each word occurs, written as in contexts: ``word, n``."""
+    words = df.select(F.explode(F.split(text, r"(?U)\s+")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    plain = F.lower(F.regexp_replace("word", r"(?U)[^\w]|\d", ""))
+    return words.groupBy(plain.alias("word")).agg(F.sum("n").alias("n")).where("word != ''")
+
+
+def learned_identifiers(tokens: DataFrame, words: DataFrame, least_seeds: int = LEAST_SEEDS) -> DataFrame:
     """Identifiers beyond the seeds that contexts give away, as ``token, kind``.
 
     ``tokens`` has a row per occurrence: ``token``, ``kind`` (null where unknown) and its
-    ``contexts``.  A token that seeds show under several kinds counts for each.
+    ``contexts``; ``words`` has the number ``n`` of occurrences of every ``word``.  A token
+    that seeds show under several kinds counts for each.
     """
-    links = checkpoint(tokens.select("token", F.explode("contexts").alias("context")).distinct())
-    seeds = tokens.where("kind IS NOT NULL").select("token", "kind").distinct()
-    sizes = links.groupBy("context").agg(F.count("*").alias("n"))
-    known = checkpoint(seeds)
+    places = tokens.groupBy("token", "contexts").agg(F.count("*").alias("m"))
+    links = checkpoint(places.select("token", F.xxhash64("contexts").alias("place"), "m", F.explode("contexts").alias("context")))
+    seeds = checkpoint(tokens.where("kind IS NOT NULL").select("token", "kind").distinct())
+    seen = seeds.select("token").distinct()
+    # Only contexts beside enough different tokens can tell anything.
+    sizes = links.groupBy("context").agg(F.countDistinct("token").alias("tokens"), F.sum("m").alias("beside")).where(F.col("tokens") >= least_seeds)
+    sizes = sizes.withColumn("word", F.expr("substring(context, 2)")).join(words, "word", "left")
+    sizes = checkpoint(sizes.select("context", F.greatest(F.coalesce("n", F.lit(0)) - F.col("beside"), F.lit(0)).alias("plain")))
+    links = checkpoint(links.join(sizes, "context"))
+    known = seeds
     for _ in range(ROUNDS):
-        good = links.join(known, "token").groupBy("context", "kind").agg(F.count("*").alias("known"))
-        good = good.where(F.col("known") >= least_seeds).join(sizes, "context").select("context", "kind", (F.col("known") / F.col("n")).alias("score"))
-        scores = links.join(good, "context").groupBy("token", "kind").agg((F.sum("score") / F.count("*")).alias("score"))
-        fresh = scores.where(F.col("score") >= LEAST_SCORE).select("token", "kind").join(seeds.select("token").distinct(), "token", "left_anti")
-        known = checkpoint(seeds.union(fresh))
-    return known.join(seeds.select("token").distinct(), "token", "left_anti")
+        beside = links.join(known, "token").groupBy("context", "kind").agg(F.countDistinct("token").alias("known"), F.sum("m").alias("m"), F.first("plain").alias("plain"))
+        beside = checkpoint(beside)
+        telling = beside.where((F.col("known") >= least_seeds) & (F.col("m") >= LEAST_SHARE * F.col("plain")))
+        marked = links.join(telling.select("context", F.lit(1).alias("telling")).distinct(), "context", "left")
+        stands = marked.groupBy("token", "place").agg(F.coalesce(F.max("telling"), F.lit(0)).alias("telling"))
+        others = stands.groupBy("token").agg(F.avg("telling").alias("share")).where("share < 0.5").join(seen, "token", "left_anti").select("token")
+        others = checkpoint(others)
+        against = links.join(others, "token").groupBy("context").agg(F.countDistinct("token").alias("others"))
+        all_known = beside.groupBy("context").agg(F.sum("known").alias("all_known"))
+        good = telling.join(all_known, "context").join(against, "context", "left")
+        good = good.select("context", "kind", (F.col("known") / (F.col("all_known") + F.coalesce("others", F.lit(0)))).alias("score"))
+        scores = links.select("token", "context").distinct().join(good, "context").groupBy("token", "kind").agg(F.avg("score").alias("score"))
+        # An address has letters, every other kind has digits.
+        fits = F.when(F.col("kind") == "email", F.col("token").rlike(r"\p{L}")).otherwise(F.col("token").rlike("[0-9]"))
+        fresh = scores.where((F.col("score") >= LEAST_SCORE) & fits).select("token", "kind")
+        known = checkpoint(seeds.union(fresh.join(seen, "token", "left_anti").join(others, "token", "left_anti")))
+    return known.join(seen, "token", "left_anti")
 
 
 def find_personal_data(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -127,7 +158,7 @@ def find_personal_data(df: DataFrame, id_column: str, text_column: str) -> DataF
     scanned = df.select(F.col(id_column).alias("id"), key.alias("key"), _scan(F.col(text_column)).alias("s"))
     scanned = checkpoint(scanned.select("id", "key", "s.fixed", "s.tokens"))
     tokens = scanned.select("key", F.explode("tokens").alias("t")).select("key", "t.*")
-    learned = learned_identifiers(tokens)
+    learned = learned_identifiers(tokens, _word_counts(F.col(text_column), df))
     more = tokens.where("kind IS NULL").drop("kind").join(learned, "token")
     more = more.groupBy("key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     both = F.concat("fixed", F.coalesce("more", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
