@@ -70,3 +70,30 @@ def test_unseen_identifiers_do_not_count_against_their_context(spark):
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pd_.find_personal_data(df, "doc_id", "text").collect()}
     assert all(spans[100 + i] == [("phone", 6, 17)] for i in range(80))
     assert all(spans[i] == [] for i in range(200, 400))
+
+
+def test_identifiers_of_any_form_are_found(spark):
+    """Made-up addresses and numbers that no fixed pattern matches."""
+    cards = [n for n in (str(4000000000000000 + i) for i in range(400)) if plain_luhn(n)][:20]
+    rows = [(i, f"write to mail u{i}@example.org today") for i in range(20)]
+    rows += [(100 + i, f"my phone +1 212 555 {1000 + i} rings") for i in range(20)]
+    rows += [(200 + i, f"the card {n} expires") for i, n in enumerate(cards)]
+    unseen = {
+        300: ("mail", "jane@localhost", "email"),
+        301: ("mail", "jane(at)example.org", "email"),
+        302: ("phone", "212 555 0143", "phone"),
+        303: ("card", "AB1234567", "card"),
+        304: ("phone", "(212) 555-0144", "phone"),
+    }
+    rows += [(i, f"{word} {token}, thanks") for i, (word, token, _) in unseen.items()] + [(400, "mail the phone card now")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pd_.find_personal_data(df, "doc_id", "text").collect()}
+    for i, (word, token, kind) in unseen.items():
+        start = len(word) + 1
+        assert found[i] == [(kind, start, len(word) + 1 + len(token))], token
+    assert found[400] == []
+
+
+def test_very_long_tokens_take_linear_time():
+    for text in ("a" * 300_000, "1" * 300_000, "1 " * 100_000, "a:" * 100_000, "(a" * 100_000, "1:" * 100_000, "(at)" * 50_000):
+        list(pd_.free_tokens(text, []))

@@ -6,7 +6,7 @@ surrounds speaks for it when it is known, and against it when it is known to be
 else: another kind, or a token that mostly stands in contexts without seeds.  Unknown tokens
 do neither, so a context may reveal any number of them.  An identifier is as good as its
 contexts, and those that good contexts surround join the known ones, wherever they occur.
-Only tokens that look like identifiers enter this graph; plain words only show how often a
+Any token with a digit or an at sign can be an identifier; plain words only show how often a
 context stands beside none.
 """
 
@@ -28,8 +28,15 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Tokens that may be identifiers: they begin with a digit and have seven characters or more.
-IDENTIFIER = re.compile(r"(?<![0-9A-Za-z.-])[0-9][0-9A-Za-z.-]{6,63}(?![0-9A-Za-z.-])")
+#: Tokens that may be identifiers: digit groups with single spaces between them, groups with
+#: colons, and anything else with a digit, an at sign or an "at" in brackets.
+GROUPS = r"(?<![^\s,;:=\"'<>|/`])[(+]?[0-9][0-9().-]*+(?:\x20[(]?[0-9][0-9().-]*+)++(?![^\s,;:=\"'<>|/`!?])"
+COLONS = r"(?<![\w:])[0-9A-Fa-f]*+(?::{1,2}[0-9A-Fa-f]++){2,}+(?![\w:])"
+PLAIN = r"[^\s,;:=\"'<>|/`0-9@(\[{]*+"
+OTHERS = rf"(?<![^\s,;:=\"'<>|/`]){PLAIN}(?:[(\[{{](?!at[)\]}}]){PLAIN})*+[0-9@(\[{{][^\s,;:=\"'<>|/`]*+"
+IDENTIFIER = re.compile(f"{GROUPS}|{COLONS}|{OTHERS}", re.IGNORECASE)
+#: Digits of the longest card number, and characters of the longest e-mail address.
+MOST_DIGITS, MOST_CHARACTERS = 19, 254
 
 #: A context counts from this many different known identifiers on.
 LEAST_SEEDS = 5
@@ -73,6 +80,22 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def free_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of tokens outside the given spans that may be identifiers."""
+    taken = {i for _, start, end in spans for i in range(start, end)}
+    for m in IDENTIFIER.finditer(text):
+        parts = [m.span()]
+        if " " in m[0] and (sum(c.isdigit() for c in m[0]) > MOST_DIGITS or not taken.isdisjoint(range(*m.span()))):
+            parts = [(m.start() + x.start(), m.start() + x.end()) for x in re.finditer("[^ ]+", m[0])]
+        for start, end in parts:
+            token = text[start:end]
+            start, end = start + len(token) - len(token.lstrip(".!?()[]{}*#$&-")), end - len(token) + len(token.rstrip(".!?()[]{}*#$&%-"))
+            # An area code keeps both its brackets.
+            start -= start > 0 and text[start - 1] == "(" and text.find(")", start, end) >= 0 and text.find("(", start, end) < 0
+            if 0 < end - start <= MOST_CHARACTERS and taken.isdisjoint(range(start, end)):
+                yield start, end
+
+
 def contexts(text: str, start: int, end: int) -> list[str]:
     """The words before and after a span, in lower case and without punctuation."""
     before = text[max(0, start - 40) : start].rstrip("([{\"' ").split()
@@ -92,8 +115,7 @@ def _scan(text: Column) -> Column:
             fixed, tokens = [], []
             for t in texts:
                 spans = fixed_spans(t) if t else []
-                taken = {i for _, start, end in spans for i in range(start, end)}
-                free = [(None, *m.span()) for m in IDENTIFIER.finditer(t or "") if taken.isdisjoint(range(*m.span()))]
+                free = [(None, *span) for span in free_tokens(t or "", spans)]
                 name = ("kind", "start", "end")
                 fixed.append([dict(zip(name, s)) for s in spans])
                 tokens.append([dict(zip(name, s)) | {"token": t[s[1] : s[2]], "contexts": contexts(t, *s[1:])} for s in spans + free])
