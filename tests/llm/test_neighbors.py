@@ -43,3 +43,12 @@ def test_all_buckets_give_the_exact_answer_over_odd_rows(spark):
     assert {r.query_id for r in found} == set(range(8))
     assert neighbors.nearest(df.limit(0), df, "vec_id", "embedding").count() == 0
     assert neighbors.nearest(df, df.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_blocks_of_queries_are_stored_one_by_one(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbors, "QUERY_BLOCK", 3)
+    df = spark.createDataFrame([(i, [float(i), 1.0, -2.0]) for i in range(8)], "vec_id long, embedding array<double>")
+    found = neighbors.nearest(df, df, "vec_id", "embedding", k=4, probes=8)
+    found.explain()
+    assert "MapInPandas" not in capsys.readouterr().out
+    assert found.count() == 32

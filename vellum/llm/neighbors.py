@@ -6,18 +6,22 @@ axes near it in every table; the vectors found there are compared exactly.
 
 The queries are a stated set.  Blocks of them, with the buckets they look into, go to all
 tasks, which hash and compare the vectors where they lie, so no vector and no candidate pair
-is shuffled and a bucket of any size does no harm.
+is shuffled and a bucket of any size does no harm.  What a block finds is stored before the next
+one is read, so a single block is held at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.session import checkpoint
+
 #: Queries that tasks compare with all vectors at a time.
 QUERY_BLOCK = 4096
 #: Vectors that a task compares with a block at a time.
@@ -73,20 +77,24 @@ def nearest(
         F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0), F.lit(False)
     )
     pick = lambda df: df.where(usable).select(F.col(id_column).cast("long").alias("id"), vector.alias("v"))
-    found, block = None, []
+    found, block = [], []
 
     def search(block: list) -> DataFrame:
         shared = spark.sparkContext.broadcast([(width, [r for r in block if len(r["v"]) == width]) for width in {len(r["v"]) for r in block}])
-        return pick(vectors).mapInPandas(lambda rows: _search(rows, shared.value, k, tables, probes, seed), "query_id long, id long, score double")
+        rows = pick(vectors).mapInPandas(lambda rows: _search(rows, shared.value, k, tables, probes, seed), "query_id long, id long, score double")
+        stored = checkpoint(rows)
+        shared.destroy()
+        return stored
 
     for row in pick(queries).distinct().toLocalIterator():
         block.append(row)
         if len(block) == QUERY_BLOCK:
-            found, block = search(block) if found is None else found.union(search(block)), []
-    if block or found is None:
-        found = search(block) if found is None else found.union(search(block))
+            found.append(search(block))
+            block = []
+    if block or not found:
+        found.append(search(block))
     order = Window.partitionBy("query_id").orderBy("score", "id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = reduce(DataFrame.union, found).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score")
 
 
