@@ -52,3 +52,13 @@ def test_blocks_of_queries_are_stored_one_by_one(spark, monkeypatch, capsys):
     found.explain()
     assert "MapInPandas" not in capsys.readouterr().out
     assert found.count() == 32
+
+
+def test_small_tables_give_all_vectors(spark):
+    rng = np.random.default_rng(3)
+    data = [(i, rng.normal(size=64)) for i in range(11)]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in data], "vec_id long, embedding array<double>")
+    found = neighbors.nearest(df, df, "vec_id", "embedding").collect()
+    for query in data:
+        got = [r.id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query[0]]
+        assert got == [i for _, i in brute(data, query, 10)]

@@ -7,7 +7,8 @@ axes near it in every table; the vectors found there are compared exactly.
 The queries are a stated set.  Blocks of them, with the buckets they look into, go to all
 tasks, which hash and compare the vectors where they lie, so no vector and no candidate pair
 is shuffled and a bucket of any size does no harm.  What a block finds is stored before the next
-one is read, so a single block is held at a time.
+one is read, so a single block is held at a time.  Queries that find too few vectors in their
+buckets are compared with all.
 """
 
 from __future__ import annotations
@@ -67,9 +68,10 @@ def nearest(
 
     ``queries`` has the columns of ``vectors``; a query never finds rows of its own id.
     Returns ``query_id, rank, id, score``: the distance in double precision, ties to the
-    smaller id.  Rows without an id, and vectors that are null, zero or hold a null or a
-    number that is not finite, take no part; nor do vectors whose width is not the query's.
-    Repeated rows are found once.
+    smaller id.  A query has fewer than ``k`` rows only where fewer vectors exist.  Rows
+    without an id, and vectors that are null, zero or hold a null or a number that is not
+    finite, take no part; nor do vectors whose width is not the query's.  Repeated rows are
+    found once.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column).cast("array<double>")
@@ -79,12 +81,16 @@ def nearest(
     pick = lambda df: df.where(usable).select(F.col(id_column).cast("long").alias("id"), vector.alias("v"))
     found, block = [], []
 
-    def search(block: list) -> DataFrame:
+    def search(block: list, everywhere: bool = False) -> DataFrame:
         shared = spark.sparkContext.broadcast([(width, [r for r in block if len(r["v"]) == width]) for width in {len(r["v"]) for r in block}])
-        rows = pick(vectors).mapInPandas(lambda rows: _search(rows, shared.value, k, tables, probes, seed), "query_id long, id long, score double")
+        rows = pick(vectors).mapInPandas(lambda rows: _search(rows, shared.value, k, 0 if everywhere else tables, probes, seed), "query_id long, id long, score double")
         stored = checkpoint(rows)
         shared.destroy()
-        return stored
+        if everywhere:
+            return stored
+        full = {r["query_id"] for r in stored.distinct().groupBy("query_id").count().where(F.col("count") >= k).collect()}
+        short = [r for r in block if r["id"] not in full]
+        return stored.union(search(short, everywhere=True)) if short else stored
 
     for row in pick(queries).distinct().toLocalIterator():
         block.append(row)
@@ -99,7 +105,7 @@ def nearest(
 
 
 def _search(batches: Iterator[pd.DataFrame], blocks: list, k: int, tables: int, probes: int, seed: int) -> Iterator[pd.DataFrame]:
-    """For each query of the blocks, the best candidates of each batch."""
+    """For each query of the blocks, the best candidates of each batch; without tables, all vectors are candidates."""
     prepared = []
     for width, rows in blocks:
         ids, queries = np.array([r["id"] for r in rows]), np.array([r["v"] for r in rows], dtype=np.float64)
@@ -116,7 +122,7 @@ def _search(batches: Iterator[pd.DataFrame], blocks: list, k: int, tables: int,
             for start in range(0, len(same), ROW_BLOCK):
                 part = same.iloc[start : start + ROW_BLOCK]
                 found, rows = part["id"].to_numpy(), np.stack(part["v"].to_numpy()).astype(np.float64)
-                candidates = np.zeros((len(rows), len(ids)), dtype=bool)
+                candidates = np.full((len(rows), len(ids)), tables == 0)
                 for t in range(tables):
                     candidates |= looks[t][hashes.buckets(rows, t)[:, 0]]
                 candidates &= found[:, None] != ids[None, :]
