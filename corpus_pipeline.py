@@ -29,9 +29,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document of smallest id of every group of near duplicates.
+
+    Rows without an id, and rows that share one, are documents of their own: a group keeps a
+    row without an id only if it has no other, and one of the rows that share the smallest id.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    # Stored, since the numbers could differ if they were computed again.
+    rows = write_table(docs.withColumn("row", row), job_dir(spark, "numbered_documents", sf_dir))
+    groups = simhash.near_duplicates(rows, "row", "text", shingle_words=3, max_bits=2)
+    kept = groups.where("row.number = component_id.number").select("row.number")
+    return rows.withColumn("number", F.col("row.number")).join(kept, "number", "left_semi").select(*docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
