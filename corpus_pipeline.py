@@ -43,11 +43,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of a mixture of 80 % of the words, balanced by language and source."""
-    sized = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORDS)).cast("long"))
+    """Documents of a mixture of 80 % of the words, balanced by domain, language and source.
+
+    Documents with cells between bars are the domain ``tables``, all others ``prose``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    sized = docs.withColumn("n_words", F.regexp_count(text, F.lit(WORDS)).cast("long"))
+    sized = sized.withColumn("domain", F.when(F.contains(text, F.lit(" | ")), "tables").otherwise("prose"))
     budget = (sized.agg(F.sum("n_words")).first()[0] or 0) * 4 // 5
-    weights = {path[1:]: weight for path, weight in MIXTURE.items() if len(path) > 1}
-    return mixing.mix(sized, "doc_id", F.col("n_words"), ["lang", "source"], weights, budget, seed=7).select(*docs.columns)
+    return mixing.mix(sized, "doc_id", F.col("n_words"), ["domain", "lang", "source"], MIXTURE, budget, seed=7).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
