@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import language_model, mixing, neighbors, quality, simhash, tokens, warc
+from vellum.llm import language_model, licenses, mixing, neighbors, quality, repetition, simhash, tokens, warc, whitening
 from vellum.llm.line_dedup import drop_repeated_lines
 from vellum.llm.personal_data import KINDS, find_personal_data
 from vellum.session import checkpoint, job_dir, read_table
@@ -132,3 +132,64 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     vectors = read_table(spark, source, "embeddings")
     found = neighbors.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), "vec_id", "embedding", k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+#: Phrases that name a family of licenses, next to the wording of single licenses.
+LICENSE_FAMILIES = {"mit": ["mit license"], "apache": ["apache license"], "gpl": ["general public license"]}
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """License families named in every document, and the licenses whose notice or text it holds."""
+    found = licenses.find_licenses(F.col("text"), LICENSE_FAMILIES | licenses.LICENSES)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    named = F.filter("found.places", lambda x: x["label"].isin(*LICENSE_FAMILIES))
+    starts = F.transform("named", lambda x: x["start"])
+    documents = read_table(spark, source, "documents").select("doc_id", found.alias("found")).withColumn("named", named)
+    return documents.select(
+        "doc_id",
+        "found.n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(F.col("named")).alias("base_labels"),
+        labels(F.col("found.places")).alias("labels"),
+        "found.score",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding on the up to 16 main components, whitened, a row for each component."""
+    vectors = read_table(spark, source, "embeddings")
+    model = whitening.fit_whitening(vectors, "embedding", components=16, scale=64)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    placed = vectors.select("vec_id", model.apply(F.col("embedding")).alias("at")).select("vec_id", "at.deviation", F.posexplode("at.whitened").alias("i", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained.tolist()), F.col("i") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def word_repetitions(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in a table of ``doc_id, text``: their number, the longest, and digests of all runs and of what is left."""
+    found = documents.select("doc_id", repetition.find_runs(F.col("text"), min_words=12).alias("found")).select("doc_id", "found.*")
+    # The greatest struct is the longest run with, on ties, the smallest start and then period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    longest = found.withColumn("longest", longest)
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
