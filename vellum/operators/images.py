@@ -1,10 +1,9 @@
 """Image decoding, gray conversion and nearest-neighbour resizing as distributed jobs.
 
-Files arrive as rows (``file_path, content``).  Each Arrow batch of rows is decoded in a
-Python worker with NumPy and only the small results (shape, gray thumbnails, pixel
-vectors) go back to the JVM.  Decoding handles 8-bit, non-interlaced PNG (gray, gray with
-alpha, RGB, RGBA); anything else, including cut-off files and non-image files, is
-reported as undecodable.
+Spark's image source decodes files, so files that arrive as rows (``file_path, content``) are
+first written into a shared folder, one file for each picture.  The source reads PNG of any
+palette or interlacing, JPEG, GIF and BMP.  Only small results (shape, gray thumbnails, pixel
+vectors) leave the tasks that hold the pixels.
 
 Gray value of a color pixel: ``(77 R + 150 G + 29 B + 128) // 256`` (alpha ignored); gray
 pixels pass through.  Resizing to ``n x n`` takes source row ``floor((i + 0.5) H / n)``
@@ -13,101 +12,54 @@ and column ``floor((j + 0.5) W / n)``, ignoring the aspect ratio.
 
 from __future__ import annotations
 
-import sys
-import zlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Ship this module's decoding helpers to Python workers by value, so executors need no
-# installed copy of the package to run them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# PNG color type -> samples per pixel (8-bit depth only).
-CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
-
-
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
-def _unfilter_row(kind: int, row: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    if kind == 0:
-        return row
-    if kind == 1:  # Sub: running sum of each channel along the row, modulo 256
-        per = row.reshape(-1, bpp).astype(np.int64)
-        return (np.cumsum(per, axis=0) % 256).astype(np.uint8).reshape(-1)
-    if kind == 2:  # Up
-        return ((row.astype(np.int64) + prev) % 256).astype(np.uint8)
-    # Each byte depends on the one before it; plain integers are faster here than array items.
-    out, up = row.tolist(), prev.tolist()
-    for i, above in enumerate(up):
-        left, corner = (out[i - bpp], up[i - bpp]) if i >= bpp else (0, 0)
-        guess = (left + above) >> 1 if kind == 3 else _paeth(left, above, corner)  # Average, or Paeth
-        out[i] = (out[i] + guess) & 255
-    return np.array(out, dtype=np.uint8)
-
-
-def decode_png(data: bytes) -> np.ndarray | None:
-    """Pixels as ``uint8[H, W, C]``, or None when ``data`` is not a complete supported PNG."""
-    if data is None or not data.startswith(PNG_SIGNATURE):
-        return None
-    pos, header, idat, ended = 8, None, [], False
-    while pos + 8 <= len(data):
-        length = int.from_bytes(data[pos : pos + 4], "big")
-        kind = data[pos + 4 : pos + 8]
-        if pos + 12 + length > len(data):
-            return None
-        body = data[pos + 8 : pos + 8 + length]
-        if kind == b"IHDR":
-            header = body
-        elif kind == b"IDAT":
-            idat.append(body)
-        elif kind == b"IEND":
-            ended = True
-            break
-        pos += 12 + length
-    if not ended or header is None or len(header) != 13 or not idat:
-        return None
-    width, height = int.from_bytes(header[0:4], "big"), int.from_bytes(header[4:8], "big")
-    depth, color, interlace = header[8], header[9], header[12]
-    if depth != 8 or interlace != 0 or color not in CHANNELS or width == 0 or height == 0:
-        return None
-    bpp = CHANNELS[color]
-    stride = width * bpp
-    try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error:
-        return None
-    if len(raw) != height * (stride + 1):
-        return None
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    out = np.empty((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        kind = int(rows[y, 0])
-        if kind > 4:
-            return None
-        prev = _unfilter_row(kind, rows[y, 1:], prev, bpp)
-        out[y] = prev
-    return out.reshape(height, width, bpp)
+PNG = bytes.fromhex("89504E470D0A1A0A")
+PNG_END = bytes.fromhex("0000000049454E44AE426082")
+JPEG, JPEG_END = bytes.fromhex("FFD8FF"), bytes.fromhex("FFD9")
+
+
+def complete_image(content: Column) -> Column:
+    """Whether the bytes begin as an image file and are not cut off.
+
+    Many decoders show the upper part of a cut-off JPEG file, so its end marker is asked for.
+    PNG files of 16-bit gray do not count: the image source keeps their low bytes only.
+    """
+    depth_and_kind = F.hex(F.substring(content, 25, 2))
+    png = F.contains(content, F.lit(PNG_END)) & ~depth_and_kind.isin("1000", "1004")
+    return F.coalesce(
+        F.when(F.startswith(content, F.lit(PNG)), png)
+        .when(F.startswith(content, F.lit(JPEG)), F.endswith(content, F.lit(JPEG_END)))
+        .otherwise(F.startswith(content, F.lit(b"GIF8")) | F.startswith(content, F.lit(b"BM"))),
+        F.lit(False),
+    )
+
+
+def read_images(spark: SparkSession, folder: str) -> DataFrame:
+    """``picture, height, width, n_channels, data`` of the pictures that :func:`write_pictures` stored."""
+    images = spark.read.format("image").option("dropInvalid", True).load(folder)
+    picture = F.col("picture") if "picture" in images.columns else F.lit(None).cast("string")  # an empty folder
+    return images.select(picture.alias("picture"), "image.height", "image.width", F.col("image.nChannels").alias("n_channels"), "image.data")
+
+
+def write_pictures(pictures: DataFrame, folder: str) -> None:
+    """Write ``picture, content`` rows as files ``<folder>/picture=<name>/...``.
+
+    The text writer puts bytes out as they are; the line end it adds stands after the image.
+    """
+    rows = pictures.select("picture", F.col("content").cast("string").alias("value"))
+    rows.write.mode("errorifexists").partitionBy("picture").text(folder)
 
 
 def to_gray(pixels: np.ndarray) -> np.ndarray:
-    """8-bit gray: color through the integer luma formula, gray channels unchanged."""
+    """8-bit gray of ``H x W x C`` pixels in the order blue, green, red; gray channels unchanged."""
     if pixels.shape[2] <= 2:
         return pixels[:, :, 0]
     p = pixels.astype(np.int32)
-    return ((77 * p[:, :, 0] + 150 * p[:, :, 1] + 29 * p[:, :, 2] + 128) >> 8).astype(np.uint8)
+    return ((77 * p[:, :, 2] + 150 * p[:, :, 1] + 29 * p[:, :, 0] + 128) >> 8).astype(np.uint8)
 
 
 def resize_nearest(gray: np.ndarray, size: int) -> np.ndarray:
@@ -118,44 +70,48 @@ def resize_nearest(gray: np.ndarray, size: int) -> np.ndarray:
     return gray[np.ix_(rows, cols)]
 
 
-def _decoder(vector_size: int | None, thumb_size: int | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = {"file_path": [], "height": [], "width": [], "channels": [], "vector": [], "thumbnail": []}
-            for path, content in zip(batch["file_path"], batch["content"]):
-                px = decode_png(bytes(content) if content is not None else None)
-                out["file_path"].append(path)
-                if px is None:
-                    out["height"].append(None)
-                    out["width"].append(None)
-                    out["channels"].append(None)
-                    out["vector"].append(None)
-                    out["thumbnail"].append(None)
-                    continue
-                h, w, c = px.shape
-                out["height"].append(h)
-                out["width"].append(w)
-                out["channels"].append(c)
-                gray = to_gray(px) if (vector_size or thumb_size) else None
-                out["vector"].append(resize_nearest(gray, vector_size).astype(np.float64).ravel() if vector_size else None)
-                out["thumbnail"].append(resize_nearest(gray, thumb_size).tobytes() if thumb_size else None)
-            yield pd.DataFrame(out).astype({"height": "Int32", "width": "Int32", "channels": "Int32"})
-
-    return run
-
-
-DECODED_SCHEMA = "file_path string, height int, width int, channels int, vector array<double>, thumbnail binary"
-
-
-def decode_images(files: DataFrame, vector_size: int | None = None, thumb_size: int | None = None) -> DataFrame:
-    """Decode every ``file_path, content`` row.
-
-    Returns ``file_path, height, width, channels, vector, thumbnail``; undecodable files
-    keep their row with null shape.  ``vector`` holds the ``vector_size``-square gray
-    image as doubles (row-major) and ``thumbnail`` the ``thumb_size``-square gray bytes,
-    each only when asked for.
+def gray_square(size: int) -> Column:
+    """The ``size``-square gray bytes of rows of :func:`read_images`."""
+
+    @F.pandas_udf("binary")
+    def convert(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+        pixels = (np.frombuffer(x, np.uint8).reshape(h, w, c) for h, w, c, x in zip(height, width, channels, data))
+        return pd.Series([resize_nearest(to_gray(p), size).tobytes() for p in pixels], dtype=object)
+
+    return convert("height", "width", "n_channels", "data")
+
+
+def as_vector(gray: Column) -> Column:
+    """Gray bytes as an array of doubles."""
+
+    @F.pandas_udf("array<double>")
+    def convert(pixels: pd.Series) -> pd.Series:
+        return pixels.map(lambda x: None if x is None else np.frombuffer(x, np.uint8).astype(np.float64))
+
+    return convert(gray)
+
+
+def decode_images(files: DataFrame, folder: str, size: int | None = None) -> DataFrame:
+    """Decode every ``file_path, content`` row; ``folder`` is a new shared folder for the pictures.
+
+    Returns ``file_path, height, width, channels`` and, with a ``size``, ``gray``: the
+    ``size``-square gray bytes, row by row.  Files that are cut off or no image keep their
+    row with nulls.  Channels: 1 gray, 2 gray with alpha, 3 color, 4 color with alpha.
     """
-    return files.select("file_path", "content").mapInPandas(_decoder(vector_size, thumb_size), DECODED_SCHEMA)
+    # Paths may be longer than a folder name; the leading letter keeps the digest a string.
+    named = files.withColumn("picture", F.concat(F.lit("p"), F.sha2("file_path", 256)))
+    write_pictures(named.where(complete_image(F.col("content"))), folder)
+    shapes = read_images(files.sparkSession, folder).select(
+        "picture", "height", "width", "n_channels", *([gray_square(size).alias("gray")] if size else [])
+    )
+    # The decoder tells gray with alpha and gray of few bits apart from other pictures only in part.
+    kind = F.when(F.startswith("content", F.lit(PNG)), F.hex(F.substring("content", 26, 1)))
+    channels = F.when(F.col("height").isNotNull(), F.when(F.col("kind") == "00", 1).when(F.col("kind") == "04", 2).otherwise(F.col("n_channels")))
+    return (
+        named.select("file_path", "picture", kind.alias("kind"))
+        .join(shapes, "picture", "left")
+        .select("file_path", "height", "width", channels.alias("channels"), *(["gray"] if size else []))
+    )
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

@@ -45,25 +45,23 @@ def scan_face_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def decode_face_images(spark: SparkSession, source: str) -> DataFrame:
-    """Shapes of every decodable image; writes the rejected files (``file_path, size_bytes``)."""
-    files = _files(spark, source)
-    out = job_dir(spark, "decode_face_images", source)
-    decoded = write_table(img.decode_images(files).select("file_path", "height", "width", "channels"), f"{out}/decoded")
+def _decoded(files: DataFrame, out: str, size: int | None = None) -> DataFrame:
+    """Decode files once into ``<out>/decoded``, list the others in ``<out>/rejected``, return the pictures."""
+    decoded = write_table(img.decode_images(files, f"{out}/pictures", size), f"{out}/decoded")
     rejected = img.undecodable(decoded).join(files.select("file_path", "size_bytes"), "file_path")
     write_table(rejected.select("file_path", "size_bytes"), f"{out}/rejected")
     return img.decodable(decoded)
 
 
+def decode_face_images(spark: SparkSession, source: str) -> DataFrame:
+    """Shapes of every decodable image; writes the rejected files (``file_path, size_bytes``)."""
+    return _decoded(_files(spark, source), job_dir(spark, "decode_face_images", source))
+
+
 def _pixel_vectors(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Decode once, write ``file_path, features`` of decodable images and the rejected list under ``out``."""
-    files = _files(spark, source)
-    decoded = write_table(img.decode_images(files, vector_size=VECTOR_SIZE), f"{out}/decoded")
-    rejected = img.undecodable(decoded).join(files.select("file_path", "size_bytes"), "file_path")
-    write_table(rejected.select("file_path", "size_bytes"), f"{out}/rejected")
-    return write_table(
-        img.decodable(decoded).select("file_path", F.col("vector").alias("features")), f"{out}/pixel_vectors"
-    )
+    pictures = _decoded(_files(spark, source), out, VECTOR_SIZE)
+    return write_table(pictures.select("file_path", img.as_vector(F.col("gray")).alias("features")), f"{out}/pixel_vectors")
 
 
 def face_pixel_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -73,11 +71,11 @@ def face_pixel_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 def write_face_thumbnails(spark: SparkSession, source: str) -> DataFrame:
     """100x100 gray thumbnails of every decodable image, written as a table."""
-    decoded = img.decodable(img.decode_images(_files(spark, source), thumb_size=THUMB_SIZE))
-    thumbs = decoded.select(
-        "file_path", F.lit(THUMB_SIZE).alias("height"), F.lit(THUMB_SIZE).alias("width"), F.col("thumbnail").alias("pixels")
+    out = job_dir(spark, "write_face_thumbnails", source)
+    thumbs = _decoded(_files(spark, source), out, THUMB_SIZE).select(
+        "file_path", F.lit(THUMB_SIZE).alias("height"), F.lit(THUMB_SIZE).alias("width"), F.col("gray").alias("pixels")
     )
-    return write_table(thumbs, f"{job_dir(spark, 'write_face_thumbnails', source)}/thumbnails")
+    return write_table(thumbs, f"{out}/thumbnails")
 
 
 def center_face_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -131,9 +129,7 @@ def match_faces(spark: SparkSession, source: str) -> DataFrame:
     """For every picture the nearest different picture by principal components, and whether it shows the same person.
 
     Files with equal content share one row in the search, so a picture never matches its
-    copy.  The nearest ``c`` of ``p`` has the largest ``p . c - |c|^2 / 2``, which makes the
-    search a top-1 by dot product over bounded blocks; it compares all distinct pictures.
-    Without another picture the match is null.
+    copy.  Without another picture the match is null.
     """
     out = job_dir(spark, "match_faces", source)
     centered = write_table(feat.center(_pixel_vectors(spark, source, out)), f"{out}/centered")
@@ -143,9 +139,8 @@ def match_faces(spark: SparkSession, source: str) -> DataFrame:
     pictures = files.groupBy("digest").agg(F.min("file_path").alias("path"), F.min_by("projection", "file_path").alias("at"))
     pictures = write_table(pictures.withColumn("id", F.monotonically_increasing_id()), f"{out}/pictures")
 
-    queries = pictures.select("id", F.concat("at", F.array(F.lit(1.0))).alias("features"))
-    candidates = pictures.select("id", F.concat("at", F.array(dot("at", "at") / -2.0)).alias("features"))
-    nearest = top_k_by_dot(queries, candidates, k=1, exclude_self=True).select(F.col("qid").alias("id"), F.col("cid").alias("match_id"))
+    points = pictures.select("id", F.col("at").alias("features"))
+    nearest = nearest_by_distance(points, points, exclude_self=True)
     other = pictures.select(F.col("id").alias("match_id"), F.col("path").alias("match_path"), F.col("at").alias("match_at"))
     matched = pictures.join(nearest, "id").join(other, "match_id").select(
         "digest", "match_path", F.sqrt(sq_distance(F.col("at"), F.col("match_at"))).alias("distance")
@@ -156,3 +151,47 @@ def match_faces(spark: SparkSession, source: str) -> DataFrame:
         F.when(F.col("match_path").isNotNull(), person.eqNullSafe(match_person)).alias("same_person"),
     )
     return write_table(result, f"{out}/matches")
+
+
+def name_people_in_photos(spark: SparkSession, source: str) -> DataFrame:
+    """Which known person each new photo shows, whatever image format the photo has.
+
+    A person's position is the mean of the component values of all their face pictures, and
+    a photo shows the person of the nearest position.  Photos are compared on the faces' mean
+    and components, so they do not influence each other.  Writes the rejected photo files.
+    Returns ``file_path, height, width, person, distance``; the last two are null where no
+    person is known.
+    """
+    out = job_dir(spark, "name_people_in_photos", source)
+    faces = _pixel_vectors(spark, source, f"{out}/faces")
+    photos = _decoded(read_table(spark, source, "photo_files"), f"{out}/photos", VECTOR_SIZE)
+    photos = photos.select("file_path", "height", "width", img.as_vector(F.col("gray")).alias("features"))
+    if faces.isEmpty():
+        nobody = photos.select("file_path", "height", "width", F.lit(None).cast("string").alias("person"), F.lit(None).cast("double").alias("distance"))
+        return write_table(nobody, f"{out}/named")
+    mean = feat.summarize(faces, metrics=("mean",))["mean"]
+    comps = dec.principal_components(feat.center(faces), N_COMPONENTS)
+    placed = dec.project(faces, comps, "file_path", mean=mean).withColumn("person", _person("file_path")).where("person is not null")
+    means = [F.avg(F.col("projection")[i]) for i in range(comps.k)]
+    people = placed.groupBy("person").agg(F.array(*means).cast("array<double>").alias("center"))
+    people = write_table(people.withColumn("id", F.monotonically_increasing_id()), f"{out}/people")
+    at = dec.project(photos, comps, "file_path", mean=mean).withColumn("id", F.monotonically_increasing_id())
+    at = write_table(at, f"{out}/photo_positions")
+
+    nearest = nearest_by_distance(at.select("id", F.col("projection").alias("features")), people.select("id", F.col("center").alias("features")))
+    named = nearest.join(at, "id").join(people.select(F.col("id").alias("match_id"), "person", "center"), "match_id").select(
+        "file_path", "person", F.sqrt(sq_distance(F.col("projection"), F.col("center"))).alias("distance")
+    )
+    result = photos.select("file_path", "height", "width").join(named, "file_path", "left")
+    return write_table(result, f"{out}/named")
+
+
+def nearest_by_distance(queries: DataFrame, candidates: DataFrame, exclude_self: bool = False) -> DataFrame:
+    """``id, match_id``: the nearest candidate of every query, both tables of ``id, features``.
+
+    The nearest ``c`` of ``p`` has the largest ``p . c - |c|^2 / 2``, which makes the search
+    a top-1 by dot product over bounded blocks.
+    """
+    longer = queries.select("id", F.concat("features", F.array(F.lit(1.0))).alias("features"))
+    halved = candidates.select("id", F.concat("features", F.array(dot("features", "features") / -2.0)).alias("features"))
+    return top_k_by_dot(longer, halved, k=1, exclude_self=exclude_self).select(F.col("qid").alias("id"), F.col("cid").alias("match_id"))
