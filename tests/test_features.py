@@ -42,14 +42,22 @@ def test_column_summary_single_row_variance_is_null(spark):
 
 
 def test_one_hot_full_block_and_unseen_category(spark):
+    known = feat.category_numbering(spark.createDataFrame([("a",), ("b",), ("c",)], "category string"))
     df = spark.createDataFrame([([0.5], "b"), ([1.0], "zzz")], "features array<double>, category string")
-    mapping = {"a": 0, "b": 1, "c": 2}
-    out = df.select(feat.one_hot_append(F.col("features"), F.col("category"), mapping).alias("f")).collect()
-    assert out[0]["f"] == [0.5, 0.0, 1.0, 0.0]
-    assert out[1]["f"] == [1.0, 0.0, 0.0, 0.0]
+    hot = feat.one_hot_append(F.col("features"), F.col("category_index"), 3)
+    out = {r["category"]: r["f"] for r in feat.index_categories(df, known).withColumn("f", hot).collect()}
+    assert out == {"b": [0.5, 0.0, 1.0, 0.0], "zzz": [1.0, 0.0, 0.0, 0.0]}
 
 
 def test_category_numbering_orders_by_bytes(spark):
     df = spark.createDataFrame([("b",), ("B",), ("?",), ("b",), ("é",)], "category string")
     rows = {r["category"]: (r["category_index"], r["n_records"]) for r in feat.category_numbering(df).collect()}
     assert rows == {"?": (0, 1), "B": (1, 1), "b": (2, 2), "é": (3, 1)}
+
+
+def test_many_categories_are_numbered_in_order(spark):
+    df = spark.range(200_000).selectExpr("concat('c', id) AS category").union(spark.range(3).selectExpr("'c7'"))
+    numbered = feat.category_numbering(df).collect()
+    names = [r.category for r in sorted(numbered, key=lambda r: r.category_index)]
+    assert names == sorted(f"c{i}" for i in range(200_000))
+    assert [r.category_index for r in numbered if r.n_records == 4] == [names.index("c7")]

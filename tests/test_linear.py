@@ -1,7 +1,11 @@
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from vellum.operators.linear import LinearSpec, train_linear
+from vellum.operators.features import one_hot_append, standardize
+from vellum.operators.linear import LinearSpec, margin, train_linear, train_with_category
 
 
 def numpy_descent(x, y, spec):
@@ -66,3 +70,25 @@ def test_lockstep_grid_equals_separate_runs(data):
 def test_empty_input_gives_zero_weights(spark):
     df = spark.createDataFrame([], "features array<double>, label double")
     assert train_linear(df, [LinearSpec()]) == [[]]
+
+
+@pytest.mark.parametrize("penalty", ["none", "l2", "l1"])
+def test_category_training_equals_dense_rows(spark, penalty):
+    rng = random.Random(3)
+    rows = [([rng.random(), rng.gauss(2, 3)], rng.choice([0, 0, 0, 1, 2, None]), float(rng.random() < 0.4)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "features array<double>, category_index int, label double")
+    spec = LinearSpec("logistic", 1.0, 10, penalty, 0.01)
+    model = train_with_category(df, spec, 4)
+    dense = standardize(df.withColumn("features", one_hot_append(F.col("features"), F.col("category_index"), 4)))
+    (w,) = train_linear(dense, [spec])
+    want = sorted(r[0] for r in dense.select(margin(F.col("features"), w)).collect())
+    got = sorted(r["margin"] for r in model.with_margin(df).collect())
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_a_million_categories_train(spark):
+    """Made-up records whose label follows from their category alone."""
+    df = spark.range(1_000_000).selectExpr("array(1.0D * (id % 7)) AS features", "CAST(id AS int) AS category_index", "1.0D * (id % 2) AS label")
+    model = train_with_category(df, LinearSpec("logistic", 1000.0, 2), 1_000_000)
+    right = model.with_margin(df).where((F.col("margin") > 0) == (F.col("label") > 0)).count()
+    assert right > 990_000

@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One-hot blocks wider than this are not a category feature; refuse to inline them.
-MAX_CATEGORIES = 100_000
+from vellum.session import broadcast_if_small, number_rows
+
+# Category tables up to this many rows are sent to all tasks (some 50 bytes each).
+BROADCAST_CATEGORIES = 1_000_000
 # Vectors wider than this are scaled by Spark's vector scaler instead of inlined constants.
 WIDE = 64
 
@@ -133,30 +135,20 @@ def center(df: DataFrame, col: str = "features") -> DataFrame:
 def category_numbering(records: DataFrame, col: str = "category") -> DataFrame:
     """``category, category_index, n_records``: distinct values numbered from 0 by their UTF-8 bytes.
 
-    Spark orders strings by their UTF-8 bytes, so a plain sort gives the stable order.
-    The window runs over the aggregated distinct values only.
+    Spark orders strings by their UTF-8 bytes, so their order gives stable numbers.
     """
-    counts = records.groupBy(col).agg(F.count(F.lit(1)).alias("n_records"))
-    return counts.select(
-        col,
-        (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias("category_index"),
-        "n_records",
-    )
+    numbered = number_rows(records.groupBy(col).agg(F.count(F.lit(1)).alias("n_records")), col)
+    return numbered.select(col, F.col("number").cast("int").alias("category_index"), "n_records")
 
 
-def category_map(numbering: DataFrame, col: str = "category") -> dict[str, int]:
-    """The numbering collected as a dictionary, size-checked."""
-    rows = numbering.select(col, "category_index").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories")
-    return {r[col]: int(r["category_index"]) for r in rows}
+def index_categories(df: DataFrame, numbering: DataFrame, col: str = "category") -> DataFrame:
+    """``df`` plus ``category_index`` from :func:`category_numbering`, null for unknown categories."""
+    return df.join(broadcast_if_small(numbering.select(col, "category_index"), BROADCAST_CATEGORIES), col, "left")
 
 
-def one_hot_append(features: Column, category: Column, mapping: dict[str, int]) -> Column:
-    """Numeric features followed by a full 1-of-k block (no level dropped); unseen categories give zeros."""
-    k = len(mapping)
+def one_hot_append(features: Column, index: Column, k: int) -> Column:
+    """Numeric features followed by a full 1-of-``k`` block (no level dropped); a null index gives zeros."""
     if k == 0:
         return features
-    index = F.try_element_at(F.create_map(*[x for c, i in mapping.items() for x in (F.lit(c), F.lit(i))]), category)
     block = F.concat(F.array_repeat(F.lit(0.0), index), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), F.lit(k - 1) - index))
     return F.concat(features, F.coalesce(block, F.array_repeat(F.lit(0.0), k)))

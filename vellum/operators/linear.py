@@ -21,6 +21,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.vectors import dot, dot_const
+from vellum.operators.features import BROADCAST_CATEGORIES, fit_scaler
 
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("none", "l2", "l1")
@@ -58,14 +61,9 @@ class LinearSpec:
 
 @dataclass
 class _Run:
-    spec: tuple
-    step: float
-    penalty: str
-    reg: float
-    tol: float
-    loss: str
+    spec: LinearSpec
     limit: int
-    w: list[float]
+    w: np.ndarray
     done: bool = False
     snapshots: dict[int, list[float]] = field(default_factory=dict)
 
@@ -78,20 +76,17 @@ def _coef(loss: str, margin: Column, label: Column) -> Column:
     return F.when(z * margin < 1.0, -z).otherwise(F.lit(0.0))
 
 
-def _update(run: _Run, grad: list[float], t: int) -> list[float]:
-    eta = run.step / math.sqrt(t)
-    w = run.w
-    if run.penalty == "none":
-        return [wi - eta * gi for wi, gi in zip(w, grad)]
-    if run.penalty == "l2":
-        shrink = 1.0 - eta * run.reg
-        return [shrink * wi - eta * gi for wi, gi in zip(w, grad)]
-    out = []
-    thr = eta * run.reg
-    for wi, gi in zip(w, grad):
-        u = wi - eta * gi
-        out.append(math.copysign(max(0.0, abs(u) - thr), u) if u != 0 else 0.0)
-    return out
+def _update(w: np.ndarray, grad: np.ndarray, t: int, spec: LinearSpec) -> np.ndarray:
+    """Weights after step ``t``."""
+    eta = spec.step / math.sqrt(t)
+    if spec.penalty == "l2":
+        w = (1.0 - eta * spec.reg) * w
+    w = w - eta * grad
+    return np.copysign(np.maximum(0.0, np.abs(w) - eta * spec.reg), w) if spec.penalty == "l1" else w
+
+
+def _settled(new: np.ndarray, old: np.ndarray, t: int, spec: LinearSpec) -> bool:
+    return t >= 2 and float(np.linalg.norm(new - old)) < spec.tol * max(float(np.linalg.norm(new)), 1.0)
 
 
 def feature_width(df: DataFrame, col: str = "features") -> int:
@@ -118,7 +113,7 @@ def train_linear(
         for s in specs:
             r = runs.get(s.trajectory)
             if r is None:
-                r = _Run(s.trajectory, s.step, s.penalty, s.reg, s.tol, s.loss, s.iterations, [0.0] * d)
+                r = _Run(s, s.iterations, np.zeros(d))
                 runs[s.trajectory] = r
             r.limit = max(r.limit, s.iterations)
             r.snapshots[0] = [0.0] * d
@@ -130,23 +125,18 @@ def train_linear(
             if not active:
                 break
             coefs = [
-                _coef(r.loss, dot(F.col("x"), F.lit([float(v) for v in r.w])), F.col("y")).alias(f"c{k}")
+                _coef(r.spec.loss, dot(F.col("x"), F.lit(r.w.tolist())), F.col("y")).alias(f"c{k}")
                 for k, r in enumerate(active)
             ]
             proj = data.select("x", *coefs)
             # One vector holds the gradients of all models, so a pass has one sum at any width.
             scaled = [_scaled_by(F.col("x"), F.col(f"c{k}")) for k in range(len(active))]
-            totals = list(proj.select(Summarizer.sum(array_to_vector(F.concat(*scaled))).alias("s")).first()["s"].toArray())
-            for k, r in enumerate(active):
-                grad = [(totals[k * d + j] or 0.0) / n for j in range(d)]
-                new = _update(r, grad, t)
-                if t >= 2:
-                    moved = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, r.w)))
-                    size = math.sqrt(sum(a * a for a in new))
-                    if moved < r.tol * max(size, 1.0):
-                        r.done = True
+            totals = proj.select(Summarizer.sum(array_to_vector(F.concat(*scaled))).alias("s")).first()["s"].toArray()
+            for r, total in zip(active, totals.reshape(len(active), d)):
+                new = _update(r.w, total / n, t, r.spec)
+                r.done = _settled(new, r.w, t, r.spec)
                 r.w = new
-                r.snapshots[t] = new
+                r.snapshots[t] = new.tolist()
         out = []
         for s in specs:
             r = runs[s.trajectory]
@@ -175,6 +165,65 @@ def score(features: Column, weights: list[float]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(features, weights)))
 
 
+@dataclass(frozen=True)
+class CategoryModel:
+    """A linear model of numeric features and one category, as weights of their raw values."""
+
+    numeric: np.ndarray
+    category: np.ndarray
+    offset: float
+
+    def with_margin(self, df: DataFrame, features: str = "features", index: str = "category_index") -> DataFrame:
+        """``df`` plus its ``margin``; a null category adds nothing."""
+        table = pa.table({index: pa.array(np.arange(len(self.category)), pa.int32()), "_w": self.category})
+        weights = df.sparkSession.createDataFrame(table)
+        joined = df.join(F.broadcast(weights) if len(self.category) <= BROADCAST_CATEGORIES else weights, index, "left")
+        margin = dot(F.col(features), F.lit(self.numeric.tolist())) + F.coalesce("_w", F.lit(0.0)) + self.offset
+        return joined.withColumn("margin", margin).drop("_w")
+
+
+def train_with_category(df: DataFrame, spec: LinearSpec, n_categories: int) -> CategoryModel:
+    """Train on standardized ``features`` followed by the standardized 1-of-k block of ``category_index``.
+
+    The result equals :func:`train_linear` on such rows, but no row ever has the width of the
+    block.  Standardizing is linear, so it is applied to the weights and to the summed
+    gradient; a record adds to the sum of its own category only.
+    """
+    data = df.select("features", "category_index", F.col("label").cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaler, n = fit_scaler(data), data.count()
+        d = len(scaler.mean)
+        share = _by_category(data, F.count(F.lit(1)).cast("double"), n_categories)[:-1] / max(n, 1)
+        mean = np.concatenate([scaler.mean, share])
+        std = np.concatenate([scaler.std, np.sqrt(share * (1 - share) * n / max(n - 1, 1))])
+        factor = np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
+        w = np.zeros(len(mean))
+
+        def model() -> CategoryModel:
+            raw = w * factor
+            return CategoryModel(raw[:d], raw[d:], -float(raw @ mean))
+
+        for t in range(1, spec.iterations + 1):
+            scored = model().with_margin(data).withColumn("c", _coef(spec.loss, F.col("margin"), F.col("y")))
+            numeric = scored.select(Summarizer.sum(array_to_vector(_scaled_by(F.col("features"), F.col("c")))).alias("s")).first()["s"].toArray()
+            groups = _by_category(scored, F.sum("c"), n_categories)
+            grad = (np.concatenate([numeric, groups[:-1]]) - mean * groups.sum()) * factor / n
+            old, w = w, _update(w, grad, t, spec)
+            if _settled(w, old, t, spec):
+                break
+        return model()
+    finally:
+        data.unpersist()
+
+
+def _by_category(df: DataFrame, value: Column, n_categories: int) -> np.ndarray:
+    """An aggregate of every category, with that of rows without one at the end."""
+    rows = df.groupBy("category_index").agg(value.alias("value")).toArrow()
+    out = np.zeros(n_categories + 1)
+    out[rows["category_index"].fill_null(n_categories).to_numpy()] = rows["value"].to_numpy()
+    return out
+
+
 def weights_table(spark, weights: list[float]) -> DataFrame:
     """``dim, weight`` rows of one model."""
     return spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "dim int, weight double")

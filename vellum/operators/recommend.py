@@ -4,23 +4,25 @@ Factor tables have columns ``id bigint, features array<double|float>``.  Scoring
 catalog items for every user is done in blocks of bounded size, with one matrix product for
 each pair of blocks, and only the best ``k`` items per user and block leave the task.  An
 item table whose measured size allows it is sent to all tasks, which score the users where
-they lie; beyond that size, users and items are hashed into blocks that meet in a shuffle.
+they lie; beyond that size, blocks of users and items meet in a shuffle.  Items are searched
+from the longest vector on, and blocks that cannot hold one of a user's best are skipped.
 No user-item pair is ever materialised as a row, and no block grows with the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.vectors import cosine, dot, norm, to_double
-from vellum.session import checkpoint, shared_dir
+from vellum.session import checkpoint, number_rows, shared_dir
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Ratings in a block of the factorization: at least the first number where a block for each
@@ -147,65 +149,86 @@ def squared_error_summary(predicted: DataFrame, rating: str = "rating", pred: st
 TOP_K_SCHEMA = "qid bigint, cid bigint, score double, lim int"
 
 
-def _top_k_block(k: int, decimals: int):
-    def score_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame(
-            {"qid": np.array([], dtype=np.int64), "cid": np.array([], dtype=np.int64), "score": [], "lim": np.array([], dtype=np.int32)}
-        )
-        if left.empty or right.empty:
-            return empty
-        order = np.argsort(right["cid"].to_numpy(dtype=np.int64), kind="stable")
-        cid = right["cid"].to_numpy(dtype=np.int64)[order]
-        c = np.stack(right["cf"].to_numpy()).astype(np.float64)[order]
-        q = np.stack(left["f"].to_numpy()).astype(np.float64)
-        qids = left["id"].to_numpy(dtype=np.int64)
-        scores = q @ c.T
-        work = np.round(scores, decimals)
-        valid = ~np.isnan(work)
-        if "skip" in left.columns:
-            valid &= qids[:, None] != cid[None, :]
-        work = np.where(valid, work, -np.inf)
-        m, n = work.shape
-        if "extra" in left.columns:
-            # Per-query limit: k plus the number of candidates the caller will drop later.
-            wanted = k + left["extra"].to_numpy(dtype=np.int64)
-        else:
-            wanted = np.full(m, k, dtype=np.int64)
-        limits = np.minimum(wanted, n)
-        top = int(limits.max())
-        # Best `top` rounded scores per row, in descending order; each row's threshold is
-        # its own limit-th value, and every entry at least that good is a candidate
-        # (more than the limit only when scores tie at the boundary).
-        part = np.take_along_axis(work, np.argpartition(-work, top - 1, axis=1)[:, :top], axis=1)
-        part = -np.sort(-part, axis=1)
-        kth = part[np.arange(m), limits - 1]
-        rows, cols = np.nonzero(valid & (work >= kth[:, None]))
-        if rows.size == 0:
-            return empty
-        # Order candidates by row, then rounded score descending, then id (columns are in id order).
-        srt = np.lexsort((cols, -work[rows, cols], rows))
-        rows, cols = rows[srt], cols[srt]
-        first = np.searchsorted(rows, rows, side="left")
-        keep = (np.arange(rows.size) - first) < limits[rows]
-        rows, cols = rows[keep], cols[keep]
-        return pd.DataFrame(
-            {"qid": qids[rows], "cid": cid[cols], "score": scores[rows, cols], "lim": wanted[rows].astype(np.int32)}
-        )
+@dataclass
+class CandidateBlock:
+    """Candidates in order of their ids, and the length of the longest."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest: float
 
-    return score_blocks
+    @staticmethod
+    def of(rows: pd.DataFrame) -> CandidateBlock:
+        order = np.argsort(rows["cid"].to_numpy(dtype=np.int64), kind="stable")
+        vectors = np.stack(rows["cf"].to_numpy()).astype(np.float64)[order]
+        return CandidateBlock(rows["cid"].to_numpy(dtype=np.int64)[order], vectors, float(np.nan_to_num(np.linalg.norm(vectors, axis=1), nan=np.inf).max()))
 
 
-def _top_k_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals: int) -> DataFrame:
-    """Best candidates of each query and block, for a candidate table that all tasks can hold."""
-    held = candidates.toArrow().to_pandas()
-    shared = queries.sparkSession.sparkContext.broadcast([held.iloc[i : i + BLOCK_ROWS] for i in range(0, len(held), BLOCK_ROWS)])
-    score = _top_k_block(k, decimals)
+def search_blocks(left: pd.DataFrame, blocks: Iterable[CandidateBlock], k: int, decimals: int, kth: np.ndarray | None = None) -> pd.DataFrame:
+    """The best candidates of every query in ``left`` over blocks whose candidates get ever shorter.
+
+    A dot product never exceeds the product of the lengths, so a query leaves the search at
+    the first block that cannot reach its ``k``-th score; ``kth`` holds such scores from
+    elsewhere.  More than ``k`` candidates stay only where scores tie.
+    """
+    q = np.stack(left["f"].to_numpy()).astype(np.float64)
+    qids, lengths = left["id"].to_numpy(dtype=np.int64), np.linalg.norm(q, axis=1)
+    # Per-query limit: k plus the number of candidates the caller will drop later.
+    wanted = k + left["extra"].to_numpy(dtype=np.int64) if "extra" in left.columns else np.full(len(q), k, dtype=np.int64)
+    best = np.full((len(q), int(wanted.max())), -np.inf)
+    kth = np.full(len(q), -np.inf) if kth is None else kth.copy()
+    slack, found = 10.0**-decimals, []
+    for block in blocks:
+        open_ = np.flatnonzero(~(lengths * block.longest * (1 + 1e-12) + slack < kth))
+        if not len(open_):
+            break
+        rows, ids, scores = _score_block(q[open_], qids[open_], wanted[open_], block, decimals, "skip" in left.columns)
+        rows = open_[rows]
+        found.append((rows, ids, scores))
+        # The scores of a query stand together, best first.
+        new = np.full_like(best, -np.inf)
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        new[rows, place] = np.round(scores, decimals)
+        best = -np.sort(-np.concatenate([best, new], axis=1), axis=1)[:, : best.shape[1]]
+        kth = np.maximum(kth, best[np.arange(len(q)), wanted - 1])
+    rows, ids, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    stays = np.round(scores, decimals) >= kth[rows]
+    rows, ids, scores = rows[stays], ids[stays], scores[stays]
+    return pd.DataFrame({"qid": qids[rows], "cid": ids, "score": scores, "lim": wanted[rows].astype(np.int32)})
+
+
+def _score_block(q: np.ndarray, qids: np.ndarray, wanted: np.ndarray, block: CandidateBlock, decimals: int, skip: bool) -> tuple[np.ndarray, ...]:
+    """``(row, id, score)`` of each query's best ``wanted`` candidates of one block, best first."""
+    scores = q @ block.vectors.T
+    work = np.round(scores, decimals)
+    valid = ~np.isnan(work)
+    if skip:
+        valid &= qids[:, None] != block.ids[None, :]
+    work = np.where(valid, work, -np.inf)
+    m, n = work.shape
+    limits = np.minimum(wanted, n)
+    top = int(limits.max())
+    # Each row's threshold is its own limit-th best score; candidates at least that good stay
+    # (more than the limit only when scores tie at the boundary).
+    part = -np.sort(-np.take_along_axis(work, np.argpartition(-work, top - 1, axis=1)[:, :top], axis=1), axis=1)
+    rows, cols = np.nonzero(valid & (work >= part[np.arange(m), limits - 1][:, None]))
+    # Order by row, then rounded score descending, then id (columns are in id order).
+    order = np.lexsort((cols, -work[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    keep = np.arange(rows.size) - np.searchsorted(rows, rows) < limits[rows]
+    return rows[keep], block.ids[cols[keep]], scores[rows[keep], cols[keep]]
+
+
+def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals: int) -> DataFrame:
+    """Best candidates of each query, for a candidate table that all tasks can hold."""
+    held = candidates.orderBy(F.desc(norm("cf"))).toArrow().to_pandas()
+    blocks = [CandidateBlock.of(held.iloc[i : i + BLOCK_ROWS]) for i in range(0, len(held), BLOCK_ROWS)]
+    shared = queries.sparkSession.sparkContext.broadcast(blocks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), QUERY_ROWS):
-                for block in shared.value:
-                    yield score(None, batch.iloc[start : start + QUERY_ROWS], block)
+                yield search_blocks(batch.iloc[start : start + QUERY_ROWS], shared.value, k, decimals)
 
     return queries.mapInPandas(run, TOP_K_SCHEMA)
 
@@ -231,8 +254,8 @@ def top_k_by_dot(
     if exclude_self:
         q = q.withColumn("skip", F.lit(True))
     c = candidates.select(F.col("id").alias("cid"), to_double("features").alias("cf"))
-    nc, values = c.agg(F.count("*"), F.coalesce(F.sum(F.size("cf")), F.lit(0))).first()
-    partial = _top_k_in_place(q, c, k, decimals) if values <= SHARED_VALUES else _top_k_shuffled(q, c, nc, k, decimals)
+    values = c.agg(F.coalesce(F.sum(F.size("cf")), F.lit(0))).first()[0]
+    partial = _search_in_place(q, c, k, decimals) if values <= SHARED_VALUES else _search_shuffled(q, c, k, decimals)
     w = Window.partitionBy("qid").orderBy(F.desc(F.round("score", decimals)), F.asc("cid"))
     ranked = partial.withColumn("rank", F.row_number().over(w))
     return (
@@ -241,17 +264,43 @@ def top_k_by_dot(
     )
 
 
-def _top_k_shuffled(q: DataFrame, c: DataFrame, nc: int, k: int, decimals: int) -> DataFrame:
-    """Best candidates of each query and block, for a candidate table of any size."""
-    qb = max(1, math.ceil(q.count() / BLOCK_ROWS))
-    cb = max(1, math.ceil(nc / BLOCK_ROWS))
-    q = q.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
-    c = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
-    # Each query block meets every candidate block: replicate the blocks' keys, not pairs of rows.
-    # Both sides need keys of one type: int and bigint hash to different partitions.
-    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
-    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
-    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_top_k_block(k, decimals), TOP_K_SCHEMA)
+def _search_shuffled(q: DataFrame, c: DataFrame, k: int, decimals: int) -> DataFrame:
+    """Best candidates of each query, for a candidate table of any size.
+
+    Candidates form blocks by length.  All queries meet the block of the longest where they
+    lie, and then travel only to the blocks that can still reach their ``k``-th score.
+    Queries with equally many blocks ahead share a query block.
+    """
+    c = number_rows(c, F.desc(norm("cf")), "cid").withColumn("cb", F.floor(F.col("number") / BLOCK_ROWS)).drop("number")
+    c = checkpoint(c)
+    longest = c.groupBy("cb").agg(F.max(norm("cf")).alias("longest")).orderBy("cb").toArrow()["longest"].to_numpy()
+    first = checkpoint(_search_in_place(q, c.where("cb = 0").select("cid", "cf"), k, decimals))
+    place = F.row_number().over(Window.partitionBy("qid").orderBy(F.desc("score")))
+    reached = first.withColumn("place", place).where(F.col("place") == F.col("lim")).select(F.col("qid").alias("id"), F.round("score", decimals).alias("kth"))
+    ahead = q.join(reached, "id", "left").withColumn("blocks", blocks_ahead(norm("f"), F.col("kth"), longest, decimals)).where("blocks > 0")
+    ahead = number_rows(ahead, "blocks", "id").withColumn("qb", F.floor(F.col("number") / BLOCK_ROWS)).drop("number")
+    ahead = checkpoint(ahead)
+    q_parts = ahead.withColumn("cb", F.explode(F.sequence(F.lit(1), "blocks").cast("array<bigint>")))
+    reach = ahead.groupBy("qb").agg(F.max("blocks").alias("blocks")).select(F.col("qb").alias("qb"), F.explode(F.sequence(F.lit(1), "blocks").cast("array<bigint>")).alias("cb"))
+
+    def search(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"qid": [], "cid": [], "score": [], "lim": []}).astype({"qid": "int64", "cid": "int64", "lim": "int32"})
+        return search_blocks(left, [CandidateBlock.of(right)], k, decimals, left["kth"].fillna(-np.inf).to_numpy())
+
+    found = q_parts.groupBy("qb", "cb").cogroup(c.join(reach, "cb").groupBy("qb", "cb")).applyInPandas(search, TOP_K_SCHEMA)
+    return first.unionByName(found)
+
+
+def blocks_ahead(length: Column, kth: Column, longest: np.ndarray, decimals: int) -> Column:
+    """How many blocks after the first can hold a candidate that reaches a query's ``k``-th score (all without one)."""
+
+    @F.pandas_udf("int")
+    def count(lengths: pd.Series, scores: pd.Series) -> pd.Series:
+        needed = (scores.fillna(-np.inf).to_numpy() - 10.0**-decimals) / np.maximum(lengths.to_numpy() * (1 + 1e-12), 1e-300)
+        return pd.Series(np.searchsorted(-longest[1:], -needed, side="right").astype(np.int32))
+
+    return count(length, kth)
 
 
 def top_k_collapsed(

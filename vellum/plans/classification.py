@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators import features as feat
 from vellum.operators.bayes import fit_naive_bayes
-from vellum.operators.linear import LinearSpec, margin, predict_class, score, train_linear, weights_table
+from vellum.operators.linear import LinearSpec, margin, predict_class, score, train_linear, train_with_category, weights_table
 from vellum.operators.metrics import approx_auc, class_metrics, score_curves
 from vellum.operators.split import hash_split
 from vellum.operators.trees import fit_tree, fit_trees, predict_tree
@@ -103,14 +103,11 @@ def category_index(spark: SparkSession, source: str) -> DataFrame:
     return feat.category_numbering(records(spark, source))
 
 
-def _with_category_block(recs: DataFrame) -> DataFrame:
-    mapping = feat.category_map(feat.category_numbering(recs))
-    return recs.withColumn("features", feat.one_hot_append(F.col("features"), F.col("category"), mapping))
-
-
 def one_hot_features(spark: SparkSession, source: str) -> DataFrame:
     recs = stored_records(spark, source, job_dir(spark, "one_hot_features", source))
-    return _with_category_block(recs).select("source_file", "line_no", "label", "features")
+    numbering = feat.category_numbering(recs)
+    hot = feat.one_hot_append(F.col("features"), F.col("category_index"), numbering.count())
+    return feat.index_categories(recs, numbering).select("source_file", "line_no", "label", hot.alias("features"))
 
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:
@@ -224,11 +221,12 @@ def category_feature_effect(spark: SparkSession, source: str) -> DataFrame:
     """What the standardized one-hot category block adds to logistic regression on standardized features."""
     raw = stored_records(spark, source, job_dir(spark, "category_feature_effect", source))
     std = _standardized(raw)
-    hot = feat.standardize(_with_category_block(raw))
+    numbering = feat.category_numbering(raw)
+    indexed = feat.index_categories(raw, numbering)
     (w_std,) = train_linear(std, [LOGISTIC])
-    (w_hot,) = train_linear(hot, [LOGISTIC])
+    with_category = train_with_category(indexed, LOGISTIC, numbering.count())
     a = _evaluate(std, {"standardized": predict_class(F.col("features"), w_std)})
-    b = _evaluate(hot, {"with_category": predict_class(F.col("features"), w_hot)})
+    b = _evaluate(with_category.with_margin(indexed), {"with_category": (F.col("margin") > 0).cast("double")})
     return a.unionByName(b).select(F.col("model").alias("name"), "area_under_pr", "area_under_roc")
 
 
@@ -366,16 +364,12 @@ def classify_unlabeled_pages(spark: SparkSession, source: str) -> DataFrame:
     """
     out = job_dir(spark, "classify_unlabeled_pages", source)
     labeled = stored_records(spark, source, out)
-    mapping = feat.category_map(feat.category_numbering(labeled))
-    hot = feat.one_hot_append(F.col("features"), F.col("category"), mapping)
-    training = labeled.select(hot.alias("features"), "label")
-    scaler = feat.fit_scaler(training)
-    (w,) = train_linear(training.withColumn("features", scaler.transform(F.col("features"))), [LOGISTIC])
-    unlabeled = pages.parse_unlabeled(_lines(spark, source)).withColumn("features", hot)
-    scaled = unlabeled.withColumn("features", scaler.transform(F.col("features")))
-    result = scaled.select(
+    numbering = feat.category_numbering(labeled)
+    model = train_with_category(feat.index_categories(labeled, numbering), LOGISTIC, numbering.count())
+    unlabeled = feat.index_categories(pages.parse_unlabeled(_lines(spark, source)), numbering)
+    result = model.with_margin(unlabeled).select(
         "source_file", "line_no", "url_id",
-        score(F.col("features"), w).alias("score"), predict_class(F.col("features"), w).alias("prediction"),
+        (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("score"), (F.col("margin") > 0).cast("double").alias("prediction"),
     )
     return write_table(result, f"{out}/predictions")
 

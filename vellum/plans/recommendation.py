@@ -8,10 +8,13 @@ trained model; the ALS jobs train real factors.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import recommend as rec
+from vellum.operators.features import WIDE
 from vellum.operators.split import hash_split
 from vellum.session import broadcast_if_small, job_dir, job_root, read_table, write_table
 from vellum.sources import catalog as cat
@@ -146,11 +149,16 @@ def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None)
     user rated no catalog movie).
     """
     movies = genre_vectors(spark, source)
-    width = max([i for i, _ in cat.dictionary_entries(genre_codes(spark, source))], default=-1) + 1
+    width = cat.dictionary_width(genre_codes(spark, source))
     cl = clean(spark, source) if cl is None else cl
     mv = broadcast_if_small(movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf")), BROADCAST_ROWS)
     joined = cl.select("user_id", "movie_id", "rating").join(mv, "movie_id", "left")
     centered = F.col("rating") - 3.0
+    if width > WIDE:
+        # One aggregate at any width, instead of one for each genre.
+        liked = F.coalesce(F.transform("mf", lambda x: x * centered), F.array_repeat(F.lit(0.0), width))
+        per_user = joined.groupBy("user_id").agg(F.greatest(F.count("mf"), F.lit(1)).alias("n"), Summarizer.sum(array_to_vector(liked)).alias("s"))
+        return per_user.select(F.col("user_id").alias("id"), F.transform(vector_to_array("s"), lambda x: x / F.col("n")).alias("features")), movies
     aggs = [F.sum(F.when(F.col("mf").isNotNull(), centered * F.col("mf")[j])).alias(f"s{j}") for j in range(width)]
     per_user = joined.groupBy("user_id").agg(F.count("mf").alias("n"), *aggs)
     users = per_user.select(

@@ -13,7 +13,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -102,3 +102,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def number_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` plus ``number``, the place of each row in the given order, from 0.
+
+    Tasks number ranges of the order on their own, and each range begins where the counts of
+    those before it end.  The ranges are stored first, so that lost tasks number them alike.
+    """
+    ranges = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    first = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
+    firsts = ranges.groupBy("_range").agg(F.count("*").alias("n")).select("_range", first.alias("_first"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return ranges.join(F.broadcast(firsts), "_range").withColumn("number", F.col("_first") + within).drop("_range", "_first")

@@ -1,9 +1,7 @@
 """Movie catalog and genre dictionary.
 
 Catalog lines carry pipe-separated 0/1 genre flags; position i of the flags is the
-genre whose ``genre_index`` is i.  The dictionary is a fixed-size list (it does not grow
-with the catalog), so it is turned into a map literal and applied inside one projection,
-with no join or shuffle.
+genre whose ``genre_index`` is i.  Set positions are joined to the dictionary.
 """
 
 from __future__ import annotations
@@ -11,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dictionary larger than this is not a genre list; refuse to inline it into a plan.
-MAX_DICTIONARY = 10_000
+from vellum.session import broadcast_if_small
+
+# Dictionaries up to this many rows are sent to all tasks (some 50 bytes each).
+BROADCAST_GENRES = 200_000
 
 
 def genre_dictionary(genre_codes: DataFrame) -> DataFrame:
@@ -22,13 +22,10 @@ def genre_dictionary(genre_codes: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_entries(genre_codes: DataFrame) -> list[tuple[int, str]]:
-    """(index, name) pairs of the usable dictionary entries, collected once; size-checked."""
-    usable = genre_dictionary(genre_codes).where(F.col("genre_index").isNotNull())
-    rows = usable.limit(MAX_DICTIONARY + 1).collect()
-    if len(rows) > MAX_DICTIONARY:
-        raise ValueError(f"genre dictionary has more than {MAX_DICTIONARY} entries")
-    return sorted((int(r["genre_index"]), r["genre"]) for r in rows)
+def dictionary_width(genre_codes: DataFrame) -> int:
+    """Number of flag positions that the dictionary covers."""
+    last = genre_dictionary(genre_codes).agg(F.max("genre_index")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def flag_array(genre_flags: Column) -> Column:
@@ -36,29 +33,15 @@ def flag_array(genre_flags: Column) -> Column:
     return F.transform(F.split(genre_flags, r"\|", -1), lambda p: p == "1")
 
 
-def decode_genres(genre_flags: Column, entries: list[tuple[int, str]]) -> Column:
-    """Names of the set flag positions in ascending position; fails on a set position without a name."""
-    names = F.create_map(*[x for i, name in entries for x in (F.lit(i), F.lit(name))]) if entries else None
-    flags = flag_array(genre_flags)
-    positions = F.filter(
-        F.transform(flags, lambda f, i: F.when(f, i)),
-        lambda i: i.isNotNull(),
-    )
-
-    def name_of(i: Column) -> Column:
-        found = F.try_element_at(names, i) if names is not None else F.lit(None).cast("string")
-        return F.coalesce(found, F.raise_error(F.format_string("genre flag position %d has no dictionary entry", i)))
-
-    return F.transform(positions, name_of)
+def set_positions(genre_flags: Column) -> Column:
+    """Positions of the set flags, ascending from 0."""
+    return F.filter(F.transform(flag_array(genre_flags), lambda f, i: F.when(f, i)), lambda i: i.isNotNull())
 
 
 def genre_vector(genre_flags: Column, width: int) -> Column:
     """``width`` doubles: 1.0 where the flag at that position is set, else 0.0 (missing positions unset)."""
-    flags = flag_array(genre_flags)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.when(F.coalesce(F.try_element_at(flags, i + 1), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+    flags = F.transform(F.split(genre_flags, r"\|", -1), lambda p: F.when(p == "1", F.lit(1.0)).otherwise(F.lit(0.0)))
+    return F.slice(F.concat(flags, F.array_repeat(F.lit(0.0), width)), 1, width)
 
 
 def distinct_movies(movie_catalog: DataFrame) -> DataFrame:
@@ -67,15 +50,20 @@ def distinct_movies(movie_catalog: DataFrame) -> DataFrame:
 
 
 def decoded_catalog(movie_catalog: DataFrame, genre_codes: DataFrame) -> DataFrame:
-    """``movie_id, title, genres``: one row per movie with its genre names in flag order."""
-    entries = dictionary_entries(genre_codes)
-    return distinct_movies(movie_catalog).select(
-        "movie_id", "title", decode_genres(F.col("genre_flags"), entries).alias("genres")
-    )
+    """``movie_id, title, genres``: one row per movie with its genre names in flag order.
+
+    Fails on a set flag position without a name.
+    """
+    names = broadcast_if_small(genre_dictionary(genre_codes).where("genre_index is not null"), BROADCAST_GENRES)
+    flags = distinct_movies(movie_catalog).select("movie_id", "title", F.explode_outer(set_positions(F.col("genre_flags"))).alias("genre_index"))
+    unnamed = F.raise_error(F.format_string("genre flag position %d has no dictionary entry", "genre_index"))
+    genre = F.when(F.col("genre_index").isNotNull(), F.struct("genre_index", F.coalesce("genre", unnamed).alias("genre")))
+    named = flags.join(names, "genre_index", "left").select("movie_id", "title", genre.alias("genre"))
+    listed = named.groupBy("movie_id").agg(F.first("title").alias("title"), F.array_sort(F.collect_list("genre")).alias("genres"))
+    return listed.select("movie_id", "title", F.col("genres.genre").alias("genres"))
 
 
 def movie_genre_vectors(movie_catalog: DataFrame, genre_codes: DataFrame) -> DataFrame:
     """``movie_id, features``: genre flags as a 0/1 double vector as wide as the dictionary."""
-    entries = dictionary_entries(genre_codes)
-    width = (max(i for i, _ in entries) + 1) if entries else 0
+    width = dictionary_width(genre_codes)
     return distinct_movies(movie_catalog).select("movie_id", genre_vector(F.col("genre_flags"), width).alias("features"))
