@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ from vellum.operators.features import BROADCAST_CATEGORIES, fit_scaler
 
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("none", "l2", "l1")
+#: Cutting planes: allowed distance from the minimum, points tried in each pass, and most passes.
+HINGE_GAP, BETWEEN, MOST_PASSES = 3e-4, (1.0, 0.6, 0.3, 0.1, 0.03), 200
 
 
 @dataclass(frozen=True)
@@ -165,6 +168,88 @@ def score(features: Column, weights: list[float]) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(features, weights)))
 
 
+def mean_objective(m: Column, y: Column, spec: LinearSpec, weights: list[float]) -> Column:
+    """Aggregate: mean loss of margins ``m`` on 0/1 labels ``y``, with the penalty of the weights."""
+    if spec.loss == "logistic":
+        loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - y * m
+    else:
+        loss = F.greatest(F.lit(0.0), 1.0 - (2.0 * y - 1.0) * m)
+    sizes = {"none": 0.0, "l2": sum(w * w for w in weights) / 2, "l1": sum(map(abs, weights))}
+    return F.avg(loss) + spec.reg * sizes[spec.penalty]
+
+
+def train_converged(df: DataFrame, spec: LinearSpec, features: str = "features", label: str = "label") -> list[float]:
+    """Weights that minimise the objective of ``spec``; its step and iterations do not count.
+
+    Spark's quasi-Newton learner solves logistic regression.  It stops early at the corners
+    of the hinge loss, for which :func:`_train_hinge` is made.  Without rows all weights are 0.
+    """
+    data = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if data.isEmpty():
+            return [0.0] * feature_width(data, "x")
+        if spec.loss == "hinge":
+            return _train_hinge(data, spec).tolist()
+        learner = LogisticRegression(
+            featuresCol="v", labelCol="y", fitIntercept=False, standardization=False, regParam=spec.reg,
+            elasticNetParam=float(spec.penalty == "l1"), maxIter=500, tol=1e-9, family="binomial",
+        )
+        return learner.fit(data.select(array_to_vector("x").alias("v"), "y")).coefficients.toArray().tolist()
+    finally:
+        data.unpersist()
+
+
+def _train_hinge(data: DataFrame, spec: LinearSpec) -> np.ndarray:
+    """Minimise the hinge loss with an L2 penalty by cutting planes.
+
+    The loss lies above each of its tangent planes.  The lowest point over all known planes
+    bounds the minimum from below, and the next pass looks for lower losses between the best
+    weights so far and that point.  The search ends when both meet within ``HINGE_GAP``.
+    """
+    if spec.penalty != "l2" or spec.reg <= 0:
+        raise ValueError("the hinge loss needs an L2 penalty")
+    signed = data.select(F.transform("x", lambda v: v * (2.0 * F.col("y") - 1.0)).alias("x"))
+    d, n = feature_width(data, "x"), data.count()
+    best = lowest = np.zeros(d)
+    objective, planes, offsets, shares = math.inf, np.zeros((0, d)), np.zeros(0), np.zeros(0)
+    for _ in range(MOST_PASSES):
+        points = [best + t * (lowest - best) for t in (BETWEEN if len(planes) else BETWEEN[:1])]
+        short = [(1.0 - dot(F.col("x"), F.lit(v.tolist()))).alias(f"g{k}") for k, v in enumerate(points)]
+        slopes = F.concat(*(_scaled_by(F.col("x"), F.when(F.col(f"g{k}") > 0, -1.0).otherwise(0.0)) for k in range(len(points))))
+        row = signed.select("x", *short).agg(
+            Summarizer.sum(array_to_vector(slopes)).alias("s"), *(F.avg(F.greatest(f"g{k}", F.lit(0.0))) for k in range(len(points)))
+        ).first()
+        tangents = row["s"].toArray().reshape(len(points), d) / n
+        for v, tangent, loss in zip(points, tangents, row[1:]):
+            planes, offsets = np.vstack([planes, tangent]), np.append(offsets, loss - tangent @ v)
+            if loss + spec.reg / 2 * v @ v < objective:
+                objective, best = loss + spec.reg / 2 * v @ v, v
+        shares = _mix_planes(planes @ planes.T / spec.reg, offsets, np.append(shares, np.zeros(len(points))))
+        lowest = -shares @ planes / spec.reg
+        if objective - (offsets @ shares - spec.reg / 2 * lowest @ lowest) <= HINGE_GAP * objective:
+            break
+    return best
+
+
+def _mix_planes(products: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Shares of the planes (summing to 1) whose mix has the highest lowest point, by moving share between two at a time."""
+    if not shares.any():
+        shares[0] = 1.0
+    slope = products @ shares - offsets
+    for _ in range(5000):
+        held = np.flatnonzero(shares)
+        to, source = int(np.argmin(slope)), int(held[np.argmax(slope[held])])
+        gain = slope[source] - slope[to]
+        if gain < 1e-6:
+            break
+        bend = products[to, to] + products[source, source] - 2 * products[to, source]
+        moved = min(shares[source], gain / max(bend, 1e-300))
+        shares[to] += moved
+        shares[source] -= moved
+        slope += moved * (products[:, to] - products[:, source])
+    return shares
+
+
 @dataclass(frozen=True)
 class CategoryModel:
     """A linear model of numeric features and one category, as weights of their raw values."""

@@ -31,6 +31,7 @@ SMALL_BLOCK, LARGE_BLOCK = 20_000, 5_000_000
 BLOCK_ROWS = 4096  # rows per user or item block in blocked scoring
 SHARED_VALUES = 20_000_000  # numbers in a candidate table that every task may hold (160 MB)
 QUERY_ROWS = 1024  # queries that a task scores at a time against a block it holds
+FOLD_RATINGS = 50_000  # ratings of new users solved together
 SCORE_DECIMALS = 9  # scores are compared after rounding to this many decimals
 
 
@@ -119,6 +120,29 @@ def fit_als(
     return users, items
 
 
+def fold_in_users(ratings: DataFrame, items: DataFrame, reg: float) -> DataFrame:
+    """Factors of users the model has not seen, from their ratings and the item factors as they are.
+
+    ``ratings`` holds ``user_id, movie_id, rating``.  This is the step that alternating least
+    squares makes for each user: the least squared error plus ``reg`` times the squared length
+    of the factors for each rating.  Ratings of items without factors do not count.  Users are
+    solved in groups of about ``FOLD_RATINGS`` ratings.  Returns ``id, features``.
+    """
+    rated = ratings.join(items.select(F.col("id").alias("movie_id"), to_double("features").alias("f")), "movie_id")
+    groups = max(1, ratings.count() // FOLD_RATINGS)
+
+    def solve(batch: pd.DataFrame) -> pd.DataFrame:
+        users, factors = [], []
+        for user, rows in batch.groupby("user_id"):
+            v = np.stack(rows["f"].to_numpy())
+            users.append(user)
+            factors.append(np.linalg.solve(v.T @ v + reg * len(v) * np.eye(v.shape[1]), v.T @ rows["rating"].to_numpy()))
+        return pd.DataFrame({"id": users, "features": factors})
+
+    keyed = rated.select("user_id", "rating", "f", F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("g"))
+    return keyed.groupBy("g").applyInPandas(solve, "id bigint, features array<double>")
+
+
 def factor_table(users: DataFrame, items: DataFrame, item_kind: str = "movie") -> DataFrame:
     """Stack user and item factors as ``kind, id, features``."""
     return users.select(F.lit("user").alias("kind"), "id", "features").unionByName(

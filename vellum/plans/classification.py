@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from vellum.operators import features as feat
 from vellum.operators.bayes import fit_naive_bayes
-from vellum.operators.linear import LinearSpec, margin, predict_class, score, train_linear, train_with_category, weights_table
+from vellum.operators.linear import (
+    LinearSpec, margin, mean_objective, predict_class, score, train_converged, train_linear, train_with_category, weights_table,
+)
 from vellum.operators.metrics import approx_auc, class_metrics, score_curves
 from vellum.operators.split import hash_split
 from vellum.operators.trees import fit_tree, fit_trees, predict_tree
+from vellum.operators.words import train_words
 from vellum.session import job_dir, read_table, write_table
 from vellum.sources import pages
 
@@ -402,3 +405,51 @@ def classifier_holdout_metrics(spark: SparkSession, source: str) -> DataFrame:
     metrics = _evaluate(scored, models)
     n_test = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     return metrics.select("model", n_test.alias("n_test"), "accuracy", "area_under_pr", "area_under_roc")
+
+
+def converged_linear_models(spark: SparkSession, source: str) -> DataFrame:
+    """What ten gradient steps miss: three linear models after ten steps and fully trained.
+
+    Models are trained on the standardized training side of the url-id split and judged on
+    the other side; both sides are scaled by the training records alone.  Writes the weights.
+    Returns ``model, training, objective, accuracy, area_under_pr, area_under_roc``, the
+    objective over the training records.
+    """
+    out = job_dir(spark, "converged_linear_models", source)
+    split = hash_split(stored_records(spark, source, out), "url_id", seed=123, train_fraction=0.6)
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    scaler = feat.fit_scaler(train)
+    if scaler.mean:
+        train, test = (df.withColumn("features", scaler.transform(F.col("features"))) for df in (train, test))
+    train = write_table(train, f"{out}/train")
+    specs = {"l2": LinearSpec("logistic", 1.0, 10, "l2", 0.01), "l1": LinearSpec("logistic", 1.0, 10, "l1", 0.01), "svm": SVM}
+    weights = {(name, "ten_steps"): w for name, w in zip(specs, train_linear(train, list(specs.values())))}
+    weights |= {(name, "converged"): train_converged(train, spec) for name, spec in specs.items()}
+    rows = [(*key, i, float(x)) for key, w in weights.items() for i, x in enumerate(w)]
+    write_table(spark.createDataFrame(rows, "model string, training string, dim int, weight double"), f"{out}/weights")
+
+    label = F.col("label").cast("double")
+    objectives = train.agg(*(mean_objective(margin("features", w), label, specs[name], w) for (name, _), w in weights.items())).first()
+    found = spark.createDataFrame([(" ".join(key), *key, x) for key, x in zip(weights, objectives)], "name string, model string, training string, objective double")
+    metrics = _evaluate(test, {" ".join(key): predict_class(F.col("features"), w) for key, w in weights.items()})
+    return found.join(F.broadcast(metrics.withColumnRenamed("model", "name")), "name", "left").select(
+        "model", "training", "objective", "accuracy", "area_under_pr", "area_under_roc"
+    )
+
+
+def classify_pages_by_text(spark: SparkSession, source: str) -> DataFrame:
+    """Learn from the words of labeled pages and classify held-out pages by their words.
+
+    Every crawl of a page lies on the same side of the url-id split.  Writes the word table
+    with both shares and the held-out accuracy.  Returns ``source_file, line_no, label,
+    score, prediction`` of the held-out records.
+    """
+    out = job_dir(spark, "classify_pages_by_text", source)
+    texts = pages.records_from(pages.classify_lines(_lines(spark, source)), with_text=True).select("source_file", "line_no", "url_id", "label", "text")
+    split = write_table(hash_split(texts, "url_id", seed=123, train_fraction=0.6), f"{out}/texts")
+    model = train_words(split.where("split = 'train'"), lambda words: write_table(words, f"{out}/words"))
+    scored = model.score(split.where("split = 'test'").drop("url_id"), ["source_file", "line_no"])
+    prediction = F.when(F.col("score") > 0, 1.0).otherwise(0.0)
+    result = write_table(scored.select("source_file", "line_no", "label", "score", prediction.alias("prediction")), f"{out}/predictions")
+    write_table(result.agg(F.count("*").alias("n_test"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")), f"{out}/accuracy")
+    return result

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vellum.operators import recommend as rec
 from vellum.operators.features import WIDE
 from vellum.operators.split import hash_split
+from vellum.operators.subspace import row_positions, singular_vectors
 from vellum.session import broadcast_if_small, job_dir, job_root, read_table, write_table
 from vellum.sources import catalog as cat
 from vellum.sources import ratings as rt
@@ -31,6 +32,10 @@ ALS_REG = 0.01
 ALS_SEED = 42
 TUNED_RANKS = [10, 50]
 TUNED_REGS = [0.01, 0.1, 1.0]
+# The recommender for newcomers knows the ratings loaded before this time (UTC).
+TRAINED_UNTIL = "2026-04-01T00:00:00Z"
+NEWCOMER_REG = 0.1
+N_TASTES = 10
 # Movie genre vectors joined to every rating are broadcast only below this many rows
 # (about 200 bytes each, so at most some 40 MB); larger catalogs are shuffled instead.
 BROADCAST_ROWS = 200_000
@@ -346,6 +351,53 @@ def compare_rated_and_recommended(spark: SparkSession, source: str) -> DataFrame
     )
 
 
+def recommend_to_new_users(spark: SparkSession, source: str) -> DataFrame:
+    """Ten movies for every user who arrived after the recommender was trained.
+
+    Factors are trained on the ratings loaded before ``TRAINED_UNTIL``.  A newcomer's factors
+    are fitted to their own ratings with the movie factors left as they are, so newcomers do
+    not influence each other.  Writes both factor tables.
+    """
+    out = job_dir(spark, "recommend_to_new_users", source)
+    known = write_table(rt.clean_ratings(events(spark, source).where(F.col("loaded_at") < F.lit(TRAINED_UNTIL).cast("timestamp"))), f"{out}/known")
+    new = clean(spark, source).join(known.select("user_id").distinct(), "user_id", "left_anti")
+    new = write_table(new.select("user_id", "movie_id", "rating"), f"{out}/new_ratings")
+    if known.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score double")
+    _, movies = rec.fit_als(known, ALS_RANK, ALS_ITERATIONS, NEWCOMER_REG, seed=ALS_SEED)
+    movies = write_table(movies, f"{out}/movie_factors")
+    users = write_table(rec.fold_in_users(new, movies, NEWCOMER_REG), f"{out}/new_user_factors")
+    return write_table(_recommend(users, movies), f"{out}/recommendations")
+
+
+def taste_dimensions(spark: SparkSession, source: str) -> DataFrame:
+    """The ten main dimensions of taste in all ratings, and how strongly each movie belongs to each.
+
+    Singular value decomposition of ratings less their movie's mean.  Signs make the largest
+    loading of a component positive.  Writes each user's position on every component.
+    """
+    out = job_dir(spark, "taste_dimensions", source)
+    cl = stored_clean(spark, source, out)
+    means = cl.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    means = write_table(means.join(titles(spark, source), "movie_id", "left"), f"{out}/movies")
+    off = cl.join(broadcast_if_small(means.select("movie_id", "mean"), BROADCAST_ROWS), "movie_id")
+    entries = off.select(F.col("user_id").alias("r"), F.col("movie_id").alias("c"), (F.col("rating") - F.col("mean")).alias("x")).where("x != 0")
+    entries = write_table(entries, f"{out}/entries")
+    values, vectors = singular_vectors(entries, N_TASTES)
+    if values:
+        largest = [F.max_by(F.col("v")[i], F.struct(F.abs(F.col("v")[i]), -F.col("c"))) for i in range(len(values))]
+        signs = [1.0 if x >= 0 else -1.0 for x in vectors.agg(*largest).first()]
+        vectors = vectors.select("c", F.zip_with("v", F.lit(signs), lambda x, sign: x * sign).alias("v"))
+        write_table(row_positions(entries, values, vectors).select(F.col("r").alias("user_id"), F.col("u").alias("position")), f"{out}/user_positions")
+    else:
+        return spark.createDataFrame([], "component int, movie_id bigint, title string, singular_value double, loading double")
+    loading = F.coalesce(F.col("v")[F.col("component") - 1], F.lit(0.0))
+    components = F.explode(F.array(*(F.struct(F.lit(i + 1).alias("component"), F.lit(s).alias("singular_value")) for i, s in enumerate(values))))
+    rows = means.join(vectors.withColumnRenamed("c", "movie_id"), "movie_id", "left")
+    result = rows.select("movie_id", "title", "v", components.alias("x")).select("movie_id", "title", "v", "x.*")
+    return write_table(result.select("component", "movie_id", "title", "singular_value", loading.alias("loading")), f"{out}/loadings")
+
+
 # ---------------------------------------------------------------- incremental ingestion
 
 

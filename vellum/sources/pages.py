@@ -76,8 +76,8 @@ def classify_lines(page_lines: DataFrame, labels: tuple[str, ...] = LABELS) -> D
     )
 
 
-def records_from(classified: DataFrame) -> DataFrame:
-    """Typed labeled records from the valid lines of :func:`classify_lines`."""
+def records_from(classified: DataFrame, with_text: bool = False) -> DataFrame:
+    """Typed labeled records from the valid lines of :func:`classify_lines`, with the page's ``text`` if asked for."""
     fields = F.col("fields")
     return classified.where(F.col("reason").isNull()).select(
         "source_file",
@@ -86,6 +86,7 @@ def records_from(classified: DataFrame) -> DataFrame:
         fields[3].alias("category"),
         _feature_values(fields).alias("features"),
         fields[N_FIELDS - 1].try_cast("double").alias("label"),
+        *([fields[2].alias("text")] if with_text else []),
     )
 
 
