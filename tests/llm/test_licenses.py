@@ -46,7 +46,7 @@ def test_full_text_with_changed_names(spark):
         (4, "Licensed under the Apache License, Version 2.0."),
         (5, "Licensed under CC BY-NC 4.0."),
         (6, "no such wording"), (7, ""), (8, None), (9, "word " * 300_000 + "MIT\tLicense"),
-    ]
+    ]
     df = spark.createDataFrame(rows, "id long, text string")
     forms = queries.LICENSE_FAMILIES | licenses.LICENSES
     found = {r.id: r.found for r in df.select("id", licenses.find_licenses(df.text, forms).alias("found")).collect()}
