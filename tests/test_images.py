@@ -51,7 +51,7 @@ def decoded(spark, tmp_path_factory):
         "palette.png": (png(index, 3, palette=colors.tobytes()), 3, colors[index[:, :, 0]]),
         "photo.jpg": (java_file(spark, smooth, "jpg"), 3, smooth), "wrong name.txt": (java_file(spark, rgb, "bmp"), 3, rgb),
         "l" * 300 + ".png": (png(rgb, 2), 3, rgb),
-    }
+    }
     bad = {"cut.png": png(rgb, 2)[:-5], "cut.jpg": good["photo.jpg"][0][:-9], "notes.txt": b"hello", "page.jpg": b"<html>", "empty.png": b"", "none.png": None}
     rows = [(name, content) for name, (content, *_) in good.items()] + list(bad.items())
     df = spark.createDataFrame([(n, None if c is None else bytearray(c)) for n, c in rows], "file_path string, content binary")

@@ -19,6 +19,7 @@ from vellum.operators.split import hash_split
 from vellum.operators.subspace import row_positions, singular_vectors
 from vellum.session import broadcast_if_small, job_dir, job_root, read_table, write_table
 from vellum.sources import catalog as cat
+from vellum.sources import files
 from vellum.sources import ratings as rt
 from vellum.streaming.ratings import merge_rating_batches
 
@@ -138,6 +139,22 @@ def top_rated_titles(spark: SparkSession, source: str) -> DataFrame:
     return _top_rated(clean(spark, source), titles(spark, source))
 
 
+def movie_chart(spark: SparkSession, ratings: str, catalog: str, genres: str, out: str) -> DataFrame:
+    """Every movie of the catalog files with its genres, rating count and mean rating.
+
+    ``ratings``, ``catalog`` and ``genres`` are path patterns of raw files.  For each user and
+    movie the latest valid rating counts, the higher one on a tie.  Writes invalid rating
+    lines with their file name to ``<out>/quarantine``.
+    """
+    lines = files.read_rating_files(spark, ratings)
+    write_table(lines.where("NOT valid").select("source_file", "line"), f"{out}/quarantine")
+    latest = rt.clean_ratings(lines.where("valid"))
+    stats = latest.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    movies = cat.decoded_catalog(files.read_catalog_files(spark, catalog), files.read_genre_files(spark, genres))
+    chart = movies.join(stats, "movie_id", "left").withColumn("n_ratings", F.coalesce("n_ratings", F.lit(0)))
+    return write_table(chart.select("movie_id", "title", "genres", "n_ratings", "mean_rating"), f"{out}/chart")
+
+
 # ---------------------------------------------------------------- stand-in factors from genres
 
 
