@@ -12,11 +12,17 @@ and column ``floor((j + 0.5) W / n)``, ignoring the aspect ratio.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Executors need no installed copy of this package to run its functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PNG = bytes.fromhex("89504E470D0A1A0A")
 PNG_END = bytes.fromhex("0000000049454E44AE426082")
 JPEG, JPEG_END = bytes.fromhex("FFD8FF"), bytes.fromhex("FFD9")

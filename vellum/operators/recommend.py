@@ -12,11 +12,13 @@ No user-item pair is ever materialised as a row, and no block grows with the dat
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from vellum.functions.vectors import cosine, dot, norm, to_double
 from vellum.session import checkpoint, number_rows, shared_dir
 
+# Executors need no installed copy of this package to run its functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # Ratings in a block of the factorization: at least the first number where a block for each
 # core would have fewer, at most about the second.
@@ -247,12 +252,13 @@ def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals
     """Best candidates of each query, for a candidate table that all tasks can hold."""
     held = candidates.orderBy(F.desc(norm("cf"))).toArrow().to_pandas()
     blocks = [CandidateBlock.of(held.iloc[i : i + BLOCK_ROWS]) for i in range(0, len(held), BLOCK_ROWS)]
-    shared = queries.sparkSession.sparkContext.broadcast(blocks)
+    shared = queries.sparkSession.sparkContext.broadcast([astuple(block) for block in blocks])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = [CandidateBlock(*block) for block in shared.value]
         for batch in batches:
             for start in range(0, len(batch), QUERY_ROWS):
-                yield search_blocks(batch.iloc[start : start + QUERY_ROWS], shared.value, k, decimals)
+                yield search_blocks(batch.iloc[start : start + QUERY_ROWS], blocks, k, decimals)
 
     return queries.mapInPandas(run, TOP_K_SCHEMA)
 

@@ -6,12 +6,20 @@ is one pass that aggregates label statistics per (node, feature, bin).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import sys
+from dataclasses import astuple, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Executors need no installed copy of this package to run its functions.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 IMPURITIES = ("entropy", "gini")
 
 
@@ -43,14 +51,51 @@ def fit_tree(df: DataFrame, impurity: str = "entropy", max_depth: int = 5, max_b
     return tree_learner(impurity, max_depth, max_bins, seed).fit(as_ml_input(df, features, label))
 
 
-def fit_trees(df: DataFrame, grid: list[tuple[str, int]], max_bins: int = 32, seed: int = 42,
-              features: str = "features", label: str = "label") -> list[DecisionTreeClassificationModel]:
-    """Fit one tree per (impurity, depth) over one cached copy of the input."""
-    data = as_ml_input(df, features, label).select("_vec", "_label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return [tree_learner(imp, depth, max_bins, seed).fit(data) for imp, depth in grid]
-    finally:
-        data.unpersist()
+@dataclass(frozen=True)
+class TreeNodes:
+    """The nodes of a tree by number; the root is 0, and leaves have the child -1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    prediction: np.ndarray
+
+    def predict_depths(self, x: np.ndarray, depths: list[int]) -> np.ndarray:
+        """The class of every row of ``x`` in the trees cut at each depth."""
+        at, out = np.zeros(len(x), dtype=np.int64), np.empty((len(x), len(depths)))
+        for depth in range(max(depths) + 1):
+            for i, wanted in enumerate(depths):
+                if wanted == depth:
+                    out[:, i] = self.prediction[at]
+            goes_left = x[np.arange(len(x)), np.maximum(self.feature[at], 0)] <= self.threshold[at]
+            at = np.where(self.left[at] < 0, at, np.where(goes_left, self.left[at], self.right[at]))
+        return out
+
+
+def store_nodes(model: DecisionTreeClassificationModel, folder: str, spark: SparkSession) -> TreeNodes:
+    """Write the model to a new folder and read its nodes."""
+    model.write().save(folder)
+    threshold = F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0))
+    rows = spark.read.parquet(f"{folder}/data").select("id", "split.featureIndex", threshold, "leftChild", "rightChild", "prediction").toArrow()
+    columns = [c.to_numpy() for c in rows.columns]
+    order = np.argsort(columns[0])
+    return TreeNodes(*(c[order] for c in columns[1:]))
+
+
+def classes_by_depth(features: Column, nodes: TreeNodes, depths: list[int], spark: SparkSession) -> Column:
+    """Array of the classes that trees of the given depths would predict.
+
+    A tree grows from the root down, and a node's split does not depend on the depth allowed
+    below it.  So the nodes of one deep tree hold every shallower tree.
+    """
+    shared = spark.sparkContext.broadcast(astuple(nodes))
+
+    @F.pandas_udf("array<double>")
+    def classes(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(TreeNodes(*shared.value).predict_depths(np.stack(batch.to_numpy()), depths)) if len(batch) else [], dtype=object)
+
+    return classes(features)
 
 
 def predict_tree(model: DecisionTreeClassificationModel, df: DataFrame, features: str = "features",

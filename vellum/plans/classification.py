@@ -18,7 +18,7 @@ from vellum.operators.linear import (
 )
 from vellum.operators.metrics import approx_auc, class_metrics, score_curves
 from vellum.operators.split import hash_split
-from vellum.operators.trees import fit_tree, fit_trees, predict_tree
+from vellum.operators.trees import classes_by_depth, fit_tree, predict_tree, store_nodes
 from vellum.operators.words import train_words
 from vellum.session import job_dir, read_table, write_table
 from vellum.sources import pages
@@ -293,18 +293,17 @@ def decision_tree_fit(spark: SparkSession, source: str) -> DataFrame:
 def tree_depth_sweep(spark: SparkSession, source: str) -> DataFrame:
     """Fourteen trees (entropy and Gini, depths 1 to 20) scored on their training records.
 
+    One tree of the largest depth is grown for each impurity and read off at every depth.
     Also writes one report line per tree to ``<job>/report``.
     """
     out = job_dir(spark, "tree_depth_sweep", source)
     recs = stored_records(spark, source, out)
     grid = [(imp, depth) for imp in ("entropy", "gini") for depth in TREE_DEPTHS]
-    models = fit_trees(recs, grid)
     scored = recs
-    preds = {}
-    for k, m in enumerate(models):
-        scored = predict_tree(m, scored).withColumnRenamed("prediction", f"p{k}")
-        preds[str(k)] = F.col(f"p{k}")
-    metrics = _evaluate(scored, preds)
+    for imp in ("entropy", "gini"):
+        nodes = store_nodes(fit_tree(recs, imp, max(TREE_DEPTHS)), f"{out}/{imp}", spark)
+        scored = scored.withColumn(imp, classes_by_depth(F.col("features"), nodes, TREE_DEPTHS, spark))
+    metrics = _evaluate(scored, {str(k): F.col(imp)[TREE_DEPTHS.index(depth)] for k, (imp, depth) in enumerate(grid)})
     lookup = spark.createDataFrame([(str(k), imp, depth) for k, (imp, depth) in enumerate(grid)],
                                    "model string, impurity string, depth int")
     result = metrics.join(F.broadcast(lookup), "model").select(
