@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``: the session, what the stage before it
 kept, and the folder of the input tables.  All but the last return the columns of
-``documents``.  ``run`` writes every stage's result as Parquet and reads it again, so a lost
+``documents``, further ones unchanged; an empty table gives an empty one.  ``run`` writes every stage's result as Parquet and reads it again, so a lost
 executor never repeats more than one stage.
 """
 
@@ -19,13 +19,16 @@ from vellum.session import checkpoint, job_dir, read_table, write_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that meet the quality policy."""
-    return quality.ledger(docs, "text").where(quality.passes("v1")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return quality.ledger(rows, "text").where(quality.passes("v1")).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the lines that ten or more documents share; the first of these keeps them."""
-    kept = drop_repeated_lines(docs, "doc_id", "text", min_documents=10, keep_first=True)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    kept = drop_repeated_lines(docs.select("doc_id", "text", others.alias("others")), "doc_id", "text", min_documents=10, keep_first=True)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*(changed.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +37,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id, and rows that share one, are documents of their own: a group keeps a
     row without an id only if it has no other, and one of the rows that share the smallest id.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
     # Stored, since the numbers could differ if they were computed again.
-    rows = write_table(docs.withColumn("row", row), job_dir(spark, "numbered_documents", sf_dir))
-    groups = simhash.near_duplicates(rows, "row", "text", shingle_words=3, max_bits=2)
-    kept = groups.where("row.number = component_id.number").select("row.number")
-    return rows.withColumn("number", F.col("row.number")).join(kept, "number", "left_semi").select(*docs.columns)
+    rows = write_table(docs.select(F.struct("*").alias("document"), key.alias("key")), job_dir(spark, "numbered_documents", sf_dir))
+    groups = simhash.near_duplicates(rows, "key", "document.text", shingle_words=3, max_bits=2)
+    kept = groups.where("key.number = component_id.number").select("key.number")
+    return rows.withColumn("number", F.col("key.number")).join(kept, "number", "left_semi").select("document.*")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +51,14 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents with cells between bars are the domain ``tables``, all others ``prose``.
     """
     text = F.coalesce("text", F.lit(""))
-    sized = docs.withColumn("n_words", F.regexp_count(text, F.lit(WORDS)).cast("long"))
-    sized = sized.withColumn("domain", F.when(F.contains(text, F.lit(" | ")), "tables").otherwise("prose"))
+    sized = docs.select(
+        F.struct("*").alias("document"), "doc_id", "lang", "source",
+        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("n_words"),
+        F.when(F.contains(text, F.lit(" | ")), "tables").otherwise("prose").alias("domain"),
+    )
     budget = (sized.agg(F.sum("n_words")).first()[0] or 0) * 4 // 5
-    return mixing.mix(sized, "doc_id", F.col("n_words"), ["domain", "lang", "source"], MIXTURE, budget, seed=7).select(*docs.columns)
+    mixed = mixing.mix(sized, "doc_id", F.col("n_words"), ["domain", "lang", "source"], MIXTURE, budget, seed=7)
+    return mixed.select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
