@@ -47,7 +47,7 @@ def scan_face_files(spark: SparkSession, source: str) -> DataFrame:
 
 def _decoded(files: DataFrame, out: str, size: int | None = None) -> DataFrame:
     """Decode files once into ``<out>/decoded``, list the others in ``<out>/rejected``, return the pictures."""
-    decoded = write_table(img.decode_images(files, f"{out}/pictures", size), f"{out}/decoded")
+    decoded = write_table(img.decode_images(files, f"{out}/image_files", size), f"{out}/decoded")
     rejected = img.undecodable(decoded).join(files.select("file_path", "size_bytes"), "file_path")
     write_table(rejected.select("file_path", "size_bytes"), f"{out}/rejected")
     return img.decodable(decoded)
