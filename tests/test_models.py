@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_linear import numpy_descent
+from vellum.operators import cluster as km
+from vellum.operators.split import hash_split
 from vellum.plans import classification as C
 from vellum.plans import clustering as K
 from vellum.plans import faces as FA
 from vellum.plans import recommendation as R
+from vellum.session import latest_run
 
 
 def test_explicit_factors_invariants(spark, sf0001):
@@ -98,6 +101,34 @@ def test_kmeans_best_of_runs_not_worse_than_fixed_start(spark, sf0001):
     assert best.agg(F.sum("sq_distance")).first()[0] <= 1.5 * fixed + 1e-9
 
 
+def _near(x, centers):
+    return ((np.stack(x)[:, None] - np.array(centers)) ** 2).sum(axis=2)
+
+
+def test_factor_clusters_are_the_nearest_written_centers(spark, sf0001):
+    got = K.cluster_movie_factors(spark, sf0001).toPandas()
+    run, factors = (latest_run(spark, job, sf0001) for job in ("cluster_movie_factors", "cluster_factors"))
+    centers = spark.read.parquet(f"{run}/centers").toPandas()
+    costs = {r["kind"]: r["cost"] for r in spark.read.parquet(f"{run}/cost").collect()}
+    for kind in ("movie", "user"):
+        vectors = spark.read.parquet(f"{factors}/{kind}_factors").toPandas().merge(got[got["kind"] == kind], on="id")
+        assert len(vectors) == (got["kind"] == kind).sum() > 0
+        distances = _near(vectors["features"], centers[centers["kind"] == kind].sort_values("cluster")["center"].tolist())
+        np.testing.assert_allclose(vectors["sq_distance"], distances.min(axis=1), atol=1e-9)
+        np.testing.assert_allclose(distances[range(len(vectors)), vectors["cluster"]], distances.min(axis=1), atol=1e-9)
+        assert costs[kind] == pytest.approx(distances.min(axis=1).sum())
+
+
+def test_held_out_cost_for_each_number_of_clusters(spark, sf0001):
+    costs = {r["k"]: r["cost"] for r in K.kmeans_k_sweep(spark, sf0001).collect()}
+    users = spark.read.parquet(f"{latest_run(spark, 'cluster_factors', sf0001)}/user_factors")
+    held_out = hash_split(users, "id", K.SPLIT_SEED, K.TRAIN_FRACTION).where("split = 'test'").toPandas()["features"]
+    train = hash_split(users, "id", K.SPLIT_SEED, K.TRAIN_FRACTION).where("split = 'train'")
+    assert list(costs) == K.SWEEP_KS
+    for k, (centers, _) in km.kmeans_sweep(train, K.SWEEP_KS, K.ROUNDS, K.SEEDS).items():
+        assert costs[k] == pytest.approx(_near(held_out, centers).min(axis=1).sum(), rel=0.1)
+
+
 def test_reduce_face_images_shapes(spark, sf0001):
     row = FA.reduce_face_images(spark, sf0001).first()
     decoded = FA.decode_face_images(spark, sf0001).count()
