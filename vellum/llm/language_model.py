@@ -1,13 +1,13 @@
 """Stupid-backoff language-model scores of documents, computed as joins of count tables.
 
-Words and word pairs are known by 64-bit hashes.  Documents are gathered into blocks of
+N-grams of words, up to an order of choice, are known by 64-bit hashes.  Documents are gathered into blocks of
 bounded size, and a block counts each of its n-grams once, however many of its documents
 share it.  These counts are dealt out by hash range; every range adds up its n-grams over all
 blocks and hands the totals back to the blocks, which sum the log scores of their documents.
 So an n-gram crosses the network once for each block and not once for each occurrence.
 
-A document does not vouch for itself: its own occurrences are taken off the counts, so pairs
-that no other document has fall back to the word alone.
+A document does not vouch for itself: its own occurrences are taken off the counts, so n-grams
+that no other document has fall back to shorter ones.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vellum.session import shared_dir, write_table
 
-#: Factor of the score for a step down from a pair to the word alone.
+#: Factor of the score for each step down to an n-gram of one word less.
 BACKOFF = 0.4
 #: Words after which a block is full, and words of the corpus for each hash range.
 BLOCK_WORDS, RANGE_WORDS = 500_000, 500_000
@@ -73,21 +73,27 @@ def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.Da
 
 
 class Block:
-    """The n-grams of a stored block: ``keys`` are the hashes of its words and pairs, sorted."""
+    """The n-grams of a stored block: ``keys`` are the hashes of those of up to ``order`` words, sorted."""
 
-    def __init__(self, row):
+    def __init__(self, row, order: int):
         sizes = np.array(row.sizes, dtype=np.int64)
         vocabulary = _unpack(row.vocabulary, np.uint64)
         codes = _unpack(row.codes, np.int32)
         self.ids, self.sizes = row.ids, sizes
         self.document = np.repeat(np.arange(len(sizes)), sizes)
-        #: Positions of words that follow another word of their document.
-        self.second = np.flatnonzero(self.document[1:] == self.document[:-1]) + 1
+        before = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        #: For each length from one word on, the positions at which such an n-gram of one document ends.
+        self.ends = [np.flatnonzero(before >= n) for n in range(order)]
         words = vocabulary[codes]
-        pairs = words[self.second - 1] * np.uint64(0x9E3779B97F4A7C15) + words[self.second]
-        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        self.keys, places, self.counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
-        self.word, self.pair = places[: len(words)], places[len(words) :]
+        hashes, grams = words, [words]
+        for ends in self.ends[1:]:
+            longer = np.zeros_like(words)
+            mixed = hashes[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + words[ends]
+            longer[ends] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            hashes = longer
+            grams.append(longer[ends])
+        self.keys, places, self.counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        self.places = np.split(places, np.cumsum([len(g) for g in grams])[:-1])
 
     def elsewhere(self, totals: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """For each n-gram of a document, how often all other documents have it."""
@@ -96,18 +102,22 @@ class Block:
 
     def scores(self, totals: np.ndarray, corpus_words: int) -> pd.DataFrame:
         """Words, backed-off words and summed log scores of every document."""
-        word = self.elsewhere(totals, self.word, self.document)
-        pair = np.zeros_like(word)
-        pair[self.second] = self.elsewhere(totals, self.pair, self.document[self.second])
-        others = np.maximum(corpus_words - self.sizes, 1)[self.document]
-        share = BACKOFF * np.maximum(word, 1) / others
-        known = np.flatnonzero(pair)
-        share[known] = pair[known] / word[known - 1]
+        shorter, share, backed = None, None, None
+        for ends, places in zip(self.ends, self.places):
+            found = np.zeros(len(self.document), dtype=np.int64)
+            found[ends] = self.elsewhere(totals, places, self.document[ends])
+            if shorter is None:
+                share = np.maximum(found, 1) / np.maximum(corpus_words - self.sizes, 1)[self.document]
+            else:
+                known = np.flatnonzero(found)
+                share *= BACKOFF
+                share[known] = found[known] / shorter[known - 1]
+            shorter, backed = found, found == 0
         total = lambda weights: np.bincount(self.document, weights, minlength=len(self.sizes))
-        return pd.DataFrame({"id": self.ids, "n_words": self.sizes, "n_backoff": total(pair == 0).astype(np.int64), "score": total(np.log(share))})
+        return pd.DataFrame({"id": self.ids, "n_words": self.sizes, "n_backoff": total(backed).astype(np.int64), "score": total(np.log(share))})
 
 
-def _deal(ranges: int):
+def _deal(ranges: int, order: int):
     """Counts of each block's n-grams, one row for each hash range that it touches."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +125,7 @@ def _deal(ranges: int):
         edges = np.array([i * width for i in range(1, ranges)], dtype=np.uint64)
         for batch in batches:
             for row in batch.itertuples():
-                block = Block(row)
+                block = Block(row, order)
                 cuts = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
                 rows = [(i, row.block, _pack(block.keys[a:b]), _pack(block.counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pd.DataFrame(rows, columns=["range", "block", "keys", "counts"])
@@ -134,33 +144,39 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"range": rows["range"], "block": rows["block"], "totals": parts})
 
 
-def _score(corpus_words: int):
+def _score(corpus_words: int, order: int):
     def score(blocks: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         parts = [_unpack(x, np.int64) for x in totals.sort_values("range")["totals"]]
         found = np.concatenate([np.zeros(0, dtype=np.int64), *parts])
-        return pd.concat([Block(row).scores(found, corpus_words) for row in blocks.itertuples()])
+        return pd.concat([Block(row, order).scores(found, corpus_words) for row in blocks.itertuples()])
 
     return score
 
 
-def score_documents(df: DataFrame, id_column: str, text_column: str, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS) -> DataFrame:
-    """Mean log score of each row's words under a word-pair model of all other rows.
+def score_documents(
+    df: DataFrame, id_column: str, text_column: str, order: int = 3, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS
+) -> DataFrame:
+    """Mean log score of each row's words under an n-gram model of all other rows.
 
-    A word after another scores its share among the words that follow the latter elsewhere,
-    or ``BACKOFF`` times its share of all words elsewhere if the pair occurs nowhere else;
-    a row's first word scores as the latter.  A word found nowhere else counts as found once.
-    Returns the id, ``n_words``, ``n_backoff`` (words without a pair elsewhere) and
-    ``mean_log_score``, null for a row without words, such as one of null or empty text.
+    A word scores its share among the words that follow the ``order - 1`` words before it
+    elsewhere.  If the n-gram occurs nowhere else, the word scores ``BACKOFF`` times what it
+    does after one word less, down to its share of all words elsewhere; so do words with too
+    few words before them.  A word found nowhere else counts as found once.
+    Returns the id, ``n_words``, ``n_backoff`` (words whose n-gram of ``order`` words is not
+    found elsewhere) and ``mean_log_score``, null for a row without words, such as one of
+    null or empty text.
     Repeated rows, and rows whose id is null, are each a document of their own.
     ``block_words`` and ``range_words`` bound what a task holds; they do not change scores.
     """
+    if order < 1:
+        raise ValueError("order must be 1 or more")
     spark = df.sparkSession
     documents = df.select(F.col(id_column).cast("string").alias("id"), _words(F.col(text_column)).alias("words"))
     blocks = write_table(documents.mapInPandas(lambda rows: _gather(rows, block_words), BLOCK), f"{shared_dir(spark)}/vellum/language_model/{uuid.uuid4().hex}")
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     ranges = 1 + corpus_words // range_words
 
-    counts = blocks.mapInPandas(_deal(ranges), "range long, block string, keys binary, counts binary")
+    counts = blocks.mapInPandas(_deal(ranges, order), "range long, block string, keys binary, counts binary")
     totals = counts.groupBy("range").applyInPandas(_add_up, "range long, block string, totals binary")
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(_score(corpus_words), "id string, n_words long, n_backoff long, score double")
+    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(_score(corpus_words, order), "id string, n_words long, n_backoff long, score double")
     return scores.select(F.col("id").cast(df.schema[id_column].dataType).alias(id_column), "n_words", "n_backoff", F.try_divide("score", "n_words").alias("mean_log_score"))

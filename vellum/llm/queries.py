@@ -115,8 +115,8 @@ def mixed_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_language_scores(spark: SparkSession, source: str) -> DataFrame:
-    """How likely every document is under a word-pair model of all other documents."""
-    return language_model.score_documents(read_table(spark, source, "documents"), "doc_id", "text")
+    """How likely every document is under a three-word model of all other documents."""
+    return language_model.score_documents(read_table(spark, source, "documents"), "doc_id", "text", order=3)
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
