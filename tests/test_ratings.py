@@ -5,6 +5,7 @@ from vellum.plans import recommendation as R
 from vellum.plans import recommendation_sql as S
 from vellum.plans import clustering as K
 from vellum.plans import clustering_sql as KS
+from vellum.sources.ratings import store_by_user
 
 UM = ["user_id", "movie_id"]
 
@@ -23,6 +24,7 @@ UM = ["user_id", "movie_id"]
         (R.genre_taste_factors, S.GENRE_TASTE_FACTORS_SQL, ["kind", "id"]),
         (R.predict_ratings_given_factors, S.PREDICT_RATINGS_GIVEN_FACTORS_SQL, UM),
         (R.rating_errors_given_factors, S.RATING_ERRORS_GIVEN_FACTORS_SQL, ["n_pairs"]),
+        (R.rating_errors_by_user, S.RATING_ERRORS_BY_USER_SQL, ["user_id"]),
         (R.recommend_top_k_given_factors, S.RECOMMEND_TOP_K_GIVEN_FACTORS_SQL, ["user_id", "rank"]),
         (R.average_precision_at_k, S.AVERAGE_PRECISION_AT_K_SQL, ["user_id"]),
         (R.recommendation_hits, S.RECOMMENDATION_HITS_SQL, UM),
@@ -92,3 +94,20 @@ def test_approx_similar_movies_quality(spark, odd):
         if len(rows) == min(10, len(ids) - 1) and np.mean([r["cosine"] for r in rows]) >= np.mean(exact) - 0.05:
             good += 1
     assert good >= 0.95 * len(ids)
+
+
+def test_ratings_stored_by_user_stay_in_place(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id % 200 AS user_id", "id AS movie_id", "3.0D AS rating")
+    stored = store_by_user(rows, str(tmp_path / "ratings"), 16)
+    one = stored.where("user_id = 7")
+    assert len(one.collect()) == 20
+    # The scan has read the bucket of this user and no other.
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    bucket = rows.where("pmod(hash(user_id), 16) = pmod(hash(7L), 16)").count()
+    assert scan.metrics().apply("numOutputRows").value() == bucket < 1000
+
+    users = spark.range(200).selectExpr("id AS user_id", "id * 2 AS taste")
+    by_user = stored.join(users.hint("shuffle_merge"), "user_id").groupBy("user_id").agg({"taste": "sum"})
+    plan = by_user._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange" not in plan[plan.index("FileScan") - 200 : plan.index("FileScan")]
+    assert {r[0]: r[1] for r in by_user.collect()} == {u: 40 * u for u in range(200)}

@@ -40,6 +40,8 @@ N_TASTES = 10
 # Movie genre vectors joined to every rating are broadcast only below this many rows
 # (about 200 bytes each, so at most some 40 MB); larger catalogs are shuffled instead.
 BROADCAST_ROWS = 200_000
+# Rating events for each bucket of a table stored by user.
+BUCKET_RATINGS = 4_000_000
 
 
 # ---------------------------------------------------------------- inputs
@@ -208,6 +210,20 @@ def rating_errors_given_factors(spark: SparkSession, source: str) -> DataFrame:
     return rec.squared_error_summary(predict_ratings_given_factors(spark, source))
 
 
+def rating_errors_by_user(spark: SparkSession, source: str) -> DataFrame:
+    """How well the genre tastes of each user predict their ratings: mean squared error and mean excess.
+
+    Stores the clean ratings bucketed by user.  Tastes, predictions and errors all go by user,
+    so none of these steps shuffles the ratings while the catalog fits in a broadcast.
+    """
+    buckets = max(spark.sparkContext.defaultParallelism, 1 + events(spark, source).count() // BUCKET_RATINGS)
+    cl = rt.store_by_user(clean(spark, source), f"{job_dir(spark, 'rating_errors_by_user', source)}/clean", buckets)
+    users, movies = taste_factors(spark, source, cl)
+    predicted = rec.predict_pairs(cl.select("user_id", "movie_id", "rating"), users, broadcast_if_small(movies, BROADCAST_ROWS))
+    excess = F.col("predicted") - F.col("rating")
+    return predicted.groupBy("user_id").agg(F.count("*").alias("n_pairs"), F.avg(excess * excess).alias("mse"), F.avg(excess).alias("mean_excess"))
+
+
 def _recommend(users: DataFrame, movies: DataFrame, k: int = TOP_K, shared_vectors: bool = False) -> DataFrame:
     """Top-k movies per user; ``shared_vectors`` scores each distinct movie vector once."""
     top = rec.top_k_collapsed(users, movies, k) if shared_vectors else rec.top_k_by_dot(users, movies, k)

@@ -117,6 +117,15 @@ pairs AS (
 SELECT count(*) AS n_pairs, avg((rating - predicted) ^ 2) AS mse, sqrt(avg((rating - predicted) ^ 2)) AS rmse FROM pairs
 """
 
+RATING_ERRORS_BY_USER_SQL = f"""
+WITH {_FACTORS},
+pairs AS (
+  SELECT c.user_id, list_inner_product(u.f, m.f) - c.rating AS excess
+  FROM clean c JOIN users u ON u.id = c.user_id JOIN movies m ON m.id = c.movie_id
+)
+SELECT user_id, count(*) AS n_pairs, avg(excess ^ 2) AS mse, avg(excess) AS mean_excess FROM pairs GROUP BY user_id
+"""
+
 RECOMMEND_TOP_K_GIVEN_FACTORS_SQL = f"""
 WITH {_FACTORS}
 SELECT user_id, rank, movie_id, score FROM recs

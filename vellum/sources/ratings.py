@@ -9,6 +9,8 @@ not arrival time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +86,17 @@ def ratings_of_users(events: DataFrame, titles: DataFrame, users: DataFrame, max
     return picked.join(titles.select("movie_id", "title"), "movie_id", "left").select(
         "user_id", "movie_id", "rating", "title"
     )
+
+
+def store_by_user(ratings: DataFrame, path: str, buckets: int) -> DataFrame:
+    """``ratings`` written to the new folder ``path`` as a table bucketed and sorted by user.
+
+    Returns the table, which the session's catalog keeps as ``ratings_<id>``.  A filter on some
+    users reads only the files of their buckets, and joins and groups by user leave the
+    ratings where they lie.  Clean ratings hold a movie once for each user, so no bucket
+    outgrows the others by more than the catalog.
+    """
+    spark, name = ratings.sparkSession, f"ratings_{uuid.uuid4().hex}"
+    placed = ratings.repartition(buckets, "user_id").write.bucketBy(buckets, "user_id").sortBy("user_id")
+    placed.option("path", path).mode("errorifexists").saveAsTable(name)
+    return spark.table(name)
