@@ -25,6 +25,8 @@ SEED = 42
 #: Fingerprints that share an index entry are compared in pairs up to this many; larger
 #: entries are linked through common neighbours instead, at a cost linear in their size.
 PAIRED_ENTRIES = 32
+#: Documents for each task that writes index entries, of which a fingerprint has 66.
+TASK_FINGERPRINTS = 50_000
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
@@ -66,7 +68,8 @@ def near_duplicates(df: DataFrame, id_column: str, text_column: str, shingle_wor
     documents = checkpoint(df.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("f")))
     prints = documents.groupBy("f").agg(F.min("id").alias("smallest"))
     if max_bits:
-        roots = connected_components(_links(prints.select("f"), max_bits)).withColumnRenamed("node", "f")
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, documents.count() // TASK_FINGERPRINTS)
+        roots = connected_components(_links(prints.select("f").repartition(tasks, "f"), max_bits)).withColumnRenamed("node", "f")
         prints = prints.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f"))
         groups = prints.groupBy("root").agg(F.min("smallest").alias("component_id"))
         prints = prints.join(groups, "root")
