@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from vellum.llm import quality
+from vellum.llm import quality, queries
 
 
 def plain(text):
@@ -47,3 +47,12 @@ def test_ordinary_prose_passes_and_junk_fails(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate([prose, *junk])], "doc_id long, text string")
     assert [r.doc_id for r in quality.ledger(df, "text").where(quality.passes("v1")).collect()] == [0]
     assert quality.ledger(df.limit(0), "text").count() == 0
+
+
+def test_rule_effects_add_up_to_the_documents(spark, sf0001):
+    rows = queries.document_quality(spark, sf0001).collect()
+    heeded = [r.failures & quality.mask("v1") for r in rows]
+    got = {r.rule: (r.n_failed, r.n_only) for r in queries.quality_rule_effects(spark, sf0001).collect()}
+    bits = {rule: 1 << list(quality.RULES).index(rule) for rule in quality.POLICIES["v1"]}
+    assert got == {rule: (sum(bool(f & b) for f in heeded), heeded.count(b)) for rule, b in bits.items()}
+    assert sum(r.kept for r in rows) == heeded.count(0)

@@ -90,6 +90,11 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_rule_effects(spark: SparkSession, source: str) -> DataFrame:
+    """For each quality rule the documents that fail it, and those that it alone keeps out."""
+    return quality.ablation(quality.ledger(read_table(spark, source, "documents").select("doc_id", "text"), "text"), "v1")
+
+
 #: Weights of the mixture; nodes that are not named weigh 1 among their siblings.
 MIXTURE = {("tables",): 0.1, ("prose", "en"): 3.0}
 WORDS = "[^ \\t-\\r]+"
