@@ -54,6 +54,18 @@ def test_groups_match_brute_force(spark, monkeypatch, max_bits, paired):
     assert {r.id: r.component_id for r in rows} == plain_components(prints, max_bits)
 
 
+def test_close_fingerprints_share_one_of_six_index_entries(spark):
+    """Made-up fingerprints and every one within two bits of them."""
+    flips = [0, *(1 << i for i in range(64)), *(1 << i | 1 << j for i in range(64) for j in range(i))]
+    signed = lambda f: f - 2**64 if f >> 63 else f
+    for base in (0, 0xF123456789ABCDEF):
+        prints = spark.createDataFrame([(signed(base ^ x),) for x in flips], "f long")
+        entries = {}
+        for r in simhash.index_entries(prints).collect():
+            entries.setdefault(r.f, set()).add((r.variant, r.part))
+        assert len(entries) == len(flips) and all(len(e) == 6 and e & entries[signed(base)] for e in entries.values())
+
+
 def test_odd_rows(spark):
     same = "one two three four five"
     rows = [(4, None), (3, ""), (7, same), (7, same), (5, same.upper()), (None, same), (9, "something else entirely here")]

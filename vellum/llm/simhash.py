@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints that differ in a few bits.
 
-Two fingerprints within two bits agree, but for at most one bit, in one of their two
-halves.  The index therefore holds each half as it is and once for every bit left out; an
-equality join on these variants finds all candidates, and the bit distance confirms them.
+Two fingerprints within two bits agree in at least two of their four quarters.  The index
+therefore holds each of the six pairs of quarters; an equality join on these finds all
+candidates, and the bit distance confirms them.
 Only distinct fingerprints enter the index, so exact copies cost one entry together.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -25,8 +25,8 @@ SEED = 42
 #: Fingerprints that share an index entry are compared in pairs up to this many; larger
 #: entries are linked through common neighbours instead, at a cost linear in their size.
 PAIRED_ENTRIES = 32
-#: Documents for each task that writes index entries, of which a fingerprint has 66.
-TASK_FINGERPRINTS = 50_000
+#: Documents for each task that writes index entries, of which a fingerprint has six.
+TASK_FINGERPRINTS = 200_000
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
@@ -78,27 +78,27 @@ def near_duplicates(df: DataFrame, id_column: str, text_column: str, shingle_wor
     return documents.join(prints, "f").select(F.col("id").alias(id_column), F.col("f").alias("fingerprint"), "component_id")
 
 
+def index_entries(prints: DataFrame) -> DataFrame:
+    """``f, variant, part``: the entries of every fingerprint ``f``, one for each pair of quarters."""
+    quarters = [0xFFFF << shift for shift in (0, 16, 32)] + [-(1 << 48)]
+    variants = [
+        F.struct(F.lit(i).alias("variant"), F.col("f").bitwiseAND(F.lit(x | y).cast("long")).alias("part"))
+        for i, (x, y) in enumerate(combinations(quarters, 2))
+    ]
+    return prints.select("f", F.explode(F.array(*variants)).alias("x")).select("f", "x.*")
+
+
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links that connect all distinct fingerprints within ``max_bits`` of each other."""
-    variants = []
-    for shift in (0, 32):
-        half = F.shiftrightunsigned("f", shift).bitwiseAND(0xFFFFFFFF)
-        variants.append(F.struct(F.lit(shift * 2).alias("variant"), half.alias("half"), F.lit(0).alias("bit")))
-        for i in range(32):
-            bit = F.shiftright(half, i).bitwiseAND(1).cast("int")
-            rest = half.bitwiseAND(0xFFFFFFFF ^ (1 << i))
-            variants.append(F.struct(F.lit(shift * 2 + i + 1).alias("variant"), rest.alias("half"), bit.alias("bit")))
-    index = prints.select("f", F.explode(F.array(*variants)).alias("x")).select("f", "x.*")
-    entry = ["variant", "half"]
+    index = index_entries(prints)
+    entry = ["variant", "part"]
     shared = index.groupBy(*entry).agg(F.count("*").alias("n")).where("n > 1")
     members = checkpoint(index.join(shared, entry))
 
-    # A variant without a bit pairs the fingerprints that have it set with those that have not.
     few = members.where(F.col("n") <= PAIRED_ENTRIES)
-    left, right = few.select(*entry, "bit", F.col("f").alias("a")), few.select(*entry, F.col("bit").alias("other"), F.col("f").alias("b"))
-    ordered = F.when(F.col("variant") % 64 == 0, F.col("a") < F.col("b")).otherwise(F.col("bit") < F.col("other"))
+    left, right = few.select(*entry, F.col("f").alias("a")), few.select(*entry, F.col("f").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = left.join(right, entry).where(ordered & near).select("a", "b")
+    pairs = left.join(right, entry).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
     # Fingerprints within two bits share a neighbour at one bit or less; the same holds for
     # one bit with the fingerprints themselves in place of neighbours beyond them.
