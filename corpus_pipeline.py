@@ -8,7 +8,7 @@ executor never repeats more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm import mixing, quality, simhash, tokens
@@ -42,7 +42,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = write_table(docs.select(F.struct("*").alias("document"), key.alias("key")), job_dir(spark, "numbered_documents", sf_dir))
     groups = simhash.near_duplicates(rows, "key", "document.text", shingle_words=3, max_bits=2)
     kept = groups.where("key.number = component_id.number").select("key.number")
-    return rows.withColumn("number", F.col("key.number")).join(kept, "number", "left_semi").select("document.*")
+    return rows_of_numbers(rows, F.col("key.number"), kept).select("document.*")
+
+
+def rows_of_numbers(rows: DataFrame, number: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``number`` (from 0) is in the table ``wanted``, each left where it lies.
+
+    The wanted numbers travel as bitmaps, one bit for each row, instead of the rows.
+    """
+    # Spark's bitmaps count from 1.
+    place = F.col("number") + 1
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    position = F.bitmap_bit_position(number + 1)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1)
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(number + 1)).join(F.broadcast(bitmaps), "bucket")
+    return found.where(bit == 1).drop("bucket", "bits")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
