@@ -2,6 +2,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from vellum.operators import images as img
@@ -146,3 +147,11 @@ def test_photos_name_the_nearest_person(spark, sf001, tmp_path):
     for path, r in rows.items():
         far = {p: np.linalg.norm(np.mean(at, axis=0) - (photos[path] - x.mean(axis=0)) @ basis) for p, at in people.items()}
         assert r.distance == pytest.approx(min(far.values())) and far[r.person] == pytest.approx(r.distance)
+
+
+def test_pixel_vectors_are_made_a_few_at_a_time(spark):
+    gray = [bytes([i % 256, 7]) for i in range(1000)]
+    parts = list(img.gray_to_vectors(iter([pd.DataFrame({"file_path": range(1000), "gray": gray})])))
+    assert sum(map(len, parts)) == 1000 and max(map(len, parts)) <= img.VECTOR_ROWS
+    rows = img.pixel_vectors(spark.createDataFrame([("a", b"\x00\xff", 3)], "file_path string, gray binary, height int")).collect()
+    assert [tuple(r) for r in rows] == [("a", 3, [0.0, 255.0])]

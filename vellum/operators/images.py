@@ -13,18 +13,21 @@ and column ``floor((j + 0.5) W / n)``, ignoring the aspect ratio.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 # Executors need no installed copy of this package to run its functions.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PNG = bytes.fromhex("89504E470D0A1A0A")
 PNG_END = bytes.fromhex("0000000049454E44AE426082")
+VECTOR_ROWS = 256  # pixel vectors that a task makes at a time
 JPEG, JPEG_END = bytes.fromhex("FFD8FF"), bytes.fromhex("FFD9")
 
 
@@ -87,14 +90,19 @@ def gray_square(size: int) -> Column:
     return convert("height", "width", "n_channels", "data")
 
 
-def as_vector(gray: Column) -> Column:
-    """Gray bytes as an array of doubles."""
+def pixel_vectors(pictures: DataFrame) -> DataFrame:
+    """``pictures`` with their ``gray`` bytes as an array of doubles, ``features``, in the last column."""
+    kept = pictures.drop("gray")
+    schema = StructType([*kept.schema.fields, StructField("features", ArrayType(DoubleType()))])
+    return pictures.select(*kept.columns, "gray").mapInPandas(gray_to_vectors, schema)
 
-    @F.pandas_udf("array<double>")
-    def convert(pixels: pd.Series) -> pd.Series:
-        return pixels.map(lambda x: None if x is None else np.frombuffer(x, np.uint8).astype(np.float64))
 
-    return convert(gray)
+def gray_to_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Vectors take eight times the room of the bytes, so only ``VECTOR_ROWS`` are made at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), VECTOR_ROWS):
+            some = batch.iloc[start : start + VECTOR_ROWS]
+            yield some.drop(columns="gray").assign(features=[np.frombuffer(x, np.uint8).astype(np.float64) for x in some["gray"]])
 
 
 def decode_images(files: DataFrame, folder: str, size: int | None = None) -> DataFrame:

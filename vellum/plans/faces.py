@@ -61,7 +61,7 @@ def decode_face_images(spark: SparkSession, source: str) -> DataFrame:
 def _pixel_vectors(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Decode once, write ``file_path, features`` of decodable images and the rejected list under ``out``."""
     pictures = _decoded(_files(spark, source), out, VECTOR_SIZE)
-    return write_table(pictures.select("file_path", img.as_vector(F.col("gray")).alias("features")), f"{out}/pixel_vectors")
+    return write_table(img.pixel_vectors(pictures.select("file_path", "gray")), f"{out}/pixel_vectors")
 
 
 def face_pixel_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -165,7 +165,7 @@ def name_people_in_photos(spark: SparkSession, source: str) -> DataFrame:
     out = job_dir(spark, "name_people_in_photos", source)
     faces = _pixel_vectors(spark, source, f"{out}/faces")
     photos = _decoded(read_table(spark, source, "photo_files"), f"{out}/photos", VECTOR_SIZE)
-    photos = photos.select("file_path", "height", "width", img.as_vector(F.col("gray")).alias("features"))
+    photos = img.pixel_vectors(photos.select("file_path", "height", "width", "gray"))
     if faces.isEmpty():
         nobody = photos.select("file_path", "height", "width", F.lit(None).cast("string").alias("person"), F.lit(None).cast("double").alias("distance"))
         return write_table(nobody, f"{out}/named")
