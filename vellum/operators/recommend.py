@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -182,7 +182,7 @@ def squared_error_summary(predicted: DataFrame, rating: str = "rating", pred: st
 
 # ---------------------------------------------------------------- blocked top-k
 
-TOP_K_SCHEMA = "qid bigint, cid bigint, score double, lim int"
+TOP_K_SCHEMA = "qid bigint, rank int, cid bigint, score double, lim int"
 
 
 def _all_can_hold(vectors: DataFrame) -> bool:
@@ -190,6 +190,19 @@ def _all_can_hold(vectors: DataFrame) -> bool:
     return vectors.agg(F.coalesce(F.sum(F.size("features")), F.lit(0))).first()[0] <= SHARED_VALUES
 
 
+def _rounded(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """Halves go away from zero, as in Spark's ``round``."""
+    return np.copysign(np.floor(np.abs(scores) * 10.0**decimals + 0.5), scores) / 10.0**decimals
+
+
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, limits: np.ndarray, decimals: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the best candidates of each row stand, in order, and their ranks from 1; ``limits`` by row."""
+    order = np.lexsort((ids, -_rounded(scores, decimals), rows))
+    ranks = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) + 1
+    stays = ranks <= limits[rows[order]]
+    return order[stays], ranks[stays]
+
+
 @dataclass
 class CandidateBlock:
     """Candidates in order of their ids, and the length of the longest."""
@@ -210,7 +223,7 @@ def search_blocks(left: pd.DataFrame, blocks: Iterable[CandidateBlock], k: int,
 
     A dot product never exceeds the product of the lengths, so a query leaves the search at
     the first block that cannot reach its ``k``-th score; ``kth`` holds such scores from
-    elsewhere.  More than ``k`` candidates stay only where scores tie.
+    elsewhere.  Returns ``qid, rank, cid, score, lim``, the ranks counted over these blocks.
     """
     q = np.stack(left["f"].to_numpy()).astype(np.float64)
     qids, lengths = left["id"].to_numpy(dtype=np.int64), np.linalg.norm(q, axis=1)
@@ -229,19 +242,20 @@ def search_blocks(left: pd.DataFrame, blocks: Iterable[CandidateBlock], k: int,
         # The scores of a query stand together, best first.
         new = np.full_like(best, -np.inf)
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        new[rows, place] = np.round(scores, decimals)
+        new[rows, place] = _rounded(scores, decimals)
         best = -np.sort(-np.concatenate([best, new], axis=1), axis=1)[:, : best.shape[1]]
         kth = np.maximum(kth, best[np.arange(len(q)), wanted - 1])
     rows, ids, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-    stays = np.round(scores, decimals) >= kth[rows]
+    stays = _rounded(scores, decimals) >= kth[rows]
     rows, ids, scores = rows[stays], ids[stays], scores[stays]
-    return pd.DataFrame({"qid": qids[rows], "cid": ids, "score": scores, "lim": wanted[rows].astype(np.int32)})
+    at, ranks = _best(rows, ids, scores, wanted, decimals)
+    return pd.DataFrame({"qid": qids[rows[at]], "rank": ranks.astype(np.int32), "cid": ids[at], "score": scores[at], "lim": wanted[rows[at]].astype(np.int32)})
 
 
 def _score_block(q: np.ndarray, qids: np.ndarray, wanted: np.ndarray, block: CandidateBlock, decimals: int, skip: bool) -> tuple[np.ndarray, ...]:
     """``(row, id, score)`` of each query's best ``wanted`` candidates of one block, best first."""
     scores = q @ block.vectors.T
-    work = np.round(scores, decimals)
+    work = _rounded(scores, decimals)
     valid = ~np.isnan(work)
     if skip:
         valid &= qids[:, None] != block.ids[None, :]
@@ -260,8 +274,12 @@ def _score_block(q: np.ndarray, qids: np.ndarray, wanted: np.ndarray, block: Can
     return rows[keep], block.ids[cols[keep]], scores[rows[keep], cols[keep]]
 
 
-def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals: int) -> DataFrame:
-    """Best candidates of each query, for a candidate table that all tasks can hold."""
+def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals: int, finish: Callable[[pd.DataFrame], pd.DataFrame] = lambda found: found) -> DataFrame:
+    """Best candidates of each query, for a candidate table that all tasks can hold.
+
+    A query meets all candidates in one task, so its ranks are final and nothing is shuffled.
+    ``finish`` gets the rows of some queries, each query's together and best first.
+    """
     held = candidates.orderBy(F.desc(norm("cf"))).toArrow().to_pandas()
     blocks = [CandidateBlock.of(held.iloc[i : i + BLOCK_ROWS]) for i in range(0, len(held), BLOCK_ROWS)]
     shared = queries.sparkSession.sparkContext.broadcast([astuple(block) for block in blocks])
@@ -270,7 +288,7 @@ def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int, decimals
         blocks = [CandidateBlock(*block) for block in shared.value]
         for batch in batches:
             for start in range(0, len(batch), QUERY_ROWS):
-                yield search_blocks(batch.iloc[start : start + QUERY_ROWS], blocks, k, decimals)
+                yield finish(search_blocks(batch.iloc[start : start + QUERY_ROWS], blocks, k, decimals))
 
     return queries.mapInPandas(run, TOP_K_SCHEMA)
 
@@ -285,7 +303,7 @@ def top_k_by_dot(
 ) -> DataFrame:
     """For every query vector, the ``k`` candidates of highest dot product.
 
-    Inputs are ``id, features`` tables.  Order: score rounded to ``decimals`` descending,
+    Inputs are ``id, features`` tables without repeated ids.  Order: score rounded to ``decimals`` descending,
     then candidate id ascending.  Returns ``qid, rank, cid, score`` (score unrounded).
     With ``exclude_self`` a candidate never pairs with the query of the same id.
     With ``extra`` (an integer column of ``queries``) each query keeps ``k + extra``
@@ -296,8 +314,9 @@ def top_k_by_dot(
     if exclude_self:
         q = q.withColumn("skip", F.lit(True))
     c = candidates.select(F.col("id").alias("cid"), to_double("features").alias("cf"))
-    values = c.agg(F.coalesce(F.sum(F.size("cf")), F.lit(0))).first()[0]
-    partial = _search_in_place(q, c, k, decimals) if values <= SHARED_VALUES else _search_shuffled(q, c, k, decimals)
+    if _all_can_hold(candidates):
+        return _search_in_place(q, c, k, decimals).select("qid", "rank", "cid", "score")
+    partial = _search_shuffled(q, c, k, decimals)
     w = Window.partitionBy("qid").orderBy(F.desc(F.round("score", decimals)), F.asc("cid"))
     ranked = partial.withColumn("rank", F.row_number().over(w))
     return (
@@ -317,8 +336,7 @@ def _search_shuffled(q: DataFrame, c: DataFrame, k: int, decimals: int) -> DataF
     c = checkpoint(c)
     longest = c.groupBy("cb").agg(F.max(norm("cf")).alias("longest")).orderBy("cb").toArrow()["longest"].to_numpy()
     first = checkpoint(_search_in_place(q, c.where("cb = 0").select("cid", "cf"), k, decimals))
-    place = F.row_number().over(Window.partitionBy("qid").orderBy(F.desc("score")))
-    reached = first.withColumn("place", place).where(F.col("place") == F.col("lim")).select(F.col("qid").alias("id"), F.round("score", decimals).alias("kth"))
+    reached = first.where(F.col("rank") == F.col("lim")).select(F.col("qid").alias("id"), F.round("score", decimals).alias("kth"))
     ahead = q.join(reached, "id", "left").withColumn("blocks", blocks_ahead(norm("f"), F.col("kth"), longest, decimals)).where("blocks > 0")
     ahead = number_rows(ahead, "blocks", "id").withColumn("qb", F.floor(F.col("number") / BLOCK_ROWS)).drop("number")
     ahead = checkpoint(ahead)
@@ -327,7 +345,7 @@ def _search_shuffled(q: DataFrame, c: DataFrame, k: int, decimals: int) -> DataF
 
     def search(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "score": [], "lim": []}).astype({"qid": "int64", "cid": "int64", "lim": "int32"})
+            return pd.DataFrame({"qid": [], "rank": [], "cid": [], "score": [], "lim": []}).astype({"qid": "int64", "rank": "int32", "cid": "int64", "lim": "int32"})
         return search_blocks(left, [CandidateBlock.of(right)], k, decimals, left["kth"].fillna(-np.inf).to_numpy())
 
     found = q_parts.groupBy("qb", "cb").cogroup(c.join(reach, "cb").groupBy("qb", "cb")).applyInPandas(search, TOP_K_SCHEMA)
@@ -356,7 +374,8 @@ def top_k_collapsed(
     so a vector held by a large share of all candidates costs no more than any other.
     Queries are then ranked against distinct vectors (represented by their lowest id; the
     j lowest tied ids always lie in the j tied vectors of lowest representative), and each
-    query meets at most ``(k + 1)^2`` concrete candidates.  Returns ``qid, rank, cid, score``.
+    query meets at most ``(k + 1)^2`` concrete candidates, inside the task that searches the
+    vectors where all tasks can hold these.  Returns ``qid, rank, cid, score``.
     """
     keep = k + 1
     c = candidates.select("id", to_double("features").alias("features"))
@@ -367,6 +386,12 @@ def top_k_collapsed(
         .withColumn("vid", F.min("id").over(Window.partitionBy("features")))
     )
     distinct = members.where(F.col("r") == 1).select(F.col("vid").alias("id"), "features")
+    if _all_can_hold(distinct):
+        listed = members.select("vid", "id").toArrow().to_pandas().sort_values(["vid", "id"])
+        held = queries.sparkSession.sparkContext.broadcast((listed["vid"].to_numpy(), listed["id"].to_numpy()))
+        finish = lambda found: _members_of(found, *held.value, k, decimals, exclude_self)
+        q, c = queries.select("id", to_double("features").alias("f")), distinct.select(F.col("id").alias("cid"), F.col("features").alias("cf"))
+        return _search_in_place(q, c, keep, decimals, finish).select("qid", "rank", "cid", "score")
     top_vectors = top_k_by_dot(queries, distinct, keep, decimals)
     pairs = top_vectors.select("qid", F.col("cid").alias("vid"), "score").join(members.select("vid", "id"), "vid")
     if exclude_self:
@@ -379,6 +404,20 @@ def top_k_collapsed(
     )
 
 
+def _members_of(found: pd.DataFrame, vids: np.ndarray, ids: np.ndarray, k: int, decimals: int, exclude_self: bool) -> pd.DataFrame:
+    """Each query's ``k`` best members of the vectors it found; ``vids, ids`` lists them by vector."""
+    first, behind = (np.searchsorted(vids, found["cid"].to_numpy(), side) for side in ("left", "right"))
+    each = behind - first
+    of = np.repeat(np.arange(len(found)), each)
+    member = ids[first[of] + np.arange(len(of)) - np.repeat(np.cumsum(each) - each, each)]
+    if exclude_self:
+        other = member != found["qid"].to_numpy()[of]
+        of, member = of[other], member[other]
+    query = np.cumsum(found["rank"].to_numpy() == 1)[of]
+    at, ranks = _best(query, member, found["score"].to_numpy()[of], np.full(len(found) + 1, k), decimals)
+    return found.iloc[of[at]].assign(rank=ranks.astype(np.int32), cid=member[at])
+
+
 # ---------------------------------------------------------------- ranking metrics
 
 
