@@ -38,9 +38,19 @@ BLOCK_ROWS = 4096  # rows per user or item block in blocked scoring
 SHARED_VALUES = 20_000_000  # numbers in a candidate table that every task may hold (160 MB)
 QUERY_ROWS = 1024  # queries that a task scores at a time against a block it holds
 FOLD_RATINGS = 50_000  # ratings of new users solved together
+TASK_RATINGS = 1_000_000  # ratings that a task groups by user (some 300 bytes for each user)
 SCORE_DECIMALS = 9  # scores are compared after rounding to this many decimals
 
 
+def by_user(ratings: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``ratings`` with all of a user's (or of other ``keys``) in one partition.
+
+    ``n``, the number of ratings, sets the number of partitions, so that none grows with the table.
+    """
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, 1 + n // TASK_RATINGS)
+    return ratings.repartition(tasks, *(keys or ("user_id",)))
+
+
 # ---------------------------------------------------------------- factor models
 
 

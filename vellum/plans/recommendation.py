@@ -165,18 +165,24 @@ def genre_vectors(spark: SparkSession, source: str) -> DataFrame:
     return cat.movie_genre_vectors(_catalog(spark, source), genre_codes(spark, source)).withColumnRenamed("movie_id", "id")
 
 
-def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def taste_factors(spark: SparkSession, source: str, cl: DataFrame | None = None, by_user: bool = False) -> tuple[DataFrame, DataFrame]:
     """(user factors, movie factors) built from genre flags and ratings.
 
     A movie's vector is its 0/1 genre flags.  A user's vector is the mean over the user's
     clean ratings of catalog movies of ``(rating - 3) * movie vector`` (zeros when the
-    user rated no catalog movie).
+    user rated no catalog movie).  ``by_user`` says that the ratings ``cl`` lie together by user.
     """
     movies = genre_vectors(spark, source)
     width = cat.dictionary_width(genre_codes(spark, source))
-    cl = clean(spark, source) if cl is None else cl
-    mv = broadcast_if_small(movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf")), BROADCAST_ROWS)
-    joined = cl.select("user_id", "movie_id", "rating").join(mv, "movie_id", "left")
+    mv = movies.select(F.col("id").alias("movie_id"), F.col("features").alias("mf"))
+    small, n = mv.count() <= BROADCAST_ROWS, 0 if by_user else (events(spark, source) if cl is None else cl).count()
+    if cl is None:
+        cl = rt.clean_ratings(rec.by_user(events(spark, source), n)) if small else clean(spark, source)
+    elif small and not by_user:
+        cl = rec.by_user(cl.select("user_id", "movie_id", "rating"), n)
+    joined = cl.select("user_id", "movie_id", "rating").join(F.broadcast(mv) if small else mv, "movie_id", "left")
+    if not small:
+        joined = rec.by_user(joined, n)
     centered = F.col("rating") - 3.0
     if width > WIDE:
         # One aggregate at any width, instead of one for each genre.
@@ -218,7 +224,7 @@ def rating_errors_by_user(spark: SparkSession, source: str) -> DataFrame:
     """
     buckets = max(spark.sparkContext.defaultParallelism, 1 + events(spark, source).count() // BUCKET_RATINGS)
     cl = rt.store_by_user(clean(spark, source), f"{job_dir(spark, 'rating_errors_by_user', source)}/clean", buckets)
-    users, movies = taste_factors(spark, source, cl)
+    users, movies = taste_factors(spark, source, cl, by_user=True)
     predicted = rec.predict_pairs(cl.select("user_id", "movie_id", "rating"), users, broadcast_if_small(movies, BROADCAST_ROWS))
     excess = F.col("predicted") - F.col("rating")
     return predicted.groupBy("user_id").agg(F.count("*").alias("n_pairs"), F.avg(excess * excess).alias("mse"), F.avg(excess).alias("mean_excess"))
