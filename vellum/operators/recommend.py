@@ -438,27 +438,18 @@ def average_precision_at_k(recs: DataFrame, actual: DataFrame, users: DataFrame,
     ``users``: the users to report.  Walking ranks 1..k, every hit adds (hits so far)/rank;
     the sum is divided by min(|actual|, k).  A user without actual items scores 1.0.
     """
-    hits = (
-        recs.where(F.col("rank") <= k)
-        .join(actual.select("user_id", "movie_id", F.lit(1).alias("hit")), ["user_id", "movie_id"], "left")
-        .withColumn("hit", F.coalesce("hit", F.lit(0)))
-    )
-    w = Window.partitionBy("user_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gains = hits.withColumn("gain", F.col("hit") * F.sum("hit").over(w) / F.col("rank")).groupBy("user_id").agg(
-        F.sum("gain").alias("gain")
-    )
-    sizes = actual.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_actual"))
-    return (
-        users.select("user_id").distinct()
-        .join(sizes, "user_id", "left")
-        .join(gains, "user_id", "left")
-        .select(
-            "user_id",
-            F.when(F.coalesce("n_actual", F.lit(0)) == 0, F.lit(1.0))
-            .otherwise(F.coalesce("gain", F.lit(0.0)) / F.least(F.col("n_actual"), F.lit(k)))
-            .alias("ap"),
-        )
-    )
+    column = lambda value, kind: F.lit(value).cast(kind)
+    picked = recs.where(F.col("rank") <= k).select("user_id", "movie_id", F.col("rank").cast("int").alias("rank"), column(0, "int").alias("actual"), column(0, "int").alias("listed"))
+    rated = actual.select("user_id", "movie_id", column(None, "int").alias("rank"), column(1, "int").alias("actual"), column(0, "int").alias("listed"))
+    asked = users.select("user_id", column(None, "bigint").alias("movie_id"), column(None, "int").alias("rank"), column(0, "int").alias("actual"), column(1, "int").alias("listed"))
+    # All rows of a user meet in one partition, so both groupings need no further shuffle.
+    rows = by_user(picked.unionByName(rated).unionByName(asked.distinct()), actual.count())
+    movies = rows.groupBy("user_id", "movie_id").agg(*(f(c).alias(c) for f, c in ((F.min, "rank"), (F.max, "actual"), (F.max, "listed"))))
+    hits = F.array_sort(F.collect_list(F.when(F.col("actual") == 1, F.col("rank"))))
+    per_user = movies.groupBy("user_id").agg(F.max("listed").alias("listed"), F.sum("actual").alias("n_actual"), hits.alias("hits"))
+    gain = F.aggregate(F.transform("hits", lambda rank, i: (i + 1) / rank), F.lit(0.0), lambda total, x: total + x)
+    ap = F.when(F.col("n_actual") == 0, F.lit(1.0)).otherwise(gain / F.least(F.col("n_actual"), F.lit(k)))
+    return per_user.where("listed = 1").select("user_id", ap.alias("ap"))
 
 
 # ---------------------------------------------------------------- similarity
