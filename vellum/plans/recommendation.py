@@ -262,7 +262,8 @@ def recommendation_hits(spark: SparkSession, source: str) -> DataFrame:
     cl = stored_clean(spark, source, out)
     users, movies = taste_factors(spark, source, cl)
     recs = _recommend(write_table(users, f"{out}/user_factors"), movies, shared_vectors=True)
-    return recs.join(cl.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"]).select(
+    n, pair = cl.count(), ["user_id", "movie_id"]
+    return rec.by_user(recs, n, *pair).join(rec.by_user(cl.select(*pair, "rating"), n, *pair), pair).select(
         "user_id", "movie_id", "rank", "rating"
     )
 
