@@ -9,6 +9,7 @@ USERS, NEWCOMERS, MOVIES = 30, 5, 12
 #: Jobs that train factors, and the rows that each returns for the tables below.
 JOBS = [
     (clustering.kmeans_k_sweep, len(clustering.SWEEP_KS)),
+    (recommendation.compare_rated_and_recommended, 2 * (8 + 10)),
 ]
 
 
