@@ -10,6 +10,7 @@ USERS, NEWCOMERS, MOVIES = 30, 5, 12
 JOBS = [
     (clustering.kmeans_k_sweep, len(clustering.SWEEP_KS)),
     (recommendation.compare_rated_and_recommended, 2 * (8 + 10)),
+    (recommendation.similar_movies_from_ratings, MOVIES * 10),
 ]
 
 
