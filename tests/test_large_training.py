@@ -11,6 +11,7 @@ JOBS = [
     (clustering.kmeans_k_sweep, len(clustering.SWEEP_KS)),
     (recommendation.compare_rated_and_recommended, 2 * (8 + 10)),
     (recommendation.similar_movies_from_ratings, MOVIES * 10),
+    (clustering.cluster_movie_factors, USERS + MOVIES),
 ]
 
 
