@@ -12,6 +12,7 @@ JOBS = [
     (recommendation.compare_rated_and_recommended, 2 * (8 + 10)),
     (recommendation.similar_movies_from_ratings, MOVIES * 10),
     (clustering.cluster_movie_factors, USERS + MOVIES),
+    (recommendation.holdout_average_precision, USERS),
 ]
 
 
