@@ -13,6 +13,7 @@ JOBS = [
     (recommendation.similar_movies_from_ratings, MOVIES * 10),
     (clustering.cluster_movie_factors, USERS + MOVIES),
     (recommendation.holdout_average_precision, USERS),
+    (recommendation.recommend_for_user, USERS * 10),
 ]
 
 
