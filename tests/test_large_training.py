@@ -14,6 +14,7 @@ JOBS = [
     (clustering.cluster_movie_factors, USERS + MOVIES),
     (recommendation.holdout_average_precision, USERS),
     (recommendation.recommend_for_user, USERS * 10),
+    (recommendation.tune_rating_model, 2),
 ]
 
 
