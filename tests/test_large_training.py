@@ -15,6 +15,7 @@ JOBS = [
     (recommendation.holdout_average_precision, USERS),
     (recommendation.recommend_for_user, USERS * 10),
     (recommendation.tune_rating_model, 2),
+    (recommendation.recommend_to_new_users, NEWCOMERS * 10),
 ]
 
 
