@@ -50,3 +50,13 @@ def test_rows_without_words_or_ids(spark):
     scores = language_model.score_documents(twice, "doc_id", "text", order=2).collect()
     # Alike texts score alike; "a" is two of four words elsewhere, and "b" always follows it.
     assert [(r.n_words, r.n_backoff, round(r.mean_log_score, 9)) for r in scores] == [(2, 1, round(math.log(0.4 * 2 / 4) / 2, 9))] * 3
+
+
+def test_counts_travel_in_slices(spark, monkeypatch):
+    """Each slice stores the totals of its own hash ranges before the next one is counted."""
+    stored, write = [], language_model.write_table
+    monkeypatch.setattr(language_model, "write_table", lambda df, path: stored.append(write(df, path)) or stored[-1])
+    df = spark.createDataFrame([(i, f"w{i} w{i + 1} w{i % 7}") for i in range(300)], "doc_id long, text string")
+    assert language_model.score_documents(df, "doc_id", "text", block_words=200, range_words=100).count() == 300
+    ranges = [{r["range"] for r in table.select("range").collect()} for table in stored[1:]]
+    assert len(ranges) == language_model.SLICES and sorted(sum(map(list, ranges), [])) == list(range(10))

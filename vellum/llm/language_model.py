@@ -4,7 +4,8 @@ N-grams of words, up to an order of choice, are known by 64-bit hashes.  Documen
 bounded size, and a block counts each of its n-grams once, however many of its documents
 share it.  These counts are dealt out by hash range; every range adds up its n-grams over all
 blocks and hands the totals back to the blocks, which sum the log scores of their documents.
-So an n-gram crosses the network once for each block and not once for each occurrence.
+So an n-gram crosses the network once for each block and not once for each occurrence.  The
+ranges take turns in a few slices, so that disks hold the counts of one slice at a time.
 
 A document does not vouch for itself: its own occurrences are taken off the counts, so n-grams
 that no other document has fall back to shorter ones.
@@ -28,6 +29,8 @@ from vellum.session import shared_dir, write_table
 BACKOFF = 0.4
 #: Words after which a block is full, and words of the corpus for each hash range.
 BLOCK_WORDS, RANGE_WORDS = 500_000, 500_000
+#: Parts of the hash ranges that are counted one after the other.
+SLICES = 4
 
 BLOCK = "block string, n_words long, ids array<string>, sizes array<int>, vocabulary binary, codes binary"
 
@@ -73,7 +76,7 @@ def _gather(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[pd.Da
 
 
 class Block:
-    """The n-grams of a stored block: ``keys`` are the hashes of those of up to ``order`` words, sorted."""
+    """The n-grams of a stored block: ``grams`` are the hashes of those of one word, two words and so on up to ``order``."""
 
     def __init__(self, row, order: int):
         sizes = np.array(row.sizes, dtype=np.int64)
@@ -85,15 +88,18 @@ class Block:
         #: For each length from one word on, the positions at which such an n-gram of one document ends.
         self.ends = [np.flatnonzero(before >= n) for n in range(order)]
         words = vocabulary[codes]
-        hashes, grams = words, [words]
+        hashes, self.grams = words, [words]
         for ends in self.ends[1:]:
             longer = np.zeros_like(words)
             mixed = hashes[ends - 1] * np.uint64(0x9E3779B97F4A7C15) + words[ends]
             longer[ends] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             hashes = longer
-            grams.append(longer[ends])
-        self.keys, places, self.counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-        self.places = np.split(places, np.cumsum([len(g) for g in grams])[:-1])
+            self.grams.append(longer[ends])
+
+    def counts(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes from ``first`` to ``last``, sorted, and how often the block has each."""
+        within = [g[(g >= np.uint64(first)) & (g <= np.uint64(last))] for g in self.grams]
+        return np.unique(np.concatenate(within), return_counts=True)
 
     def elsewhere(self, totals: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """For each n-gram of a document, how often all other documents have it."""
@@ -101,9 +107,10 @@ class Block:
         return totals[places] - own[which]
 
     def scores(self, totals: np.ndarray, corpus_words: int) -> pd.DataFrame:
-        """Words, backed-off words and summed log scores of every document."""
+        """Words, backed-off words and summed log scores of every document; ``totals`` in order of the distinct hashes."""
+        _, places = np.unique(np.concatenate(self.grams), return_inverse=True)
         shorter, share, backed = None, None, None
-        for ends, places in zip(self.ends, self.places):
+        for ends, places in zip(self.ends, np.split(places, np.cumsum([len(g) for g in self.grams])[:-1])):
             found = np.zeros(len(self.document), dtype=np.int64)
             found[ends] = self.elsewhere(totals, places, self.document[ends])
             if shorter is None:
@@ -117,17 +124,17 @@ class Block:
         return pd.DataFrame({"id": self.ids, "n_words": self.sizes, "n_backoff": total(backed).astype(np.int64), "score": total(np.log(share))})
 
 
-def _deal(ranges: int, order: int):
-    """Counts of each block's n-grams, one row for each hash range that it touches."""
+def _deal(ranges: int, first: int, end: int, order: int):
+    """Counts of each block's n-grams, one row for each hash range from ``first`` to before ``end`` that it touches."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         width = -(-(2**64) // ranges)
-        edges = np.array([i * width for i in range(1, ranges)], dtype=np.uint64)
+        edges = np.array([i * width for i in range(first + 1, end)], dtype=np.uint64)
         for batch in batches:
             for row in batch.itertuples():
-                block = Block(row, order)
-                cuts = [0, *np.searchsorted(block.keys, edges), len(block.keys)]
-                rows = [(i, row.block, _pack(block.keys[a:b]), _pack(block.counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                keys, counts = Block(row, order).counts(first * width, min(end * width, 2**64) - 1)
+                cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+                rows = [(i, row.block, _pack(keys[a:b]), _pack(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]), first) if a < b]
                 yield pd.DataFrame(rows, columns=["range", "block", "keys", "counts"])
 
     return deal
@@ -172,11 +179,16 @@ def score_documents(
         raise ValueError("order must be 1 or more")
     spark = df.sparkSession
     documents = df.select(F.col(id_column).cast("string").alias("id"), _words(F.col(text_column)).alias("words"))
-    blocks = write_table(documents.mapInPandas(lambda rows: _gather(rows, block_words), BLOCK), f"{shared_dir(spark)}/vellum/language_model/{uuid.uuid4().hex}")
+    folder = f"{shared_dir(spark)}/vellum/language_model/{uuid.uuid4().hex}"
+    blocks = write_table(documents.mapInPandas(lambda rows: _gather(rows, block_words), BLOCK), f"{folder}/blocks")
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     ranges = 1 + corpus_words // range_words
 
-    counts = blocks.mapInPandas(_deal(ranges, order), "range long, block string, keys binary, counts binary")
-    totals = counts.groupBy("range").applyInPandas(_add_up, "range long, block string, totals binary")
+    slices = min(SLICES, ranges)
+    for i in range(slices):
+        deal = _deal(ranges, ranges * i // slices, ranges * (i + 1) // slices, order)
+        counts = blocks.mapInPandas(deal, "range long, block string, keys binary, counts binary")
+        write_table(counts.groupBy("range").applyInPandas(_add_up, "range long, block string, totals binary"), f"{folder}/totals/slice={i}")
+    totals = spark.read.parquet(f"{folder}/totals").drop("slice")
     scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(_score(corpus_words, order), "id string, n_words long, n_backoff long, score double")
     return scores.select(F.col("id").cast(df.schema[id_column].dataType).alias(id_column), "n_words", "n_backoff", F.try_divide("score", "n_words").alias("mean_log_score"))

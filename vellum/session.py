@@ -12,11 +12,17 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+# Whether Spark deletes the shuffle files of a query as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Base of the shared folder configured for this session.
 
@@ -72,17 +78,37 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that start in this context leave no shuffle files behind.
+
+    Spark else keeps these files until the driver happens to collect its garbage, so the disks
+    of a job of many steps would hold the shuffles of all of them.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet into a new folder and return it read back.
 
     The folder must not exist yet (run folders are fresh), so no earlier output is ever
     replaced.  Reading the written files back cuts the lineage: later stages start from
-    stored data instead of recomputing the whole plan after a lost executor.
+    stored data instead of recomputing the whole plan after a lost executor, and the shuffle
+    files of the write are deleted when it ends.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
