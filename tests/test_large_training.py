@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from vellum import session
 from vellum.operators import recommend as rec
 from vellum.plans import clustering, recommendation
 
@@ -42,12 +43,19 @@ def tables(spark, tmp_path_factory):
 def test_large_tables_train_without_shuffling_factors(spark, tables, monkeypatch, job, rows):
     monkeypatch.setattr(rec, "STILL_RATINGS", 1)
     monkeypatch.setattr(rec, "ALS", None)
+    monkeypatch.setattr(session, "SLICE_ROWS", 100)
     monkeypatch.setattr(recommendation, "ALS_ITERATIONS", 2)
     monkeypatch.setattr(recommendation, "TUNED_RANKS", [3])
     monkeypatch.setattr(recommendation, "TUNED_REGS", [0.1, 1.0])
     assert job(spark, tables).count() == rows
 
 
+def test_few_users_are_looked_up_without_a_shuffle_of_all(spark, tables, capsys):
+    recommendation.compare_rated_and_recommended(spark, tables).explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+
+
 def test_float_vectors_are_kept_as_floats(spark, monkeypatch):
     kept, starts = [], clustering.km._starts
     monkeypatch.setattr(clustering.km, "_starts", lambda data, *args: kept.append(data.dtypes) or starts(data, *args))
